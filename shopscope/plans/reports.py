@@ -116,6 +116,11 @@ FROM o WHERE create_date IN (DATE '{_DAY}', DATE '{_DAY}' - INTERVAL 1 DAY)
 GROUP BY create_hour
 """
 
+ORDER_AMOUNT_BY_DAY_HOUR_SQL = ORDERS_CTE + """
+SELECT create_date, create_hour, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28, 2)) AS order_amount
+FROM o GROUP BY create_date, create_hour
+"""
+
 ORDER_AMOUNT_DAILY_SERIES_SQL = ORDERS_CTE + """
 SELECT create_date, count(*) AS orders, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28, 2)) AS order_amount
 FROM o GROUP BY create_date

@@ -29,13 +29,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a landing folder (or file) holding parquet files of one table.
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Streaming scan of a landing folder holding parquet files of one table.
 
     New files are picked up in arrival order; ``max_files_per_trigger`` bounds a
-    micro-batch.  Offsets live in the checkpoint of the query that consumes the stream.
+    micro-batch and ``file_glob`` restricts the file names taken from the folder.
+    Offsets live in the checkpoint of the query that consumes the stream.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
+
+
+def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table file ``<tables_dir>/<name>.parquet`` as a stream source."""
+    return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")

@@ -36,12 +36,14 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      file_glob: str | None = None) -> DataFrame:
     """The order topic landed as parquet files with the topic's columns."""
-    return stream_table(spark, path, "order_msgs", max_files_per_trigger)
+    return stream_table(spark, folder, "order_msgs", max_files_per_trigger, file_glob)
 
 
-def topic_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
     """Order messages as a stream: one row per (topic_partition, msg_offset), value untouched."""
-    return file_topic_stream(spark, path, max_files_per_trigger).select(
+    return file_topic_stream(spark, folder, max_files_per_trigger, file_glob).select(
         "topic_partition", "msg_offset", "msg_ts", "value")

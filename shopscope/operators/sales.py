@@ -23,7 +23,12 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 SCORE_DIGITS = 6
 
-RANK_ORDER = [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
+
+
+def rank_order() -> list[Column]:
+    """Relevance order: score descending, then user_id and sku_id ascending."""
+    return [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
+
 # Deeper pages than this are cut from a distributed global ranking instead of a top-k.
 TOP_K_PAGE_LIMIT = 100_000
 
@@ -132,7 +137,7 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
 def rank(day_rows: DataFrame, keyword: str) -> DataFrame:
     """Matches ordered by relevance: rank, score, user_id, sku_id, sku_name."""
     scored = score(day_rows, keyword).select("score", "user_id", "sku_id", "sku_name")
-    return global_rank(scored, RANK_ORDER).select("rank", "score", "user_id", "sku_id", "sku_name")
+    return global_rank(scored, rank_order()).select("rank", "score", "user_id", "sku_id", "sku_name")
 
 
 def page(day_rows: DataFrame, keyword: str, page_no: int, page_size: int) -> DataFrame:
@@ -147,10 +152,10 @@ def page(day_rows: DataFrame, keyword: str, page_no: int, page_size: int) -> Dat
     lo, hi = (page_no - 1) * page_size, page_no * page_size
     scored = score(day_rows, keyword)
     if hi <= TOP_K_PAGE_LIMIT:
-        top = scored.orderBy(*RANK_ORDER).limit(hi)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("long"))
+        top = scored.orderBy(*rank_order()).limit(hi)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("long"))
     else:
-        ranked = global_rank(scored, RANK_ORDER)
+        ranked = global_rank(scored, rank_order())
     ranked = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
     return ranked.select("rank", "score", *[c.alias(n) for c, n in zip(_typed_columns(), schemas.SALE.fieldNames())])
 

@@ -54,12 +54,15 @@ def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollecti
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Archived lines: one row per line with its UTC day folder (log_date, value)."""
-    return spark.read.format("text").schema("value string, log_date date").load(archive_path)
+    lines = spark.read.format("text").load(archive_path)
+    return lines.select("value", F.col("log_date").cast("date").alias("log_date"))
 
 
 def read_topic(spark: SparkSession, topics_path: str) -> DataFrame:
     """Published messages (value, topic, log_date) of the offline topic folders."""
-    return spark.read.format("text").schema("value string, topic string, log_date date").load(topics_path)
+    msgs = spark.read.format("text").load(topics_path)
+    return msgs.select("value", F.col("topic").cast("string").alias("topic"),
+                       F.col("log_date").cast("date").alias("log_date"))
 
 
 # ---------------------------------------------------------------- registered queries

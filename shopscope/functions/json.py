@@ -6,7 +6,9 @@ far cheaper than re-scanning the text for every field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,3 +61,14 @@ def with_key(obj: Column, key: str, value: Column) -> Column:
     values and JSON types."""
     kept = F.map_filter(obj, lambda k, _: k != F.lit(key))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant"))))
+
+
+def parse_fields(df: DataFrame, text_col: str, keep: list[str], fields: Callable[[Column], list[Column]]) -> DataFrame:
+    """Parse ``text_col`` once and return ``keep`` plus the named ``fields`` read from it.
+
+    The fields leave through a one-row generator.  A later filter on them therefore
+    stays above the parse; pushed below it, the optimizer would copy the parse into
+    the filter and every row would be parsed again for each condition.
+    """
+    parsed = df.select(*keep, parse(F.col(text_col)).alias("_payload"))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields(F.col("_payload"))))))

@@ -39,17 +39,17 @@ def startup_messages(records: DataFrame) -> DataFrame:
 
     Columns: log_seq, received_at, ts, has_mid, mid, uid, appid, area, os, ch, vs, log_type.
     """
-    parsed = records.where(_may_be_startup(F.col("body"))).select(
-        "log_seq", "received_at", J.parse(F.col("body")).alias("payload"))
-    v = F.col("payload")
-    return parsed.where(is_startup(v)).select(
-        "log_seq", "received_at",
-        epoch_millis(F.col("received_at")).alias("ts"),
+    candidates = records.where(_may_be_startup(F.col("body")))
+    fields = J.parse_fields(candidates, "body", ["log_seq", "received_at"], lambda v: [
+        is_startup(v).alias("is_startup"),
         has_device(v).alias("has_mid"),
         J.text(v, "mid").alias("mid"),
         *[J.text(v, a).alias(a) for a in ATTRIBUTES],
         J.text(v, "type").alias("log_type"),
-    )
+    ])
+    return fields.where("is_startup").select(
+        "log_seq", "received_at", epoch_millis(F.col("received_at")).alias("ts"), "has_mid", "mid",
+        *ATTRIBUTES, "log_type")
 
 
 def startups(records: DataFrame, zone: str = "UTC") -> DataFrame:

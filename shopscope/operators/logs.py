@@ -47,21 +47,12 @@ def classify(records: DataFrame) -> DataFrame:
     Columns: log_seq, received_at, ts, log_date (UTC), accepted, topic, value (the stamped
     JSON, for accepted records), reason ('malformed' or 'no_device', null otherwise), body.
     """
-    parsed = records.select(
-        "log_seq", "received_at", "body",
-        J.parse(F.col("body")).alias("payload"),
-    )
-    obj = J.as_object(F.col("payload"))
-    ts = epoch_millis(F.col("received_at"))
     log_date, _, _ = instant_parts(F.col("received_at"))
-    staged = parsed.select(
-        "log_seq", "received_at", "body",
-        ts.alias("ts"),
-        log_date.alias("log_date"),
-        obj.alias("obj"),
-        is_startup(F.col("payload")).alias("startup"),
-        has_device(F.col("payload")).alias("device"),
-    )
+    staged = J.parse_fields(records, "body", ["log_seq", "received_at", "body"], lambda v: [
+        J.as_object(v).alias("obj"),
+        is_startup(v).alias("startup"),
+        has_device(v).alias("device"),
+    ]).withColumn("ts", epoch_millis(F.col("received_at"))).withColumn("log_date", log_date)
     accepted = F.col("obj").isNotNull()
     return staged.select(
         "log_seq", "received_at", "ts", "log_date",

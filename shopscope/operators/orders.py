@@ -28,16 +28,13 @@ REASON_BAD_AMOUNT = "bad_amount"
 
 def _decoded(msgs: DataFrame) -> DataFrame:
     """Parse once; every field as text plus the amount's JSON kind."""
-    parsed = msgs.select(*MSG_KEYS, J.parse(F.col("value")).alias("payload"))
-    v = F.col("payload")
-    return parsed.select(
-        *MSG_KEYS,
+    return J.parse_fields(msgs, "value", MSG_KEYS, lambda v: [
         J.is_object(v).alias("is_object"),
         *[J.text(v, schemas.camel(n)).alias(n) for n in schemas.ORDER_FIELDS if n != "total_amount"],
         J.text(v, "totalAmount").alias("amount_text"),
         J.is_number(v, "totalAmount").alias("amount_is_number"),
         J.is_string(v, "totalAmount").alias("amount_is_string"),
-    )
+    ])
 
 
 def amount_ok(text: Column, is_number: Column, is_string: Column) -> Column:

@@ -147,3 +147,17 @@ def daily_totals(dau: DataFrame, amount: DataFrame) -> DataFrame:
     b = amount.select(F.lit(ORDER_AMOUNT_LABEL[0]).alias("id"), F.lit(ORDER_AMOUNT_LABEL[1]).alias("name"),
                       F.col("order_amount").cast("decimal(28,2)").alias("value"))
     return a.unionByName(b)
+
+
+def hourly_report_json(hourly: DataFrame) -> DataFrame:
+    """The realtime hourly answer as one JSON text: {"today": {HH: v}, "yesterday": {HH: v}}.
+
+    ``hourly`` is the output of dau_hourly_vs_yesterday or order_amount_hourly_vs_yesterday
+    (at most 24 rows); hours a day lacks are left out of its map.
+    """
+    def side(col: str):
+        entries = F.array_sort(F.collect_list(F.when(F.col(col).isNotNull(), F.struct("hour", col))))
+        return F.map_from_entries(entries)
+
+    return hourly.agg(side("today").alias("today"), side("yesterday").alias("yesterday")).select(
+        F.to_json(F.struct("today", "yesterday")).alias("report"))

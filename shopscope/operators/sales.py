@@ -170,3 +170,23 @@ def _typed_columns() -> list[Column]:
         else:
             cols.append(F.col(f.name).cast(f.dataType))
     return cols
+
+
+def search(day_rows: DataFrame, keyword: str, page_no: int, page_size: int, field: str, size: int) -> DataFrame:
+    """The search service's whole answer in one row per queried day: ``total`` matches,
+    ``detail`` (one page of whole rows in rank order) and ``aggs`` (facet value -> count).
+
+    Each part is bounded (a page, ``size`` buckets); the three one-row parts are joined on
+    the day.
+    """
+    total = match_count(day_rows, keyword).withColumn("_k", F.lit(1))
+    rows = page(day_rows, keyword, page_no, page_size)
+    detail = rows.groupBy(F.lit(1).alias("_k")).agg(
+        F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("detail"))
+    buckets = facet(keyword_match(day_rows, keyword), field, size)
+    aggs = buckets.groupBy(F.lit(1).alias("_k")).agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "doc_count"))).alias("aggs"))
+    return (total.join(detail, "_k", "left").join(aggs, "_k", "left")
+            .select("total",
+                    F.coalesce("detail", F.array().cast(detail.schema["detail"].dataType)).alias("detail"),
+                    F.coalesce("aggs", F.create_map().cast(aggs.schema["aggs"].dataType)).alias("aggs")))

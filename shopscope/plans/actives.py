@@ -52,17 +52,16 @@ def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame
 
 def archived_startups(lines: DataFrame) -> DataFrame:
     """Startups from archived stamped lines (log_date, value): ts is the stamped ts."""
-    parsed = lines.select("log_date", J.parse(F.col("value")).alias("payload"))
-    v = F.col("payload")
-    return parsed.where(is_startup(v) & has_device(v)).select(
-        "log_date",
+    fields = J.parse_fields(lines, "value", ["log_date"], lambda v: [
+        (is_startup(v) & has_device(v)).alias("usable"),
         J.text(v, "ts").cast("long").alias("ts"),
-        # The archive keeps no landing order; equal first instants fall back to the values.
-        F.lit(None).cast("long").alias("log_seq"),
         J.text(v, "mid").alias("mid"),
         *[J.text(v, a).alias(a) for a in A.ATTRIBUTES],
         J.text(v, "type").alias("log_type"),
-    )
+    ])
+    # The archive keeps no landing order; equal first instants fall back to the values.
+    return fields.where("usable").select(
+        "log_date", "ts", F.lit(None).cast("long").alias("log_seq"), "mid", *A.ATTRIBUTES, "log_type")
 
 
 def rebuild_dau_from_archive_job(spark: SparkSession, archive_path: str, dau_path: str,

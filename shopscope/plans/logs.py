@@ -45,8 +45,10 @@ def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollecti
     replace_partitions(classified, paths.records, "log_date")
     written = spark.read.parquet(paths.records)
     accepted = written.where("accepted")
-    replace_partitions(accepted.select("value", "log_date"), paths.archive, "log_date", fmt="text")
-    replace_partitions(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"], fmt="text")
+    # The staged table is already laid out by day: archive and topics copy it as is.
+    replace_partitions(accepted.select("value", "log_date"), paths.archive, "log_date", fmt="text", rebalance=False)
+    replace_partitions(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"],
+                       fmt="text", rebalance=False)
     write_table(written.where(F.col("reason") == L.REASON_MALFORMED).select("log_seq", "reason", "body"),
                 paths.rejects)
     return accepted.select("log_seq", "topic", "log_date", "ts", "value")

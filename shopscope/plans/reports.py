@@ -70,6 +70,14 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                           R.order_amount_total(_orders(spark, tables_dir), params.DAY))
 
 
+def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The realtime hourly answers for the day, by metric id: dau and orderAmount."""
+    dau = R.hourly_report_json(R.dau_hourly_vs_yesterday(_logs(spark, tables_dir), params.DAY))
+    amount = R.hourly_report_json(R.order_amount_hourly_vs_yesterday(_orders(spark, tables_dir), params.DAY))
+    return (dau.select(F.lit(R.DAU_LABEL[0]).alias("id"), "report")
+            .unionByName(amount.select(F.lit(R.ORDER_AMOUNT_LABEL[0]).alias("id"), "report")))
+
+
 # ------------------------------------------------------ reference SQL (DuckDB dialect)
 _DAY = params.DAY
 

@@ -97,6 +97,12 @@ def sale_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.page(_day_rows(spark, tables_dir), params.KEYWORD, params.PAGE_NO, params.PAGE_SIZE)
 
 
+def sale_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match count, one page and one facet of a day's keyword search, as one answer."""
+    return S.search(_day_rows(spark, tables_dir), params.KEYWORD, params.PAGE_NO, params.PAGE_SIZE,
+                    params.FACET_FIELD, params.FACET_SIZE)
+
+
 # ------------------------------------------------------ reference SQL (DuckDB dialect)
 _DAY = params.DAY
 # Tokens: Han characters alone, runs of other letters or digits (RE2 spelling).

@@ -45,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="shopscope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
-    return local
+    return sc.getCheckpointDir() or local
 
 
 def output_root(spark: SparkSession) -> str:

@@ -12,13 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str | list[str], fmt: str = "parquet",
-                       max_records_per_file: int | None = None) -> None:
+                       max_records_per_file: int | None = None, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
-    Rows are clustered by the partition column first so each task writes few files.
+    With ``rebalance`` the rows are first regrouped by the partition columns through a
+    REBALANCE hint: adaptive execution splits a partition value that is too large for one
+    task (a busy day) and merges small ones, so each task writes a few well-sized files.
+    Pass ``rebalance=False`` when the input is already grouped by those columns.
     """
     cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    writer = (df.repartition(*cols).write.mode("overwrite")
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    writer = (df.write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).format(fmt))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

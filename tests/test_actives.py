@@ -97,3 +97,11 @@ def test_approx_counts_within_three_percent(spark):
     (est,) = R.approx_dau_by_day(df).collect()
     assert abs(est["dau_estimate"] - 4000) <= 0.03 * 4000
     assert est["log_date"] == dt.date(2024, 3, 1)
+
+
+def test_hourly_report_json_maps_only_present_hours(spark):
+    import json
+    df = app_logs(spark, [(1, "2024-03-01 05:00:00", startup("a")), (2, "2024-03-02 07:00:00", startup("a")),
+                          (3, "2024-03-02 07:30:00", startup("b"))])
+    (row,) = R.hourly_report_json(R.dau_hourly_vs_yesterday(df, "2024-03-02")).collect()
+    assert json.loads(row["report"]) == {"today": {"07": 2}, "yesterday": {"05": 1}}

@@ -125,3 +125,15 @@ def test_conform_keeps_cents_and_binds_by_name(spark):
     (row,) = S.conform_sales(df.select(*reversed(df.columns))).collect()
     assert row["sku_price"] == Decimal("5269.55") and row["order_amount"] == Decimal("0.13")
     assert str(row["dt"]) == "2024-03-01"
+
+
+def test_search_answer_combines_count_page_and_facet(spark):
+    rows = [dict(user_id=f"u{i}", sku_id=f"s{i:02d}", sku_name="手机 壳" if i % 2 else "手机", user_age=20 + i % 3)
+            for i in range(9)]
+    day = S.sale_day_scan(sale_rows(spark, rows), "2024-03-01")
+    (answer,) = S.search(day, "手机", 2, 3, "user_age", 2).collect()
+    assert answer["total"] == 9
+    assert [r["rank"] for r in answer["detail"]] == [4, 5, 6]
+    assert answer["aggs"] == {"20": 3, "21": 3}
+    (empty,) = S.search(day, "电视", 1, 3, "user_age", 2).collect()
+    assert (empty["total"], empty["detail"], empty["aggs"]) == (0, [], {})

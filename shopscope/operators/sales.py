@@ -17,6 +17,7 @@ from shopscope import schemas
 from shopscope.functions.money import money
 from shopscope.functions.text import TOKEN_PATTERN, keyword_tokens, tokens
 from shopscope.functions.time import parse_day
+from shopscope.runtime import checkpoint_root
 
 # BM25 parameters (term saturation k1 and length normalisation b).
 BM25_K1 = 1.2
@@ -94,15 +95,20 @@ def score(day_rows: DataFrame, keyword: str, pattern: str = TOKEN_PATTERN) -> Da
     q = keyword_tokens(keyword, pattern)
     named = day_rows.where(F.col("sku_name").isNotNull()).withColumn("_tokens", tokens(F.col("sku_name"), pattern))
     present = F.filter(q, lambda t: F.array_contains(F.col("_tokens"), t))
-    # Document frequency per keyword token and the day's size, computed in one pass.
-    per_doc = named.select("dt", F.size("_tokens").alias("_dl"), present.alias("_present"))
-    df_stats = (
-        per_doc.select("dt", F.explode("_present").alias("_t"))
-        .groupBy("dt", "_t").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("dt").agg(F.map_from_entries(F.collect_list(F.struct("_t", "_n"))).alias("_df"))
-    )
-    size_stats = per_doc.groupBy("dt").agg(F.count(F.lit(1)).alias("_N"), F.avg("_dl").alias("_avgdl"))
-    stats = F.broadcast(size_stats.join(df_stats, "dt", "left"))
+    # One pass over the day: each document emits a marker row (null token) carrying its
+    # length, plus one row per keyword token it holds.  Grouping by (dt, token) leaves at
+    # most one row per keyword token and day, which a second, tiny aggregate folds into
+    # N, mean length and the document-frequency map.
+    per_doc = named.select(
+        "dt", F.size("_tokens").alias("_dl"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), present)).alias("_t"))
+    per_token = per_doc.groupBy("dt", "_t").agg(F.count(F.lit(1)).alias("_n"), F.sum("_dl").alias("_len"))
+    stats = F.broadcast(per_token.groupBy("dt").agg(
+        F.sum(F.when(F.col("_t").isNull(), F.col("_n"))).alias("_N"),
+        (F.sum(F.when(F.col("_t").isNull(), F.col("_len"))) / F.sum(F.when(F.col("_t").isNull(), F.col("_n"))))
+        .alias("_avgdl"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_t").isNotNull(), F.struct("_t", "_n")))).alias("_df"),
+    ))
     matches = named.where(_matches(F.col("_tokens"), q)).join(stats, "dt")
 
     def term(acc: Column, t: Column) -> Column:
@@ -117,20 +123,30 @@ def score(day_rows: DataFrame, keyword: str, pattern: str = TOKEN_PATTERN) -> Da
 
 
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """1-based position of every row in a total order, computed without moving all rows
-    into one task: range-partition by the order, count rows per range, prefix-sum the
-    (few) counts, then number rows inside each range."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    """1-based position of every row in a total order, without moving all rows into one
+    task.
+
+    Rows are range-partitioned by the order, sorted inside each range and checkpointed
+    to the session's checkpoint folder: range boundaries come from sampling, so the row
+    counts per range and the rows themselves must be read from one materialized copy.
+    A row's number within its range comes from ``monotonically_increasing_id`` (which
+    counts up inside a partition); the ranges' row counts, one small row per range, are
+    prefix-summed and broadcast back.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    numbered = (ranged.withColumn("_part", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per range partition: a size bounded by the partition count.
     offsets = counts.select(
         "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    numbered = ranged.withColumn("_local", local)
-    # One row per range partition: a size bounded by the partition count.
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn("rank", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("long"))
+            .withColumn("rank", (F.col("_before") + F.col("_local") + F.lit(1)).cast("long"))
             .drop("_part", "_local", "_before"))
 
 

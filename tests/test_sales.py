@@ -137,3 +137,15 @@ def test_search_answer_combines_count_page_and_facet(spark):
     assert answer["aggs"] == {"20": 3, "21": 3}
     (empty,) = S.search(day, "电视", 1, 3, "user_age", 2).collect()
     assert (empty["total"], empty["detail"], empty["aggs"]) == (0, [], {})
+
+
+def test_global_rank_many_ranges_against_sort(spark):
+    # Enough rows that range boundaries come from a sample rather than from every row.
+    n = 200_000
+    df = spark.range(n).selectExpr("cast(id % 997 as double) AS score", "format_string('u%05d', id % 1013) AS user_id",
+                                   "format_string('s%07d', id) AS sku_id")
+    ranked = S.global_rank(df, S.rank_order(), partitions=16)
+    check = ranked.selectExpr(
+        "rank", "row_number() OVER (ORDER BY score DESC, user_id, sku_id) AS expected")
+    assert check.where("rank <> expected").count() == 0
+    assert ranked.count() == n

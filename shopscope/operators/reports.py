@@ -161,3 +161,30 @@ def hourly_report_json(hourly: DataFrame) -> DataFrame:
 
     return hourly.agg(side("today").alias("today"), side("yesterday").alias("yesterday")).select(
         F.to_json(F.struct("today", "yesterday")).alias("report"))
+
+
+def day_filter(df: DataFrame, field: str, day: str | _dt.date) -> DataFrame:
+    """Rows whose day column (``log_date``, ``create_date`` or ``dt``) equals the day.
+
+    A date column is compared as a date, a text column as its yyyy-MM-dd text; either
+    way the predicate reaches the scan and prunes day folders.
+    """
+    d = parse_day(day)
+    value = F.lit(d.isoformat()) if dict(df.dtypes)[field] == "string" else F.lit(d)
+    return df.where(F.col(field) == value)
+
+
+HOURLY_METRICS = (DAU_LABEL[0], ORDER_AMOUNT_LABEL[0])
+
+
+def hourly_vs_yesterday(metric_id: str, records: DataFrame | None, orders: DataFrame | None,
+                        day: str | _dt.date) -> DataFrame:
+    """The hourly series of one metric id for a day and the day before.
+
+    ``dau`` reads app-log records, ``orderAmount`` the order rows; any other id raises.
+    """
+    if metric_id == DAU_LABEL[0]:
+        return dau_hourly_vs_yesterday(records, day)
+    if metric_id == ORDER_AMOUNT_LABEL[0]:
+        return order_amount_hourly_vs_yesterday(orders, day)
+    raise ValueError(f"metric id must be one of {HOURLY_METRICS}, got {metric_id!r}")

@@ -73,10 +73,10 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The realtime hourly answers for the day, by metric id: dau and orderAmount."""
-    dau = R.hourly_report_json(R.dau_hourly_vs_yesterday(_logs(spark, tables_dir), params.DAY))
-    amount = R.hourly_report_json(R.order_amount_hourly_vs_yesterday(_orders(spark, tables_dir), params.DAY))
-    return (dau.select(F.lit(R.DAU_LABEL[0]).alias("id"), "report")
-            .unionByName(amount.select(F.lit(R.ORDER_AMOUNT_LABEL[0]).alias("id"), "report")))
+    logs, orders = _logs(spark, tables_dir), _orders(spark, tables_dir)
+    answers = [R.hourly_report_json(R.hourly_vs_yesterday(m, logs, orders, params.DAY))
+               .select(F.lit(m).alias("id"), "report") for m in R.HOURLY_METRICS]
+    return answers[0].unionByName(answers[1])
 
 
 # ------------------------------------------------------ reference SQL (DuckDB dialect)

@@ -105,3 +105,13 @@ def test_hourly_report_json_maps_only_present_hours(spark):
                           (3, "2024-03-02 07:30:00", startup("b"))])
     (row,) = R.hourly_report_json(R.dau_hourly_vs_yesterday(df, "2024-03-02")).collect()
     assert json.loads(row["report"]) == {"today": {"07": 2}, "yesterday": {"05": 1}}
+
+
+def test_hourly_metric_dispatch_and_day_filter(spark):
+    df = app_logs(spark, [(1, "2024-03-02 07:00:00", startup("a"))])
+    assert R.hourly_vs_yesterday("dau", df, None, "2024-03-02").count() == 1
+    with pytest.raises(ValueError):
+        R.hourly_vs_yesterday("visits", df, None, "2024-03-02")
+    rows = A.daily_active_devices(df)
+    assert R.day_filter(rows, "log_date", "2024-03-02").count() == 1
+    assert R.day_filter(rows, "log_date", "2024-03-01").count() == 0

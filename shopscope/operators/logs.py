@@ -21,8 +21,14 @@ REASON_NO_DEVICE = "no_device"
 
 
 def one_per_record(records: DataFrame) -> DataFrame:
-    """Copies of a record share ``log_seq`` and are equal in every column: keep one."""
-    return records.dropDuplicates(["log_seq"])
+    """Copies of a record share ``log_seq`` and are equal in every column: keep one.
+
+    Rows are routed by ``log_seq`` and equal rows dropped inside each task with a hash
+    aggregate.  (``dropDuplicates`` on the key would plan a sort-based aggregate over
+    the whole bodies, about twice as slow; copies are rare, so a map-side pre-step
+    would remove almost nothing.)
+    """
+    return records.repartition("log_seq").distinct()
 
 
 def raw_log_source(records: DataFrame) -> DataFrame:

@@ -188,3 +188,27 @@ def hourly_vs_yesterday(metric_id: str, records: DataFrame | None, orders: DataF
     if metric_id == ORDER_AMOUNT_LABEL[0]:
         return order_amount_hourly_vs_yesterday(orders, day)
     raise ValueError(f"metric id must be one of {HOURLY_METRICS}, got {metric_id!r}")
+
+
+# Reports over the served dau table (one row per device and day, partitioned by
+# log_date): the day predicate becomes a partition filter, so only the asked days'
+# folders are read.  The order reports above already accept the served order table.
+
+def served_dau_total(dau: DataFrame, day: str | _dt.date) -> DataFrame:
+    d = parse_day(day)
+    counted = day_filter(dau, "log_date", d).agg(F.count(F.lit(1)).alias("dau"))
+    return counted.select(F.lit(d).alias("day"), F.col("dau").cast("long").alias("dau"))
+
+
+def served_dau_by_hour(dau: DataFrame, day: str | _dt.date) -> DataFrame:
+    return day_filter(dau, "log_date", day).groupBy("log_hour").agg(F.count(F.lit(1)).alias("dau"))
+
+
+def served_dau_hourly_vs_yesterday(dau: DataFrame, day: str | _dt.date) -> DataFrame:
+    d = parse_day(day)
+    y = d - _dt.timedelta(days=1)
+    hourly = dau.where(F.col("log_date").isin([y, d])).groupBy(F.col("log_hour").alias("hour")).agg(
+        F.count_if(F.col("log_date") == F.lit(d)).alias("today"),
+        F.count_if(F.col("log_date") == F.lit(y)).alias("yesterday"))
+    return hourly.select("hour", F.nullif("today", F.lit(0)).alias("today"),
+                         F.nullif("yesterday", F.lit(0)).alias("yesterday"))

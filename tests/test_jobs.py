@@ -74,3 +74,28 @@ def test_incremental_dau_stores_rows_then_marks_seen(spark, scratch):
     again = PA.incremental_dau_job(spark, df, seen2, f"{scratch}/dau", f"{scratch}/seen2")
     assert again.count() == 0
     assert read_served(spark, f"{scratch}/dau", "dau").where(F.col("mid") == "b").count() == 1
+
+
+def test_reports_over_served_tables_prune_days(spark, scratch, data_dir):
+    from shopscope.operators import reports as R
+    from shopscope.sources.tables import read_table
+    tables = f"{data_dir}/sf0.001"
+    logs = read_table(spark, tables, "app_logs")
+    dau = PA.build_dau_job(spark, logs, f"{scratch}/dau", f"{scratch}/rejects")
+    day = "2024-03-15"
+    served = R.served_dau_hourly_vs_yesterday(dau, day)
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [log_date" in plan and "IN (2024-03-14,2024-03-15)" in plan
+    assert sorted(map(tuple, served.collect())) == sorted(map(tuple, R.dau_hourly_vs_yesterday(logs, day).collect()))
+    assert R.served_dau_total(dau, day).collect() == R.dau_total(logs, day).collect()
+    assert sorted(map(tuple, R.served_dau_by_hour(dau, day).collect())) == sorted(
+        map(tuple, R.dau_by_hour(logs, day).collect()))
+
+
+def test_daily_totals_rows_carry_their_own_metric(spark):
+    from decimal import Decimal
+    from shopscope.operators import reports as R
+    dau = spark.createDataFrame([(None, 3)], "day date, dau bigint")
+    amount = spark.createDataFrame([(None, Decimal("12.50"))], "day date, order_amount decimal(28,2)")
+    rows = {r["id"]: (r["name"], r["value"]) for r in R.daily_totals(dau, amount).collect()}
+    assert rows == {"dau": ("新增日活", Decimal("3.00")), "orderAmount": ("新增交易额", Decimal("12.50"))}

@@ -15,7 +15,7 @@ from shopscope.plans.changes import CHANGE_ORDER_TABLE
 from shopscope.plans.logs import LogCollectionPaths
 from shopscope.runtime import fresh_dir
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import stream_table_file
+from shopscope.sources.tables import stream_table_file, with_landing_time
 from shopscope.sources.topics import topic_source as order_topic
 from shopscope.streaming import actives as SA
 from shopscope.streaming import logs as SL
@@ -30,7 +30,8 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_log_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_log_collection")
     paths = LogCollectionPaths.under(f"{root}/out")
-    await_all([SL.start_staging(_stream(spark, tables_dir, "app_logs"), paths, f"{root}/checkpoints")])
+    records = with_landing_time(_stream(spark, tables_dir, "app_logs"))
+    await_all([SL.start_staging(records, paths, f"{root}/checkpoints")])
     await_all(SL.start_outputs(spark, paths, f"{root}/checkpoints"))
     return SL.read_collected(spark, paths)
 

@@ -7,6 +7,7 @@ Every reader declares its schema; nothing is inferred.  Paths are arguments: a t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope import schemas
@@ -48,3 +49,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table file ``<tables_dir>/<name>.parquet`` as a stream source."""
     return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
+
+
+def with_landing_time(stream: DataFrame) -> DataFrame:
+    """Add ``landed_at``, the modification time of the file each row was read from.
+
+    It orders rows the way they landed, so it can bound state that only has to span
+    redeliveries (seconds to minutes apart) rather than arbitrary lateness.  A Kafka
+    source carries the same thing as its append ``timestamp``.
+    """
+    return stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))

@@ -5,7 +5,10 @@ table (a file sink: exactly once across restarts).  Three more queries read the
 table as a stream and write the archive (text, a folder per UTC day), the topic folders
 (text, a folder per topic) and the rejects.  A record delivered twice is kept once,
 also when its copies fall into different micro-batches: de-duplication on ``log_seq``
-holds state for ``dedup_delay`` of arrival time, then releases it.
+is watermarked on the landing time (``landed_at``), so its state spans only the
+redelivery window ``dedup_delay``, however late a line arrives relative to its
+``received_at``.  Without a landing time, ``received_at`` can be used with a delay
+longer than the latest arrival (lines land up to three days late).
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from shopscope.operators import logs as L
 from shopscope.plans.logs import LogCollectionPaths
 from shopscope.sinks.files import stream_to_files
 
-# Lines land up to three days after arrival; state is kept a day beyond that.
-DEDUP_DELAY = "4 days"
+# Copies of a record land seconds apart; an hour of landing time covers redeliveries.
+DEDUP_DELAY = "1 hour"
+LANDING_TIME = "landed_at"
 
 STAGED = T.StructType([
     T.StructField("log_seq", T.LongType()),
@@ -34,9 +38,9 @@ STAGED = T.StructType([
 ])
 
 
-def staged_records(records: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def staged_records(records: DataFrame, dedup_delay: str = DEDUP_DELAY, dedup_time: str = LANDING_TIME) -> DataFrame:
     """Streaming records, one per log_seq, classified and stamped."""
-    once = records.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["log_seq"])
+    once = records.withWatermark(dedup_time, dedup_delay).dropDuplicatesWithinWatermark(["log_seq"])
     c = L.classify(once)
     return c.select(
         "log_seq", "accepted", "topic", "ts", "value",
@@ -46,9 +50,10 @@ def staged_records(records: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFr
 
 
 def start_staging(records: DataFrame, paths: LogCollectionPaths, checkpoints: str,
-                  dedup_delay: str = DEDUP_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    return stream_to_files(staged_records(records, dedup_delay), paths.records, f"{checkpoints}/staging",
-                           "log_date", trigger=trigger)
+                  dedup_delay: str = DEDUP_DELAY, dedup_time: str = LANDING_TIME,
+                  trigger: dict | None = None) -> StreamingQuery:
+    return stream_to_files(staged_records(records, dedup_delay, dedup_time), paths.records,
+                           f"{checkpoints}/staging", "log_date", trigger=trigger)
 
 
 def start_outputs(spark: SparkSession, paths: LogCollectionPaths, checkpoints: str,

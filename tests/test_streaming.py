@@ -15,7 +15,7 @@ from shopscope.operators import logs as L
 from shopscope.operators import orders as O
 from shopscope.plans.logs import LogCollectionPaths, read_archive
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import stream_table
+from shopscope.sources.tables import stream_table, with_landing_time
 from shopscope.streaming import actives as SA
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
@@ -40,6 +40,8 @@ def test_log_collection_survives_restart_and_drops_copies(spark, scratch):
     rows = [(i, f"2024-03-0{1 + i // 10} {i % 24:02d}:00:00",
              startup(f"m{i % 3}") if i % 4 == 0 else ('{"type":"event"}' if i % 7 else "{broken"))
             for i in range(30)]
+    # Record 30 lands last but arrived at the collector days before the others.
+    rows.append((30, "2024-02-20 00:00:00", '{"type":"event","mid":"late"}'))
     df = app_logs(spark, rows)
     landing = f"{scratch}/landing"
     # Record 9 is delivered twice, its copies in different files.
@@ -49,11 +51,11 @@ def test_log_collection_survives_restart_and_drops_copies(spark, scratch):
     ckpt = f"{scratch}/ckpt"
     land(chunks[0], landing, 0)
     land(chunks[1], landing, 1)
-    source = stream_table(spark, landing, "app_logs", max_files_per_trigger=1)
+    source = with_landing_time(stream_table(spark, landing, "app_logs", max_files_per_trigger=1))
     await_all([SL.start_staging(source, paths, ckpt)])
     await_all(SL.start_outputs(spark, paths, ckpt))
     land(chunks[2], landing, 2)
-    source = stream_table(spark, landing, "app_logs", max_files_per_trigger=1)
+    source = with_landing_time(stream_table(spark, landing, "app_logs", max_files_per_trigger=1))
     await_all([SL.start_staging(source, paths, ckpt)])
     await_all(SL.start_outputs(spark, paths, ckpt))
     got = sorted(tuple(r) for r in SL.read_collected(spark, paths).collect())

@@ -51,11 +51,14 @@ def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
 
 
-def with_landing_time(stream: DataFrame) -> DataFrame:
-    """Add ``landed_at``, the modification time of the file each row was read from.
+def with_landing_time(stream: DataFrame, arrival_col: str = "received_at") -> DataFrame:
+    """Add ``landed_at``, when each row reached the landing area: the modification time
+    of the file it was read from, and never earlier than its own arrival time (files
+    copied with old or zero timestamps would otherwise look infinitely late).
 
     It orders rows the way they landed, so it can bound state that only has to span
     redeliveries (seconds to minutes apart) rather than arbitrary lateness.  A Kafka
     source carries the same thing as its append ``timestamp``.
     """
-    return stream.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+    return stream.withColumn(
+        "landed_at", F.greatest(F.col("_metadata.file_modification_time"), F.col(arrival_col)))

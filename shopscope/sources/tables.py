@@ -62,3 +62,8 @@ def with_landing_time(stream: DataFrame, arrival_col: str = "received_at") -> Da
     """
     return stream.withColumn(
         "landed_at", F.greatest(F.col("_metadata.file_modification_time"), F.col(arrival_col)))
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Batch scan of a parquet dataset at ``path`` holding the input table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -96,8 +96,9 @@ def daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_startups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed startup rows (rejects are available from the operator)."""
-    rows, _ = A.decode_startups(_logs(spark, tables_dir))
+    """Typed startup rows; startups without a usable device go to a rejects table."""
+    rows, rejects = A.decode_startups(_logs(spark, tables_dir))
+    write_table(rejects, f"{fresh_dir(spark, 'decode_startups')}/rejects")
     return rows
 
 

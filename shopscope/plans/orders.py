@@ -41,7 +41,9 @@ def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _ = O.decode_orders(_msgs(spark, tables_dir))
+    """Typed order rows; messages that are not JSON objects go to a rejects table."""
+    rows, rejects = O.decode_orders(_msgs(spark, tables_dir))
+    write_table(rejects, f"{fresh_dir(spark, 'decode_orders')}/rejects")
     return rows
 
 

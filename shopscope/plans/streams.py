@@ -20,7 +20,7 @@ from shopscope.sources.topics import topic_source as order_topic
 from shopscope.streaming import actives as SA
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
-from shopscope.streaming.runner import await_all
+from shopscope.streaming.runner import await_all, rows_dropped_by_watermark
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,8 +37,12 @@ def stream_log_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_stream_dau(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Run the dau stream; beside the table, record how many startups it dropped as too late."""
     dau = f"{root}/dau"
-    await_all([SA.start_dau(_stream(spark, tables_dir, "app_logs"), dau, f"{root}/checkpoints/dau")])
+    query = SA.start_dau(_stream(spark, tables_dir, "app_logs"), dau, f"{root}/checkpoints/dau")
+    await_all([query])
+    late = spark.createDataFrame([(rows_dropped_by_watermark(query),)], "rows_dropped_by_watermark long")
+    late.write.mode("overwrite").parquet(f"{root}/late_rows")
     return dau
 
 

@@ -23,6 +23,12 @@ DEFAULT_DATABASE = "shopdb"
 DEFAULT_TABLE = "order_info"
 
 
+def one_per_entry(entries: DataFrame) -> DataFrame:
+    """Copies of an entry share ``entry_seq`` and are equal in every column: keep one
+    (routed by ``entry_seq``, then a hash aggregate drops equal rows in each task)."""
+    return entries.repartition("entry_seq").distinct()
+
+
 def _row_data(changes: DataFrame, database: str | None, table: str | None) -> DataFrame:
     cond = F.col("entry_type") == ROW_DATA
     if database is not None:
@@ -34,15 +40,13 @@ def _row_data(changes: DataFrame, database: str | None, table: str | None) -> Da
 
 def change_source(changes: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> DataFrame:
     """Row-change entries of one table, each entry once: entry_seq, execute_time, event_type, rows."""
-    return (_row_data(changes, database, table)
-            .select("entry_seq", "execute_time", "event_type", "rows")
-            .dropDuplicates(["entry_seq"]))
+    return one_per_entry(_row_data(changes, database, table).select("entry_seq", "execute_time", "event_type", "rows"))
 
 
 def inserts(changes: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> DataFrame:
     """Insert entries of one table, each once (filters run before the de-duplication)."""
     kept = _row_data(changes, database, table).where(F.col("event_type") == INSERT)
-    return kept.select("entry_seq", "execute_time", "table_name", "rows").dropDuplicates(["entry_seq"])
+    return one_per_entry(kept.select("entry_seq", "execute_time", "table_name", "rows"))
 
 
 def change_inserts(changes: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> DataFrame:
@@ -84,7 +88,7 @@ def image_value(after: Column, name: str) -> Column:
 
 def change_to_json(changes: DataFrame) -> DataFrame:
     """Every changed row with a non-empty after image, of any table and event, as JSON."""
-    entries = _row_data(changes, None, None).select("entry_seq", "table_name", "rows").dropDuplicates(["entry_seq"])
+    entries = one_per_entry(_row_data(changes, None, None).select("entry_seq", "table_name", "rows"))
     rows = explode_rows(entries, "table_name").where(F.size("after") > 0)
     return rows.select("entry_seq", "row_no", "table_name", image_to_json(F.col("after")).alias("json"))
 

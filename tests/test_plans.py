@@ -4,7 +4,7 @@ import pytest
 
 from shopscope.operators import reports as R
 from shopscope.operators import sales as S
-from shopscope.plans import actives, changes, logs, orders, reports, sales
+from shopscope.plans import actives, changes, logs, reports, sales
 from shopscope.sources.tables import read_table
 
 

@@ -8,7 +8,6 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from shopscope import schemas
 from shopscope.operators import actives as A
 from shopscope.operators import changes as C
 from shopscope.operators import logs as L

@@ -18,9 +18,12 @@ from shopscope.operators.actives import DIMENSIONS, first_startup, startups
 DAU_LABEL = ("dau", "新增日活")  # id and display name of the daily-active-devices figure
 ORDER_AMOUNT_LABEL = ("orderAmount", "新增交易额")  # id and display name of the turnover figure
 
-# Relative standard deviation requested from the distinct-count sketch; a bound of
-# three standard deviations stays within 3% of the exact count.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketch (log2 of its register count).  The DataSketches HLL
+# keeps exact coupon lists while a group is small and switches to 2^16 registers as it
+# grows; its relative standard error is then about 0.4%, so a 3% bound sits beyond seven
+# standard errors.  (Spark's HLL++ has no small-count mode: one register collision costs
+# 1/n, more than 3% for groups under about 35 devices.)
+APPROX_LG_K = 16
 
 
 def _days(records: DataFrame, first: _dt.date, last: _dt.date | None = None) -> DataFrame:
@@ -78,19 +81,27 @@ def dau_by_dimension(records: DataFrame, dimension: str) -> DataFrame:
     return firsts.groupBy("log_date", F.col(dimension).alias("value")).agg(F.count(F.lit(1)).alias("dau"))
 
 
-def approx_dau_by_day(records: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct devices per day from a HyperLogLog++ sketch (no id sets kept)."""
-    return startups(records).groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("dau_estimate"))
+def device_sketches(starts: DataFrame, *keys: str, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of the devices of startup rows per group (partial
+    sketches are built before the shuffle; no device ids are kept).  Sketches of days
+    can later be unioned with ``hll_union_agg`` for longer spans."""
+    return starts.groupBy(*keys).agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
 
 
-def approx_dau_by_dimension(records: DataFrame, dimension: str, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_dau_by_day(records: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct devices per day."""
+    return device_sketches(startups(records), "log_date", lg_k=lg_k).select(
+        "log_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"))
+
+
+def approx_dau_by_dimension(records: DataFrame, dimension: str, lg_k: int = APPROX_LG_K) -> DataFrame:
     """Estimated distinct devices per day and attribute value (a device counts under
     every value its startups carried that day)."""
     if dimension not in DIMENSIONS:
         raise ValueError(f"dimension must be one of {DIMENSIONS}, got {dimension!r}")
-    return startups(records).groupBy("log_date", F.col(dimension).alias("value")).agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("dau_estimate"))
+    rows = startups(records).withColumn("value", F.col(dimension))
+    return device_sketches(rows, "log_date", "value", lg_k=lg_k).select(
+        "log_date", "value", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"))
 
 
 def _orders_created(orders: DataFrame, days: list[_dt.date]) -> DataFrame:

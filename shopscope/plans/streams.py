@@ -16,7 +16,6 @@ from shopscope.plans.logs import LogCollectionPaths
 from shopscope.runtime import fresh_dir
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import stream_table_file, with_landing_time
-from shopscope.sources.topics import topic_source as order_topic
 from shopscope.streaming import actives as SA
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
@@ -95,7 +94,7 @@ def stream_changes_to_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "topic_source")
-    msgs = order_topic(spark, tables_dir, file_glob="order_msgs.parquet")
+    msgs = stream_table_file(spark, tables_dir, "order_msgs").select("topic_partition", "msg_offset", "msg_ts", "value")
     await_all([SO.start_topic_copy(msgs, f"{root}/messages", f"{root}/checkpoints/messages")])
     return spark.read.schema(schemas.ORDER_MSGS).parquet(f"{root}/messages")
 

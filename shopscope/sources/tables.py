@@ -46,8 +46,21 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, asked of the path's own file system (local, HDFS,
+    object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table file ``<tables_dir>/<name>.parquet`` as a stream source."""
+    """The table ``<tables_dir>/<name>.parquet`` as a stream source, whether it is a
+    folder of part files or a single file (then read from its folder by file name)."""
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return stream_table(spark, path, name)
     return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
 
 

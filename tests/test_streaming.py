@@ -154,3 +154,17 @@ def test_change_capture_stream_entry_read_twice_across_batches(spark, scratch):
     assert got == [(1, 0), (2, 0), (2, 1)]
     want = C.change_capture(e1.unionByName(e2)).count()
     assert want == 3
+
+
+def test_stream_source_reads_table_folders_and_single_files(spark, scratch, data_dir):
+    from shopscope.sources.tables import read_table, stream_table_file
+    tables = f"{data_dir}/sf0.001"
+    single = read_table(spark, tables, "order_msgs")
+    folder_root = f"{scratch}/tables"
+    single.repartition(3).write.parquet(f"{folder_root}/order_msgs.parquet")
+    for root in (tables, folder_root):
+        q = stream_table_file(spark, root, "order_msgs").writeStream.format("parquet") \
+            .option("checkpointLocation", f"{scratch}/ckpt_{len(root)}").trigger(availableNow=True) \
+            .start(f"{scratch}/out_{len(root)}")
+        await_all([q])
+        assert spark.read.parquet(f"{scratch}/out_{len(root)}").count() == single.count()

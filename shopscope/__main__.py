@@ -50,15 +50,18 @@ def main(argv: list[str] | None = None) -> int:
     for name, help_text, opts in [
         ("stream-logs", "continuous log collection", ("landing", "out", "checkpoints")),
         ("stream-dau", "continuous daily active devices", ("landing", "dau", "checkpoint")),
-        ("stream-orders", "continuous order cleansing", ("landing", "orders", "rejects", "checkpoints")),
+        ("stream-orders", "continuous order cleansing (from --landing files, or a Kafka topic with "
+         "--kafka-servers and --topic)", ("orders", "rejects", "checkpoints")),
         ("stream-changes", "continuous change capture", ("landing", "messages", "checkpoint")),
     ]:
-        cmd(name, help_text, *opts, optional=("every",))
+        extra = ("landing", "kafka-servers", "topic") if name == "stream-orders" else ()
+        cmd(name, help_text, *opts, optional=("every",) + extra)
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     from shopscope.plans import actives, changes, logs, orders, sales
     from shopscope.sources.tables import read_path, stream_table, with_landing_time
+    from shopscope.sources.topics import kafka_topic_stream
     from shopscope.streaming import actives as SA
     from shopscope.streaming import logs as SL
     from shopscope.streaming import orders as SO
@@ -104,8 +107,15 @@ def main(argv: list[str] | None = None) -> int:
         await_all([SA.start_dau(stream_table(spark, args.landing, "app_logs"), args.dau, args.checkpoint,
                                 trigger=_trigger(args))])
     elif c == "stream-orders":
-        await_all(SO.start_order_cleansing(stream_table(spark, args.landing, "order_msgs"), args.orders,
-                                           args.rejects, args.checkpoints, trigger=_trigger(args)))
+        if args.kafka_servers:
+            if not args.topic:
+                parser.error("stream-orders with --kafka-servers needs --topic")
+            msgs = kafka_topic_stream(spark, args.kafka_servers, args.topic)
+        elif args.landing:
+            msgs = stream_table(spark, args.landing, "order_msgs")
+        else:
+            parser.error("stream-orders needs --landing or --kafka-servers")
+        await_all(SO.start_order_cleansing(msgs, args.orders, args.rejects, args.checkpoints, trigger=_trigger(args)))
     elif c == "stream-changes":
         await_all([SO.start_change_capture(stream_table(spark, args.landing, "db_changes"), args.messages,
                                            args.checkpoint, trigger=_trigger(args))])

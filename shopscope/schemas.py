@@ -38,12 +38,6 @@ DB_CHANGES = T.StructType([
     T.StructField("rows", CHANGE_ROWS),
 ])
 
-SALE_TEXT_COLUMNS = [
-    "user_id", "sku_id", "user_gender", "user_level", "sku_name", "sku_tm_id", "spu_id",
-    "sku_category1_id", "sku_category2_id", "sku_category3_id",
-    "sku_category1_name", "sku_category2_name", "sku_category3_name",
-]
-
 # Warehouse layout of the daily sale table, as stored.
 SALE_DAYCOUNT = T.StructType([
     T.StructField("user_id", STR),
@@ -76,9 +70,6 @@ SALE = T.StructType([
 
 SEEN_DEVICES = T.StructType([T.StructField("set_key", STR), T.StructField("member", STR)])
 
-# Startup attributes read from the log body, in the order of the dau table.
-STARTUP_ATTRIBUTES = ["uid", "appid", "area", "os", "ch"]
-
 DAU = T.StructType([
     T.StructField("log_date", T.DateType()),
     T.StructField("mid", STR),

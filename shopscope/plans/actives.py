@@ -139,7 +139,7 @@ def dau_rebuild_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_dau_from_archive_job(spark, paths.archive, f"{root}/dau")
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 # Startups: records whose body is one object with type exactly "startup" and a
 # non-empty string mid; copies of a record share log_seq.
 STARTUPS_CTE = """

@@ -78,7 +78,7 @@ def change_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.change_to_json(_changes(spark, tables_dir))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 _KEPT = f"""
 WITH ent AS (
   SELECT DISTINCT ON (entry_seq) entry_seq, execute_time, table_name, event_type, rows FROM db_changes

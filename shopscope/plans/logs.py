@@ -113,7 +113,7 @@ def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.log_rejects(_logs(spark, tables_dir))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 # Shared start: one row per record, the body kept as JSON only when it parses.
 _RECORDS = """
 WITH rec AS (SELECT DISTINCT log_seq, received_at, body FROM app_logs),

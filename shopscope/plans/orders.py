@@ -55,7 +55,7 @@ def order_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.order_time_parts(_msgs(spark, tables_dir))
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 _ORDER_TEXT = ", ".join(
     f"json_extract_string(j, '$.{k}') AS {n}" for n, k in [
         ("id", "id"), ("user_id", "userId"), ("area", "area"), ("consignee", "consignee"),

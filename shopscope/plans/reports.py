@@ -79,7 +79,7 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers[0].unionByName(answers[1])
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 _DAY = params.DAY
 
 DAU_TOTAL_SQL = STARTUPS_CTE + f"""

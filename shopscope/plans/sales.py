@@ -103,7 +103,7 @@ def sale_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                     params.FACET_FIELD, params.FACET_SIZE)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 _DAY = params.DAY
 # Tokens: Han characters alone, runs of other letters or digits (RE2 spelling).
 _TOKEN_RE = r"\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+"

@@ -58,10 +58,10 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     got = normalized([r.asDict(recursive=True) for r in spark_df.collect()], cols)
     res = con.execute(sql)
     dcols = [d[0] for d in res.description]
-    assert dcols == cols, f"columns {cols} vs reference {dcols}"
+    assert dcols == cols, f"columns {cols} vs expected {dcols}"
     want = normalized([dict(zip(dcols, r)) for r in res.fetchall()], cols)
     if got != want:
         extra = [x for x in got if x not in set(want)][:3]
         missing = [x for x in want if x not in set(got)][:3]
-        raise AssertionError(f"{len(got)} rows vs {len(want)}; only ours: {extra}; only reference: {missing}")
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; only ours: {extra}; only expected: {missing}")
     return len(got)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL returns, on the smallest table
+"""Every query with answer SQL returns what the SQL returns, on the smallest table
 set and on the set with nulls, repeated rows and repeated keys."""
 
 import os
@@ -75,6 +75,6 @@ def _table_sets(data_dir):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, name, query, sql):
+def test_query_matches_answer_sql(spark, data_dir, name, query, sql):
     for tables in _table_sets(data_dir):
         assert_same(query(spark, tables), duck(tables), sql)

@@ -109,8 +109,10 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unusable log records, each with its first reason."""
-    return L.log_rejects(_logs(spark, tables_dir))
+    """Write the unusable log records, each with its first reason, to their own folder."""
+    path = f"{fresh_dir(spark, 'log_rejects')}/rejects"
+    write_table(L.log_rejects(_logs(spark, tables_dir)), path)
+    return spark.read.schema("log_seq long, reason string, body string").parquet(path)
 
 
 # ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests

@@ -82,6 +82,7 @@ def stream_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_change_capture")
     await_all([SO.start_change_capture(_stream(spark, tables_dir, "db_changes"), f"{root}/messages",
                                        f"{root}/checkpoints/messages")])
+    await_all([SO.start_message_topic(spark, f"{root}/messages", f"{root}/topic", f"{root}/checkpoints/topic")])
     return spark.read.schema("entry_seq long, row_no int, message string").parquet(f"{root}/messages")
 
 

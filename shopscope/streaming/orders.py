@@ -8,7 +8,7 @@ exactly once across restarts.  Change capture de-duplicates entries read twice b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,6 +55,14 @@ def start_change_capture(changes: DataFrame, messages_path: str, checkpoint: str
     return stream_to_files(messages, messages_path, checkpoint, trigger=trigger)
 
 
+def start_message_topic(spark: SparkSession, messages_path: str, topic_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Publish the captured messages, read back from their table as a stream, to the
+    order topic's offline folder (one JSON text line per message)."""
+    messages = spark.readStream.schema("entry_seq long, row_no int, message string").parquet(messages_path)
+    return stream_to_files(messages.select("message"), topic_path, checkpoint, fmt="text", trigger=trigger)
+
+
 def start_changes_to_orders(changes: DataFrame, orders_path: str, rejects_path: str, checkpoints: str,
                             database: str = C.DEFAULT_DATABASE, table: str = C.DEFAULT_TABLE,
                             dedup_delay: str = ENTRY_DEDUP_DELAY, trigger: dict | None = None) -> list[StreamingQuery]:

@@ -152,6 +152,10 @@ def test_change_capture_stream_entry_read_twice_across_batches(spark, scratch):
                                        f"{scratch}/ckpt")])
     got = sorted((r["entry_seq"], r["row_no"]) for r in spark.read.parquet(f"{scratch}/msgs").collect())
     assert got == [(1, 0), (2, 0), (2, 1)]
+    await_all([SO.start_message_topic(spark, f"{scratch}/msgs", f"{scratch}/topic", f"{scratch}/ckpt_topic")])
+    await_all([SO.start_message_topic(spark, f"{scratch}/msgs", f"{scratch}/topic", f"{scratch}/ckpt_topic")])
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/topic").collect()]
+    assert len(lines) == 3 and all(m["id"] == "1" for m in lines)
     want = C.change_capture(e1.unionByName(e2)).count()
     assert want == 3
 

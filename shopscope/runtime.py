@@ -22,6 +22,9 @@ def build_session(master: str | None = None, app_name: str = "shopscope", shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # A JSON body that repeats a key is still one object (its last value counts),
+        # rather than an unreadable line.
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )

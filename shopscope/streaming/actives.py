@@ -23,9 +23,28 @@ from shopscope.sinks.files import stream_snapshot, stream_to_files
 STATE_DELAY = "2 days"
 
 
+def thin_repeats(starts: DataFrame) -> DataFrame:
+    """Drop repeated (day, device) startups inside each input batch before the shuffle.
+
+    The state store partitions by (day, device), and streaming has no adaptive skew
+    handling: a device sending a large share of all lines would otherwise put that share
+    of every micro-batch into one task.  After this step it contributes at most one row
+    per input batch.  Which of a batch's repeats survives does not matter to the stream,
+    which keeps any startup of the first micro-batch that saw the device that day.
+    """
+
+    # Defined here so that it travels to the Python workers by value: they need not be
+    # able to import this package.
+    def first_per_device_in_batch(batches):
+        for batch in batches:
+            yield batch.drop_duplicates(["log_date", "mid"])
+
+    return starts.mapInPandas(first_per_device_in_batch, starts.schema)
+
+
 def new_devices(records: DataFrame, state_delay: str = STATE_DELAY) -> DataFrame:
     """Streaming dau rows: the first startup of each (day, device) seen by the stream."""
-    starts = startups(records).withColumn(
+    starts = thin_repeats(startups(records)).withColumn(
         "day_start", F.timestamp_seconds(F.unix_date("log_date").cast("long") * F.lit(86_400)))
     first = starts.withWatermark("day_start", state_delay).dropDuplicates(["day_start", "mid"])
     _, hour, minute = instant_parts(F.timestamp_millis(F.col("ts")))

@@ -73,6 +73,14 @@ def decode_startups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def startup_rejects(records: DataFrame) -> DataFrame:
+    """Startup messages without a usable device id: log_seq, reason, log_date (UTC)."""
+    day, _, _ = instant_parts(F.col("received_at"))
+    msgs = startup_messages(one_per_record(records))
+    return msgs.where(~F.col("has_mid")).select(
+        "log_seq", F.lit(REASON_NO_DEVICE).alias("reason"), day.alias("log_date"))
+
+
 def startup_time_parts(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Day, 'HH' and 'HH:mm' of each startup record's arrival time in ``zone``."""
     msgs = startup_messages(one_per_record(records))

@@ -99,11 +99,12 @@ def change_capture(changes: DataFrame, database: str = DEFAULT_DATABASE, table:
     return rows.select("entry_seq", "row_no", image_to_json(F.col("after")).alias("message"))
 
 
-def classify_change_orders(rows: DataFrame) -> DataFrame:
+def classify_change_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inserted order rows (entry_seq, row_no, after) as order-table columns plus the
-    first reason a row cannot be used, null when it can."""
+    first reason a row cannot be used, null when it can; ``keep`` names columns to carry
+    along (after the keys)."""
     fields = rows.select(
-        "entry_seq", "row_no",
+        "entry_seq", "row_no", *keep,
         *[image_value(F.col("after"), n).alias(n) for n in schemas.ORDER_FIELDS if n != "total_amount"],
         image_value(F.col("after"), "total_amount").alias("amount_text"),
     )
@@ -112,7 +113,7 @@ def classify_change_orders(rows: DataFrame) -> DataFrame:
         .when(F.col("amount_text").isNotNull() & ~is_decimal_text(F.col("amount_text")), F.lit(REASON_BAD_AMOUNT))
     )
     return fields.select(
-        "entry_seq", "row_no", *order_columns(to_money(F.col("amount_text"))), *time_part_columns(),
+        "entry_seq", "row_no", *keep, *order_columns(to_money(F.col("amount_text"))), *time_part_columns(),
         reason.alias("reason"))
 
 

@@ -26,9 +26,9 @@ REASON_BAD_TIME = "bad_time"
 REASON_BAD_AMOUNT = "bad_amount"
 
 
-def _decoded(msgs: DataFrame) -> DataFrame:
+def _decoded(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse once; every field as text plus the amount's JSON kind."""
-    return J.parse_fields(msgs, "value", MSG_KEYS, lambda v: [
+    return J.parse_fields(msgs, "value", [*MSG_KEYS, *keep], lambda v: [
         J.is_object(v).alias("is_object"),
         *[J.text(v, schemas.camel(n)).alias(n) for n in schemas.ORDER_FIELDS if n != "total_amount"],
         J.text(v, "totalAmount").alias("amount_text"),
@@ -72,10 +72,11 @@ def decode_orders(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def classify_orders(msgs: DataFrame) -> DataFrame:
+def classify_orders(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its order columns (phone masked) and the first reason it
-    cannot become an order row, or null when it can."""
-    d = _decoded(msgs)
+    cannot become an order row, or null when it can; ``keep`` names message columns
+    to carry along (after the keys)."""
+    d = _decoded(msgs, keep)
     ok_amount = amount_ok(F.col("amount_text"), F.col("amount_is_number"), F.col("amount_is_string"))
     reason = (
         F.when(~F.col("is_object"), F.lit(REASON_MALFORMED))
@@ -83,7 +84,7 @@ def classify_orders(msgs: DataFrame) -> DataFrame:
         .when(~ok_amount, F.lit(REASON_BAD_AMOUNT))
     )
     return d.select(
-        *MSG_KEYS, *order_columns(to_money(F.col("amount_text"))), *time_part_columns(),
+        *MSG_KEYS, *keep, *order_columns(to_money(F.col("amount_text"))), *time_part_columns(),
         reason.alias("reason"))
 
 

@@ -30,26 +30,35 @@ from shopscope.sources.tables import read_table
 
 
 def build_dau_job(spark: SparkSession, records: DataFrame, dau_path: str, rejects_path: str) -> DataFrame:
-    """Write the dau table (days present are replaced) and the no-device rejects."""
+    """Write the dau table and the no-device rejects (by arrival day); both replace only
+    the days they hold."""
     replace_partitions(A.daily_active_devices(records), dau_path, "log_date")
-    _, rejects = A.decode_startups(records)
-    write_table(rejects, rejects_path)
+    replace_partitions(A.startup_rejects(records), rejects_path, "log_date")
     return read_served(spark, dau_path, "dau")
 
 
 def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame, dau_path: str,
                         seen_out_path: str) -> DataFrame:
-    """Append unseen devices to the dau table, then write the extended set dump."""
+    """Append unseen devices to the dau table, then write the extended set dump.
+
+    The new rows are first staged (beside the new dump) so that the appended rows and the
+    devices marked seen are the same rows.  The dump is written one folder per set key.
+    """
     fresh = A.dau_incremental(records, seen)
     staged = f"{seen_out_path}_pending"
-    write_table(fresh, staged)
-    rows = spark.read.schema(schemas.DAU).parquet(staged)
+    replace_partitions(fresh, staged, "log_date")
+    rows = read_served(spark, staged, "dau")
     append_partitions(rows, dau_path, "log_date")
     updated = seen.select("set_key", "member").unionByName(A.set_members(rows.select("log_date", "mid")))
-    write_table(updated.dropDuplicates(["set_key", "member"]), seen_out_path)
+    replace_partitions(updated.dropDuplicates(["set_key", "member"]), seen_out_path, "set_key")
     return rows
 
 
+def read_seen_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A set dump written by ``incremental_dau_job`` (one folder per set key)."""
+    return spark.read.schema(schemas.SEEN_DEVICES).parquet(path).select("set_key", "member")
+
+
 def archived_startups(lines: DataFrame) -> DataFrame:
     """Startups from archived stamped lines (log_date, value): ts is the stamped ts."""
     fields = J.parse_fields(lines, "value", ["log_date"], lambda v: [

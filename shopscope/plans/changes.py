@@ -9,13 +9,15 @@ published once: entries are de-duplicated by ``entry_seq`` after the table filte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopscope import schemas
+from shopscope.functions.time import instant_parts
 from shopscope.operators import changes as C
 from shopscope.plans import params
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import replace_partitions, write_table
+from shopscope.sinks.files import replace_partitions
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -24,20 +26,31 @@ CHANGE_ORDER_TABLE = T.StructType(
     [T.StructField("entry_seq", T.LongType()), T.StructField("row_no", T.IntegerType())] + schemas.ORDER.fields)
 
 
+def _entry_rows(changes: DataFrame, database: str, table: str) -> DataFrame:
+    """Inserted rows with the UTC day their statement ran (the output partition)."""
+    rows = C.explode_rows(C.inserts(changes, database, table), "execute_time")
+    day, _, _ = instant_parts(F.col("execute_time"))
+    return rows.withColumn("entry_date", day).drop("execute_time")
+
+
 def change_capture_job(spark: SparkSession, changes: DataFrame, messages_path: str, topic_path: str,
                        database: str = params.DATABASE, table: str = params.TABLE) -> DataFrame:
-    """Write the messages (keyed table and the topic's text folder); the messages as written."""
-    write_table(C.change_capture(changes, database, table), messages_path)
-    written = spark.read.parquet(messages_path)
-    written.select("message").write.mode("overwrite").text(topic_path)
-    return written
+    """Write the messages (keyed table and the topic's text folder, both by statement day,
+    replacing only the days they hold); the messages as written."""
+    rows = _entry_rows(changes, database, table)
+    messages = rows.select("entry_seq", "row_no", C.image_to_json(F.col("after")).alias("message"), "entry_date")
+    replace_partitions(messages, messages_path, "entry_date")
+    written = spark.read.schema("entry_seq long, row_no int, message string, entry_date date").parquet(messages_path)
+    replace_partitions(written.select("message", "entry_date"), topic_path, "entry_date", fmt="text", rebalance=False)
+    return written.select("entry_seq", "row_no", "message")
 
 
 def changes_to_orders_job(spark: SparkSession, changes: DataFrame, orders_path: str, rejects_path: str,
                           database: str = params.DATABASE, table: str = params.TABLE) -> DataFrame:
-    classified = C.classify_change_orders(C.change_rows(changes, database, table))
-    replace_partitions(classified.where("reason IS NULL").drop("reason"), orders_path, "create_date")
-    write_table(classified.where("reason IS NOT NULL").select("entry_seq", "row_no", "reason"), rejects_path)
+    classified = C.classify_change_orders(_entry_rows(changes, database, table), keep=("entry_date",))
+    replace_partitions(classified.where("reason IS NULL").drop("reason", "entry_date"), orders_path, "create_date")
+    replace_partitions(classified.where("reason IS NOT NULL").select("entry_seq", "row_no", "reason", "entry_date"),
+                       rejects_path, "entry_date")
     return read_served(spark, orders_path, "order", CHANGE_ORDER_TABLE)
 
 

@@ -8,7 +8,9 @@ a masked phone, to their own folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopscope.functions.time import instant_parts
 from shopscope.operators import orders as O
 from shopscope.runtime import fresh_dir
 from shopscope.sinks.files import replace_partitions, write_table
@@ -17,10 +19,14 @@ from shopscope.sources.tables import read_table
 
 
 def cleanse_orders_job(spark: SparkSession, msgs: DataFrame, orders_path: str, rejects_path: str) -> DataFrame:
-    classified = O.classify_orders(msgs)
-    replace_partitions(classified.where("reason IS NULL").drop("reason"), orders_path, "create_date")
-    write_table(classified.where("reason IS NOT NULL").select(*O.MSG_KEYS, "reason", "consignee_tel"),
-                rejects_path)
+    """Write the order table and the rejects (partitioned by the message's UTC day);
+    both replace only the days they hold, so a re-run changes nothing."""
+    classified = O.classify_orders(msgs, keep=("msg_ts",))
+    replace_partitions(classified.where("reason IS NULL").drop("reason", "msg_ts"), orders_path, "create_date")
+    msg_date, _, _ = instant_parts(F.col("msg_ts"))
+    rejects = classified.where("reason IS NOT NULL").select(
+        *O.MSG_KEYS, "reason", "consignee_tel", msg_date.alias("msg_date"))
+    replace_partitions(rejects, rejects_path, "msg_date")
     return read_served(spark, orders_path, "order")
 
 

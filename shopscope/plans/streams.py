@@ -14,6 +14,7 @@ from shopscope import schemas
 from shopscope.plans.changes import CHANGE_ORDER_TABLE
 from shopscope.plans.logs import LogCollectionPaths
 from shopscope.runtime import fresh_dir
+from shopscope.sinks.files import write_table
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import stream_table_file, with_landing_time
 from shopscope.streaming import actives as SA
@@ -41,7 +42,7 @@ def _run_stream_dau(spark: SparkSession, tables_dir: str, root: str) -> str:
     query = SA.start_dau(_stream(spark, tables_dir, "app_logs"), dau, f"{root}/checkpoints/dau")
     await_all([query])
     late = spark.createDataFrame([(rows_dropped_by_watermark(query),)], "rows_dropped_by_watermark long")
-    late.write.mode("overwrite").parquet(f"{root}/late_rows")
+    write_table(late, f"{root}/late_rows")
     return dau
 
 
@@ -54,14 +55,15 @@ def stream_dau_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_dau_total")
     dau = _run_stream_dau(spark, tables_dir, root)
     await_all([SA.start_dau_counts(spark, dau, f"{root}/counts", f"{root}/checkpoints/counts")])
-    return spark.read.parquet(f"{root}/counts").select("log_date", F.col("dau").cast("long"))
+    return spark.read.parquet(f"{root}/counts").select(F.col("log_date").cast("date"), F.col("dau").cast("long"))
 
 
 def stream_dau_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_dau_by_hour")
     dau = _run_stream_dau(spark, tables_dir, root)
     await_all([SA.start_dau_counts(spark, dau, f"{root}/counts", f"{root}/checkpoints/counts", by_hour=True)])
-    return spark.read.parquet(f"{root}/counts").select("log_date", "log_hour", F.col("dau").cast("long"))
+    return spark.read.parquet(f"{root}/counts").select(F.col("log_date").cast("date"), "log_hour",
+                                                       F.col("dau").cast("long"))
 
 
 def stream_order_cleansing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def stream_order_amount_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_dir(spark, "stream_order_amount_by_hour")
     await_all([SO.start_order_amount_by_hour(_stream(spark, tables_dir, "order_msgs"), f"{root}/sums",
                                              f"{root}/checkpoints/sums")])
-    return spark.read.parquet(f"{root}/sums").select("create_date", "create_hour", "order_amount")
+    return spark.read.parquet(f"{root}/sums").select(F.col("create_date").cast("date"), "create_hour",
+                                                     "order_amount")
 
 
 def stream_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,8 +36,10 @@ def append_partitions(df: DataFrame, path: str, partition_col: str | list[str],
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a whole (unpartitioned) table, replacing what the folder held."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write a new (unpartitioned) table; fails when ``path`` already exists, so nothing
+    is ever removed.  Tables that re-runs must replace are written with
+    ``replace_partitions`` instead."""
+    df.write.mode("errorifexists").format(fmt).save(path)
 
 
 def write_text_folders(df: DataFrame, path: str, folder_col: str, value_col: str) -> None:
@@ -62,13 +64,14 @@ def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_col: st
     return writer.start(path)
 
 
-def stream_snapshot(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+def stream_snapshot(df: DataFrame, path: str, checkpoint: str, day_col: str, trigger: dict | None = None,
                     name: str | None = None) -> StreamingQuery:
     """Keep a small aggregate current: each micro-batch of a complete-mode aggregation
-    replaces the snapshot table (a replayed batch rewrites the same content)."""
+    replaces the days it holds in the snapshot table, partitioned by ``day_col`` (a
+    replayed batch rewrites the same content)."""
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_partitions(batch, path, day_col, rebalance=False)
 
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(replace))

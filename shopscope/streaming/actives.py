@@ -64,4 +64,4 @@ def start_dau_counts(spark: SparkSession, dau_path: str, snapshot_path: str, che
     rows = spark.readStream.schema(schemas.DAU).parquet(dau_path)
     keys = ["log_date", "log_hour"] if by_hour else ["log_date"]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("dau"))
-    return stream_snapshot(counts, snapshot_path, checkpoint, trigger=trigger)
+    return stream_snapshot(counts, snapshot_path, checkpoint, "log_date", trigger=trigger)

@@ -37,7 +37,7 @@ def start_order_amount_by_hour(msgs: DataFrame, snapshot_path: str, checkpoint:
     orders = O.cleanse_orders(msgs)
     sums = orders.groupBy("create_date", "create_hour").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("order_amount"))
-    return stream_snapshot(sums, snapshot_path, checkpoint, trigger=trigger)
+    return stream_snapshot(sums, snapshot_path, checkpoint, "create_date", trigger=trigger)
 
 
 def kept_insert_entries(changes: DataFrame, database: str, table: str, dedup_delay: str = ENTRY_DEDUP_DELAY) -> DataFrame:

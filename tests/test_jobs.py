@@ -47,6 +47,7 @@ def test_log_collection_rerun_neither_loses_nor_repeats(spark, scratch):
     topics = {r["topic"]: r["count"] for r in PL.read_topic(spark, paths.topics).groupBy("topic").count().collect()}
     assert topics == {"startup": 1, "event": 2}
     assert spark.read.parquet(paths.rejects).count() == 1
+    assert spark.read.parquet(paths.records).count() == 4
 
 
 def test_rebuild_from_archive_replaces_chosen_days_only(spark, scratch):
@@ -70,7 +71,8 @@ def test_incremental_dau_stores_rows_then_marks_seen(spark, scratch):
                           (2, "2024-03-01 11:00:00", '{"type":"startup","mid":"b"}')])
     rows = PA.incremental_dau_job(spark, df, seen, f"{scratch}/dau", f"{scratch}/seen1")
     assert [r["mid"] for r in rows.collect()] == ["b"]
-    seen2 = spark.read.parquet(f"{scratch}/seen1")
+    seen2 = PA.read_seen_dump(spark, f"{scratch}/seen1")
+    assert sorted(tuple(r) for r in seen2.collect()) == [("dau:2024-03-01", "a"), ("dau:2024-03-01", "b")]
     again = PA.incremental_dau_job(spark, df, seen2, f"{scratch}/dau", f"{scratch}/seen2")
     assert again.count() == 0
     assert read_served(spark, f"{scratch}/dau", "dau").where(F.col("mid") == "b").count() == 1
@@ -99,3 +101,33 @@ def test_daily_totals_rows_carry_their_own_metric(spark):
     amount = spark.createDataFrame([(None, Decimal("12.50"))], "day date, order_amount decimal(28,2)")
     rows = {r["id"]: (r["name"], r["value"]) for r in R.daily_totals(dau, amount).collect()}
     assert rows == {"dau": ("新增日活", Decimal("3.00")), "orderAmount": ("新增交易额", Decimal("12.50"))}
+
+
+def test_write_table_never_replaces_an_existing_path(spark, scratch):
+    from pyspark.errors import AnalysisException
+    from shopscope.sinks.files import write_table
+    df = spark.range(3)
+    write_table(df, f"{scratch}/t")
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(1), f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3
+
+
+def test_jobs_rerun_into_the_same_paths_change_nothing(spark, scratch, data_dir):
+    from shopscope.plans import changes as PC
+    from shopscope.plans import orders as PO
+    from shopscope.sources.tables import read_table
+    tables = f"{data_dir}/sf0.001"
+    msgs, entries = read_table(spark, tables, "order_msgs"), read_table(spark, tables, "db_changes")
+    sales = read_table(spark, tables, "sale_daycount")
+    counts = []
+    for _ in range(2):
+        counts.append((
+            PO.cleanse_orders_job(spark, msgs, f"{scratch}/orders", f"{scratch}/order_rejects").count(),
+            spark.read.parquet(f"{scratch}/order_rejects").count(),
+            PC.change_capture_job(spark, entries, f"{scratch}/msgs", f"{scratch}/topic").count(),
+            spark.read.text(f"{scratch}/topic").count(),
+            PC.changes_to_orders_job(spark, entries, f"{scratch}/c_orders", f"{scratch}/c_rejects").count(),
+            PS.export_backfill_job(spark, sales, f"{scratch}/sale", f"{scratch}/sale_rejects").count(),
+        ))
+    assert counts[0] == counts[1] and all(n >= 0 for n in counts[0]) and counts[0][0] > 0

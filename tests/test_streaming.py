@@ -172,3 +172,15 @@ def test_stream_source_reads_table_folders_and_single_files(spark, scratch, data
             .start(f"{scratch}/out_{len(root)}")
         await_all([q])
         assert spark.read.parquet(f"{scratch}/out_{len(root)}").count() == single.count()
+
+
+def test_folder_topic_sink_publishes_each_message_once(spark, scratch):
+    from shopscope.sinks.topics import folder_topic_sink
+    df = app_logs(spark, [(1, "2024-03-01 00:00:00", startup("a")), (2, "2024-03-01 00:00:01", '{"type":"event"}'),
+                          (3, "2024-03-01 00:00:02", "[1]")])
+    land(df, f"{scratch}/landing", 0)
+    routed = L.classify(stream_table(spark, f"{scratch}/landing", "app_logs")).where("accepted")
+    for _ in range(2):
+        await_all([folder_topic_sink(routed.select("topic", "value"), f"{scratch}/topics", f"{scratch}/ckpt")])
+    got = sorted((r["topic"], json.loads(r["value"])["ts"]) for r in spark.read.text(f"{scratch}/topics").collect())
+    assert got == [("event", 1709251201000), ("startup", 1709251200000)]

@@ -184,3 +184,25 @@ def test_folder_topic_sink_publishes_each_message_once(spark, scratch):
         await_all([folder_topic_sink(routed.select("topic", "value"), f"{scratch}/topics", f"{scratch}/ckpt")])
     got = sorted((r["topic"], json.loads(r["value"])["ts"]) for r in spark.read.text(f"{scratch}/topics").collect())
     assert got == [("event", 1709251201000), ("startup", 1709251200000)]
+
+
+def test_archive_rebuild_recovers_what_the_stream_dropped(spark, scratch):
+    from shopscope.plans import actives as PA
+    from shopscope.plans import logs as PL
+    landing, dau, ckpt = f"{scratch}/landing", f"{scratch}/stream_dau", f"{scratch}/ckpt"
+    early = app_logs(spark, [(1, "2024-03-01 10:00:00", startup("a")), (2, "2024-03-04 10:00:00", startup("a"))])
+    filler = app_logs(spark, [(3, "2024-03-04 10:30:00", startup("b"))])
+    late = app_logs(spark, [(4, "2024-03-01 11:00:00", startup("d"))])
+    after = app_logs(spark, [(5, "2024-03-04 11:00:00", startup("e"))])
+    # The late-row filter uses the previous batch's watermark, so the late startup comes
+    # two batches after the first one dated 2024-03-04.
+    for i, df in enumerate([early, filler, late, after]):
+        land(df, landing, i)
+    await_all([SA.start_dau(stream_table(spark, landing, "app_logs", 1), dau, ckpt)])
+    streamed = {(str(r["log_date"]), r["mid"]) for r in read_served(spark, dau, "dau").collect()}
+    assert ("2024-03-01", "d") not in streamed
+    everything = early.unionByName(filler).unionByName(late).unionByName(after)
+    paths = PL.LogCollectionPaths.under(f"{scratch}/logs")
+    PL.collect_logs_job(spark, everything, paths)
+    rebuilt = PA.rebuild_dau_from_archive_job(spark, paths.archive, f"{scratch}/batch_dau", ["2024-03-01"])
+    assert {(str(r["log_date"]), r["mid"]) for r in rebuilt.collect()} == {("2024-03-01", "a"), ("2024-03-01", "d")}

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope import schemas
@@ -92,12 +92,15 @@ def startup_time_parts(records: DataFrame, zone: str = "UTC") -> DataFrame:
 def first_startup(starts: DataFrame) -> DataFrame:
     """One row per (log_date, mid): the startup with the smallest ts, then log_seq.
 
-    Returns log_date, mid, log_seq, ts and the startup's attributes.  ``min`` over a
-    struct orders by its fields in turn, so the aggregate is exact and has a partial step
-    before the shuffle.
+    Returns log_date, mid, ts, log_seq and the startup's attributes.  ``row_number() == 1``
+    is planned as a top-1 per group on both sides of the shuffle (a partial
+    WindowGroupLimit keeps one row per device and day in each map task), so a hot device
+    never moves whole; remaining columns break exact ties deterministically.
     """
-    first = F.min(F.struct("ts", "log_seq", *ATTRIBUTES, "log_type")).alias("first")
-    return starts.groupBy("log_date", "mid").agg(first).select("log_date", "mid", "first.*")
+    order = [F.col(c).asc_nulls_last() for c in ("ts", "log_seq", *ATTRIBUTES, "log_type")]
+    first = F.row_number().over(Window.partitionBy("log_date", "mid").orderBy(*order))
+    return (starts.withColumn("_first", first).where(F.col("_first") == 1)
+            .select("log_date", "mid", "ts", "log_seq", *ATTRIBUTES, "log_type"))
 
 
 def dau_rows(first: DataFrame) -> DataFrame:

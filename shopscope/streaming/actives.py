@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopscope import schemas
 from shopscope.functions.time import instant_parts
-from shopscope.operators.actives import ATTRIBUTES, startups
+from shopscope.operators.actives import startups
 from shopscope.sinks.files import stream_snapshot, stream_to_files
 
 STATE_DELAY = "2 days"
@@ -48,14 +48,12 @@ def new_devices(records: DataFrame, state_delay: str = STATE_DELAY) -> DataFrame
         "day_start", F.timestamp_seconds(F.unix_date("log_date").cast("long") * F.lit(86_400)))
     first = starts.withWatermark("day_start", state_delay).dropDuplicates(["day_start", "mid"])
     _, hour, minute = instant_parts(F.timestamp_millis(F.col("ts")))
-    return first.select("log_date", "mid", *[a for a in ATTRIBUTES if a != "vs"], "log_type", "vs", "ts",
-                        hour.alias("log_hour"), minute.alias("log_hour_minute"))
+    return first.withColumn("log_hour", hour).withColumn("log_hour_minute", minute).select(*schemas.DAU.fieldNames())
 
 
 def start_dau(records: DataFrame, dau_path: str, checkpoint: str, state_delay: str = STATE_DELAY,
               trigger: dict | None = None) -> StreamingQuery:
-    return stream_to_files(new_devices(records, state_delay).select(*schemas.DAU.fieldNames()),
-                           dau_path, checkpoint, "log_date", trigger=trigger)
+    return stream_to_files(new_devices(records, state_delay), dau_path, checkpoint, "log_date", trigger=trigger)
 
 
 def start_dau_counts(spark: SparkSession, dau_path: str, snapshot_path: str, checkpoint: str,

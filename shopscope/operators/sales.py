@@ -24,15 +24,14 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 SCORE_DIGITS = 6
 
+# Deeper pages than this are cut from a distributed global ranking instead of a top-k.
+TOP_K_PAGE_LIMIT = 100_000
 
 
 def rank_order() -> list[Column]:
     """Relevance order: score descending, then user_id and sku_id ascending."""
     return [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
 
-# Deeper pages than this are cut from a distributed global ranking instead of a top-k.
-TOP_K_PAGE_LIMIT = 100_000
-
 
 def valid_day_text(dt: Column) -> Column:
     return F.coalesce(dt.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(dt, "yyyy-MM-dd").isNotNull(), F.lit(False))
@@ -57,6 +56,7 @@ def conform_sales(sales: DataFrame) -> DataFrame:
 
 
 def invalid_day_rows(sales: DataFrame) -> DataFrame:
+    """Rows whose dt is not a valid yyyy-MM-dd date."""
     return sales.where(~valid_day_text(F.col("dt")))
 
 

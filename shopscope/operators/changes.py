@@ -117,7 +117,8 @@ def classify_change_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         reason.alias("reason"))
 
 
-def changes_to_orders(changes: DataFrame, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE) -> tuple[DataFrame, DataFrame]:
+def changes_to_orders(changes: DataFrame, database: str = DEFAULT_DATABASE,
+                      table: str = DEFAULT_TABLE) -> tuple[DataFrame, DataFrame]:
     """(orders, rejects) straight from the change log's inserted order rows."""
     c = classify_change_orders(change_rows(changes, database, table))
     orders = c.where(F.col("reason").isNull()).drop("reason")

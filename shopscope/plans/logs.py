@@ -49,8 +49,8 @@ def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollecti
     replace_partitions(accepted.select("value", "log_date"), paths.archive, "log_date", fmt="text", rebalance=False)
     replace_partitions(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"],
                        fmt="text", rebalance=False)
-    replace_partitions(written.where(F.col("reason") == L.REASON_MALFORMED).select("log_seq", "reason", "body", "log_date"),
-                       paths.rejects, "log_date", rebalance=False)
+    rejects = written.where(F.col("reason") == L.REASON_MALFORMED).select("log_seq", "reason", "body", "log_date")
+    replace_partitions(rejects, paths.rejects, "log_date", rebalance=False)
     return accepted.select("log_seq", "topic", "log_date", "ts", "value")
 
 

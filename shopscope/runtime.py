@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.shopscope.output.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "shopscope", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "shopscope",
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, AQE on, UI off."""
     builder = SparkSession.builder.appName(app_name)
     if master:

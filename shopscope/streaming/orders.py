@@ -40,7 +40,8 @@ def start_order_amount_by_hour(msgs: DataFrame, snapshot_path: str, checkpoint:
     return stream_snapshot(sums, snapshot_path, checkpoint, "create_date", trigger=trigger)
 
 
-def kept_insert_entries(changes: DataFrame, database: str, table: str, dedup_delay: str = ENTRY_DEDUP_DELAY) -> DataFrame:
+def kept_insert_entries(changes: DataFrame, database: str, table: str,
+                        dedup_delay: str = ENTRY_DEDUP_DELAY) -> DataFrame:
     kept = changes.where(
         (F.col("entry_type") == C.ROW_DATA) & (F.col("db_name") == database) & (F.col("table_name") == table)
         & (F.col("event_type") == C.INSERT))

@@ -131,3 +131,21 @@ def test_jobs_rerun_into_the_same_paths_change_nothing(spark, scratch, data_dir)
             PS.export_backfill_job(spark, sales, f"{scratch}/sale", f"{scratch}/sale_rejects").count(),
         ))
     assert counts[0] == counts[1] and all(n >= 0 for n in counts[0]) and counts[0][0] > 0
+
+
+def test_served_tables_read_back_exactly_what_was_written(spark, scratch, data_dir):
+    from shopscope.operators import actives as A
+    from shopscope.operators import orders as O
+    from shopscope.plans import orders as PO
+    from shopscope.sources.tables import read_table
+    tables = f"{data_dir}/sf0.001"
+    logs, msgs = read_table(spark, tables, "app_logs"), read_table(spark, tables, "order_msgs")
+    PA.build_dau_job(spark, logs, f"{scratch}/dau", f"{scratch}/dau_rejects")
+    PO.cleanse_orders_job(spark, msgs, f"{scratch}/orders", f"{scratch}/order_rejects")
+    dau = read_served(spark, f"{scratch}/dau", "dau")
+    orders = read_served(spark, f"{scratch}/orders", "order")
+    assert dau.schema.fieldNames() == A.daily_active_devices(logs).columns
+    assert dau.exceptAll(A.daily_active_devices(logs)).count() == 0
+    assert A.daily_active_devices(logs).exceptAll(dau).count() == 0
+    direct = O.cleanse_orders(msgs).select(*orders.columns)
+    assert orders.exceptAll(direct).count() == 0 and direct.exceptAll(orders).count() == 0

@@ -115,3 +115,16 @@ def test_hourly_metric_dispatch_and_day_filter(spark):
     rows = A.daily_active_devices(df)
     assert R.day_filter(rows, "log_date", "2024-03-02").count() == 1
     assert R.day_filter(rows, "log_date", "2024-03-01").count() == 0
+
+
+def test_time_parts_use_the_zone_offset_at_that_instant(spark):
+    import datetime as _dt
+    from zoneinfo import ZoneInfo
+    # Instants on both sides of the 2024-03-10 daylight-saving change in New York.
+    instants = ["2024-03-10 06:59:59", "2024-03-10 07:00:00", "2024-03-10 07:30:00", "2024-03-11 03:15:00"]
+    df = app_logs(spark, [(i, t, startup("a")) for i, t in enumerate(instants)])
+    got = {r["log_seq"]: (str(r["log_date"]), r["log_hour"], r["log_hour_minute"])
+           for r in A.startup_time_parts(df, "America/New_York").collect()}
+    for i, t in enumerate(instants):
+        local = _dt.datetime.fromisoformat(t).replace(tzinfo=_dt.timezone.utc).astimezone(ZoneInfo("America/New_York"))
+        assert got[i] == (local.date().isoformat(), local.strftime("%H"), local.strftime("%H:%M"))

@@ -149,3 +149,10 @@ def test_global_rank_many_ranges_against_sort(spark):
         "rank", "row_number() OVER (ORDER BY score DESC, user_id, sku_id) AS expected")
     assert check.where("rank <> expected").count() == 0
     assert ranked.count() == n
+
+
+def test_facet_ties_on_text_values_sort_by_code_point(spark):
+    rows = [dict(sku_id=f"s{i}", sku_name="手机", sku_tm_id=v) for i, v in enumerate(["9", "10", "B", "a", "9", "10"])]
+    day = S.sale_day_scan(sale_rows(spark, rows), "2024-03-01")
+    got = [(r["value"], r["doc_count"]) for r in S.facet(S.keyword_match(day, "手机"), "sku_tm_id", 4).collect()]
+    assert got == [("10", 2), ("9", 2), ("B", 1), ("a", 1)]

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """VARIANT of the JSON text; null when the text is null, empty or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
-
-
 def as_object(v: Column) -> Column:
     """The parsed value as MAP<STRING, VARIANT> when it is one JSON object, else null."""
     return F.try_variant_get(v, "$", "map<string,variant>")
@@ -66,9 +61,19 @@ def with_key(obj: Column, key: str, value: Column) -> Column:
 def parse_fields(df: DataFrame, text_col: str, keep: list[str], fields: Callable[[Column], list[Column]]) -> DataFrame:
     """Parse ``text_col`` once and return ``keep`` plus the named ``fields`` read from it.
 
+    The parsed value is null unless the text is exactly one JSON value.  In an object that
+    repeats a key the last value counts, whatever the session was set to before.
+
     The fields leave through a one-row generator.  A later filter on them therefore
     stays above the parse; pushed below it, the optimizer would copy the parse into
     the filter and every row would be parsed again for each condition.
     """
-    parsed = df.select(*keep, parse(F.col(text_col)).alias("_payload"))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text, mark = F.col(text_col), F.xxhash64(text_col)
+    # The parser ignores what follows a complete value.  So the text is parsed as the first
+    # element of a list, which its own hash must follow directly.
+    listed = df.select(*keep, mark.alias("_mark"), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))).alias("_list"))
+    alone = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
+    parsed = listed.select(*keep, F.when(alone, F.try_variant_get("_list", "$[0]", "variant")).alias("_payload"))
     return parsed.select(*keep, F.inline(F.array(F.struct(*fields(F.col("_payload"))))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number written as text: optional sign, digits, optional fraction.
-DECIMAL_TEXT_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def is_decimal_text(text: Column) -> Column:

@@ -17,17 +17,17 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_MINUTE = 60_000_000
 
-DAY_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+DAY_PATTERN = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 # createTime as sent: a date, a space, a time, optionally a fraction of a second.
-LOCAL_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+LOCAL_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_day(day: str | _dt.date) -> _dt.date:
     """Validate a yyyy-MM-dd day parameter; raise ValueError otherwise."""
     if isinstance(day, _dt.date):
         return day
-    if not isinstance(day, str) or not DAY_PATTERN.match(day):
+    if not isinstance(day, str) or not DAY_PATTERN.fullmatch(day):
         raise ValueError(f"day must be written yyyy-MM-dd, got {day!r}")
     return _dt.date.fromisoformat(day)
 

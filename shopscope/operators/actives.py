@@ -66,7 +66,7 @@ def startups(records: DataFrame, zone: str = "UTC") -> DataFrame:
 def decode_startups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): one typed row per startup message with a usable device id, and
     ``log_seq, reason`` for the others."""
-    msgs = startup_messages(one_per_record(records))
+    msgs = one_per_record(startup_messages(records))
     rows = msgs.where("has_mid").select(
         "log_seq", "mid", "uid", "os", "appid", "area", "ch", "log_type", "vs", "ts")
     rejects = msgs.where(~F.col("has_mid")).select("log_seq", F.lit(REASON_NO_DEVICE).alias("reason"))
@@ -76,17 +76,15 @@ def decode_startups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def startup_rejects(records: DataFrame) -> DataFrame:
     """Startup messages without a usable device id: log_seq, reason, log_date (UTC)."""
     day, _, _ = instant_parts(F.col("received_at"))
-    msgs = startup_messages(one_per_record(records))
-    return msgs.where(~F.col("has_mid")).select(
-        "log_seq", F.lit(REASON_NO_DEVICE).alias("reason"), day.alias("log_date"))
+    return one_per_record(startup_messages(records).where(~F.col("has_mid")).select(
+        "log_seq", F.lit(REASON_NO_DEVICE).alias("reason"), day.alias("log_date")))
 
 
 def startup_time_parts(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Day, 'HH' and 'HH:mm' of each startup record's arrival time in ``zone``."""
-    msgs = startup_messages(one_per_record(records))
     day, hour, minute = instant_parts(F.col("received_at"), zone)
-    return msgs.select("log_seq", "ts", day.alias("log_date"), hour.alias("log_hour"),
-                       minute.alias("log_hour_minute"))
+    return one_per_record(startup_messages(records).select(
+        "log_seq", "ts", day.alias("log_date"), hour.alias("log_hour"), minute.alias("log_hour_minute")))
 
 
 def first_startup(starts: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def daily_active_devices(records: DataFrame) -> DataFrame:
 def seen_devices_load(seen: DataFrame, days: Iterable[str | _dt.date] | None = None) -> DataFrame:
     """(log_date, mid) pairs already counted, from a dump of 'dau:yyyy-MM-dd' sets."""
     day_text = F.substring(F.col("set_key"), len(SEEN_KEY_PREFIX) + 1, 10)
-    well_formed = F.col("set_key").rlike(r"^dau:\d{4}-\d{2}-\d{2}$")
+    well_formed = F.col("set_key").rlike(r"^dau:\d{4}-\d{2}-\d{2}\z")
     pairs = seen.where(well_formed).select(
         F.try_to_date(day_text, "yyyy-MM-dd").alias("log_date"), F.col("member").alias("mid"))
     pairs = pairs.where(F.col("log_date").isNotNull())
@@ -137,7 +135,7 @@ def unseen(rows: DataFrame, seen_pairs: DataFrame) -> DataFrame:
 
 def unseen_startups(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Startup records of devices not yet in their own day's seen set, repeats kept."""
-    starts = startups(one_per_record(records)).select("log_seq", "log_date", "mid", "ts")
+    starts = one_per_record(startups(records).select("log_seq", "log_date", "mid", "ts"))
     return unseen(starts, seen_devices_load(seen)).select("log_seq", "log_date", "mid", "ts")
 
 

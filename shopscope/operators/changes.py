@@ -75,10 +75,15 @@ def change_columns(changes: DataFrame, database: str = DEFAULT_DATABASE, table:
 
 
 def image_to_json(after: Column) -> Column:
-    """One JSON object of an image: lowerCamel keys, values as strings, SQL null as null."""
-    keys = F.transform(after, lambda c: snake_to_camel(c["name"]))
-    values = F.transform(after, lambda c: c["value"])
-    return F.to_json(F.map_from_arrays(keys, values))
+    """One JSON object of an image: lowerCamel keys, values as strings, SQL null as null.
+
+    If several columns get the same key, the first of them counts.
+    """
+    pairs = F.transform(after, lambda c: F.struct(snake_to_camel(c["name"]).alias("key"), c["value"].alias("value")))
+
+    def first_of_each(found: Column) -> Column:
+        return F.map_from_entries(F.filter(found, lambda x, i: F.array_position(found["key"], x["key"]) == i + 1))
+    return F.to_json(F.get(F.transform(F.array(pairs), first_of_each), F.lit(0)))
 
 
 def image_value(after: Column, name: str) -> Column:

@@ -23,6 +23,9 @@ REASON_NO_DEVICE = "no_device"
 def one_per_record(records: DataFrame) -> DataFrame:
     """Copies of a record share ``log_seq`` and are equal in every column: keep one.
 
+    Where only a few values of a record are wanted, decode first: bodies then stay out of
+    the shuffle.
+
     Rows are routed by ``log_seq`` and equal rows dropped inside each task with a hash
     aggregate.  (``dropDuplicates`` on the key would plan a sort-based aggregate over
     the whole bodies, about twice as slow; copies are rare, so a map-side pre-step
@@ -84,7 +87,7 @@ def stamp_logs(records: DataFrame) -> DataFrame:
 
 def route_logs(records: DataFrame) -> DataFrame:
     """Topic of every accepted record: log_seq, topic."""
-    return collect_logs(records).select("log_seq", "topic")
+    return one_per_record(classify(records).where("accepted").select("log_seq", "topic"))
 
 
 def archive_lines(records: DataFrame) -> DataFrame:
@@ -99,5 +102,4 @@ def topic_messages(records: DataFrame) -> DataFrame:
 
 def log_rejects(records: DataFrame) -> DataFrame:
     """Unusable records with the first reason that applies: log_seq, reason, body."""
-    c = classify(one_per_record(records))
-    return c.where(F.col("reason").isNotNull()).select("log_seq", "reason", "body")
+    return one_per_record(classify(records).where(F.col("reason").isNotNull()).select("log_seq", "reason", "body"))

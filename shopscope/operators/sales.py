@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopscope import schemas
 from shopscope.functions.money import money
@@ -24,9 +25,6 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 SCORE_DIGITS = 6
 
-# Deeper pages than this are cut from a distributed global ranking instead of a top-k.
-TOP_K_PAGE_LIMIT = 100_000
-
 
 def rank_order() -> list[Column]:
     """Relevance order: score descending, then user_id and sku_id ascending."""
@@ -34,7 +32,7 @@ def rank_order() -> list[Column]:
 
 
 def valid_day_text(dt: Column) -> Column:
-    return F.coalesce(dt.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(dt, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    return F.coalesce(dt.rlike(r"^\d{4}-\d{2}-\d{2}\z") & F.try_to_date(dt, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def sale_day_scan(sales: DataFrame, day: str | _dt.date) -> DataFrame:
@@ -82,7 +80,10 @@ def facet(matches: DataFrame, field: str, size: int) -> DataFrame:
     """
     counted = matches.where(F.col(field).isNotNull()).groupBy(field).agg(F.count(F.lit(1)).alias("doc_count"))
     top = counted.orderBy(F.col("doc_count").desc(), F.col(field).asc()).limit(size)
-    return top.select(F.col(field).cast("string").alias("value"), "doc_count")
+    value = F.col(field).cast("string")
+    if isinstance(counted.schema[field].dataType, (T.DoubleType, T.FloatType)):
+        value = F.regexp_replace(value, r"\.0$", "")  # whole numbers without a fraction
+    return top.select(value.alias("value"), "doc_count")
 
 
 def score(day_rows: DataFrame, keyword: str, pattern: str = TOKEN_PATTERN) -> DataFrame:
@@ -135,8 +136,7 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order).checkpoint(eager=True)
     numbered = (ranged.withColumn("_part", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -150,28 +150,29 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
             .drop("_part", "_local", "_before"))
 
 
+def _ranked(scored: DataFrame, *keep: str) -> DataFrame:
+    """Rank in relevance order; rows that tie there follow a hash of the whole row, so that
+    every ranking agrees."""
+    hashed = scored.withColumn("_row_hash", F.xxhash64(*sorted(schemas.SALE.fieldNames())))
+    return global_rank(hashed.select(*keep, "_row_hash") if keep else hashed, [*rank_order(), F.col("_row_hash")])
+
+
 def rank(day_rows: DataFrame, keyword: str) -> DataFrame:
     """Matches ordered by relevance: rank, score, user_id, sku_id, sku_name."""
-    scored = score(day_rows, keyword).select("score", "user_id", "sku_id", "sku_name")
-    return global_rank(scored, rank_order()).select("rank", "score", "user_id", "sku_id", "sku_name")
+    keep = ("score", "user_id", "sku_id", "sku_name")
+    return _ranked(score(day_rows, keyword), *keep).select("rank", *keep)
 
 
 def page(day_rows: DataFrame, keyword: str, page_no: int, page_size: int) -> DataFrame:
     """Whole typed sale rows of one page of the relevance order, with rank and score.
 
-    Pages are ((page_no - 1) * page_size, page_no * page_size] in rank.  Shallow pages use
-    a bounded top-k (each task keeps at most page_no * page_size rows); deep pages cut
-    the distributed global ranking.
+    Pages are ((page_no - 1) * page_size, page_no * page_size] in rank, all cut from the
+    same distributed ranking of the day's matches.
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page_no and page_size start at 1")
     lo, hi = (page_no - 1) * page_size, page_no * page_size
-    scored = score(day_rows, keyword)
-    if hi <= TOP_K_PAGE_LIMIT:
-        top = scored.orderBy(*rank_order()).limit(hi)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("long"))
-    else:
-        ranked = global_rank(scored, rank_order())
+    ranked = _ranked(score(day_rows, keyword))
     ranked = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
     return ranked.select("rank", "score", *[c.alias(n) for c, n in zip(_typed_columns(), schemas.SALE.fieldNames())])
 

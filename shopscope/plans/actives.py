@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from shopscope import schemas
 from shopscope.functions import json as J
-from shopscope.functions.time import parse_day
+from shopscope.functions.time import instant_parts, parse_day
 from shopscope.operators import actives as A
 from shopscope.operators.logs import has_device, is_startup
 from shopscope.plans import params
 from shopscope.plans.logs import LogCollectionPaths, collect_logs_job, read_archive
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import append_partitions, replace_partitions, write_table
+from shopscope.sinks.files import batch_name, not_in_other_batches, replace_batch, replace_partitions, write_table
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -39,16 +39,20 @@ def build_dau_job(spark: SparkSession, records: DataFrame, dau_path: str, reject
 
 def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame, dau_path: str,
                         seen_out_path: str) -> DataFrame:
-    """Append unseen devices to the dau table, then write the extended set dump.
+    """Add devices counted neither in ``seen`` nor in the dau table, then write the extended
+    set dump, one folder per set key; returns the added rows.
 
-    The new rows are first staged (beside the new dump) so that the appended rows and the
-    devices marked seen are the same rows.  The dump is written one folder per set key.
+    The new rows are first staged in a folder of this run, so that the stored rows and the
+    devices marked seen are the same rows.  Each device has one row a day however often and
+    with whatever dumps the job runs.
     """
+    batch = batch_name(records, "log_seq")
+    staged = fresh_dir(spark, "new-devices")
     fresh = A.dau_incremental(records, seen)
-    staged = f"{seen_out_path}_pending"
-    replace_partitions(fresh, staged, "log_date")
-    rows = read_served(spark, staged, "dau")
-    append_partitions(rows, dau_path, "log_date")
+    days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
+    write_table(not_in_other_batches(fresh, dau_path, "log_date", ["mid"], batch, days), staged)
+    rows = spark.read.schema(schemas.DAU).parquet(staged)
+    replace_batch(rows, dau_path, "log_date", batch)
     updated = seen.select("set_key", "member").unionByName(A.set_members(rows.select("log_date", "mid")))
     replace_partitions(updated.dropDuplicates(["set_key", "member"]), seen_out_path, "set_key")
     return rows

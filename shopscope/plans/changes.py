@@ -17,7 +17,7 @@ from shopscope.functions.time import instant_parts
 from shopscope.operators import changes as C
 from shopscope.plans import params
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import replace_partitions
+from shopscope.sinks.files import batch_name, not_in_other_batches, read_batch, replace_batch
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -26,6 +26,13 @@ CHANGE_ORDER_TABLE = T.StructType(
     [T.StructField("entry_seq", T.LongType()), T.StructField("row_no", T.IntegerType())] + schemas.ORDER.fields)
 
 
+ENTRY_KEYS = ["entry_seq", "row_no"]
+
+
+def _entry_days(changes: DataFrame) -> DataFrame:
+    return changes.select(instant_parts(F.col("execute_time"))[0].alias("entry_date"))
+
+
 def _entry_rows(changes: DataFrame, database: str, table: str) -> DataFrame:
     """Inserted rows with the UTC day their statement ran (the output partition)."""
     rows = C.explode_rows(C.inserts(changes, database, table), "execute_time")
@@ -35,22 +42,32 @@ def _entry_rows(changes: DataFrame, database: str, table: str) -> DataFrame:
 
 def change_capture_job(spark: SparkSession, changes: DataFrame, messages_path: str, topic_path: str,
                        database: str = params.DATABASE, table: str = params.TABLE) -> DataFrame:
-    """Write the messages (keyed table and the topic's text folder, both by statement day,
-    replacing only the days they hold); the messages as written."""
+    """Write the messages, as a keyed table and as the topic's text folder, both by statement
+    day; the batch's messages as written.
+
+    Running a batch again changes nothing, and an entry that two batches hold is published once.
+    """
+    batch = batch_name(changes, "entry_seq")
     rows = _entry_rows(changes, database, table)
     messages = rows.select("entry_seq", "row_no", C.image_to_json(F.col("after")).alias("message"), "entry_date")
-    replace_partitions(messages, messages_path, "entry_date")
-    written = spark.read.schema("entry_seq long, row_no int, message string, entry_date date").parquet(messages_path)
-    replace_partitions(written.select("message", "entry_date"), topic_path, "entry_date", fmt="text", rebalance=False)
+    messages = not_in_other_batches(messages, messages_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
+    replace_batch(messages, messages_path, "entry_date", batch)
+    written = read_batch(spark, messages_path, messages.schema, batch)
+    replace_batch(written.select("message", "entry_date"), topic_path, "entry_date", batch, fmt="text", rebalance=False)
     return written.select("entry_seq", "row_no", "message")
 
 
 def changes_to_orders_job(spark: SparkSession, changes: DataFrame, orders_path: str, rejects_path: str,
                           database: str = params.DATABASE, table: str = params.TABLE) -> DataFrame:
+    """Write inserted order rows to the order table and unusable ones to the rejects, each
+    entry once, whatever batches hold it."""
+    batch = batch_name(changes, "entry_seq")
     classified = C.classify_change_orders(_entry_rows(changes, database, table), keep=("entry_date",))
-    replace_partitions(classified.where("reason IS NULL").drop("reason", "entry_date"), orders_path, "create_date")
-    replace_partitions(classified.where("reason IS NOT NULL").select("entry_seq", "row_no", "reason", "entry_date"),
-                       rejects_path, "entry_date")
+    orders = classified.where("reason IS NULL").drop("reason", "entry_date")
+    replace_batch(not_in_other_batches(orders, orders_path, "create_date", ENTRY_KEYS, batch), orders_path, "create_date", batch)
+    rejects = classified.where("reason IS NOT NULL").select("entry_seq", "row_no", "reason", "entry_date")
+    rejects = not_in_other_batches(rejects, rejects_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
+    replace_batch(rejects, rejects_path, "entry_date", batch)
     return read_served(spark, orders_path, "order", CHANGE_ORDER_TABLE)
 
 

@@ -8,8 +8,8 @@ over it) and then writes:
 * the topics: stamped messages in a text folder per topic (and day);
 * the rejects: unreadable bodies with their reason.
 
-Every folder is replaced per partition, so re-running over the same landing data
-neither loses nor repeats a record.
+Every batch has a folder of its own inside each day.  Running it again replaces only that,
+other batches of the day stay, and a record that two batches deliver is kept once.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.functions.time import instant_parts
 from shopscope.operators import logs as L
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import replace_partitions, write_table
+from shopscope.sinks.files import batch_name, not_in_other_batches, read_batch, replace_batch, write_table
 from shopscope.sources.tables import read_table
 
 
@@ -38,19 +39,22 @@ class LogCollectionPaths:
 
 
 def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollectionPaths) -> DataFrame:
-    """Stamp, archive, route and reject; returns the accepted records as written."""
+    """Stamp, archive, route and reject; returns the batch's accepted records as written."""
+    batch = batch_name(records, "log_seq")
     classified = L.classify(L.one_per_record(records)).select(
         "log_seq", "accepted", "topic", "log_date", "ts", "value", "reason",
         F.when(F.col("reason") == L.REASON_MALFORMED, F.col("body")).alias("body"))
-    replace_partitions(classified, paths.records, "log_date")
-    written = spark.read.parquet(paths.records)
+    days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
+    classified = not_in_other_batches(classified, paths.records, "log_date", ["log_seq"], batch, days)
+    replace_batch(classified, paths.records, "log_date", batch)
+    written = read_batch(spark, paths.records, classified.schema, batch)
     accepted = written.where("accepted")
     # The staged table is already laid out by day: archive and topics copy it as is.
-    replace_partitions(accepted.select("value", "log_date"), paths.archive, "log_date", fmt="text", rebalance=False)
-    replace_partitions(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"],
-                       fmt="text", rebalance=False)
+    replace_batch(accepted.select("value", "log_date"), paths.archive, "log_date", batch, fmt="text", rebalance=False)
+    replace_batch(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"], batch,
+                  fmt="text", rebalance=False)
     rejects = written.where(F.col("reason") == L.REASON_MALFORMED).select("log_seq", "reason", "body", "log_date")
-    replace_partitions(rejects, paths.rejects, "log_date", rebalance=False)
+    replace_batch(rejects, paths.rejects, "log_date", batch, rebalance=False)
     return accepted.select("log_seq", "topic", "log_date", "ts", "value")
 
 

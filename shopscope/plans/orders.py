@@ -1,7 +1,7 @@
 """Order cleansing jobs and queries.
 
 ``cleanse_orders_job`` turns order-topic messages into the order table (partitioned by
-creation day, days present replaced) and writes the rejected messages, with a reason and
+creation day) and writes the rejected messages, with a reason and
 a masked phone, to their own folder.
 """
 
@@ -13,20 +13,27 @@ from pyspark.sql import functions as F
 from shopscope.functions.time import instant_parts
 from shopscope.operators import orders as O
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import replace_partitions, write_table
+from shopscope.sinks.files import batch_name, not_in_other_batches, replace_batch, write_table
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
 
 def cleanse_orders_job(spark: SparkSession, msgs: DataFrame, orders_path: str, rejects_path: str) -> DataFrame:
-    """Write the order table and the rejects (partitioned by the message's UTC day);
-    both replace only the days they hold, so a re-run changes nothing."""
+    """Write the order table and the rejects (partitioned by the message's UTC day).
+
+    Running a batch again changes nothing; later batches add their orders to the same days,
+    and a message that two batches deliver is stored once.
+    """
+    batch = batch_name(msgs, *O.MSG_KEYS)
     classified = O.classify_orders(msgs, keep=("msg_ts",))
-    replace_partitions(classified.where("reason IS NULL").drop("reason", "msg_ts"), orders_path, "create_date")
+    orders = classified.where("reason IS NULL").drop("reason", "msg_ts")
+    replace_batch(not_in_other_batches(orders, orders_path, "create_date", list(O.MSG_KEYS), batch), orders_path,
+                  "create_date", batch)
     msg_date, _, _ = instant_parts(F.col("msg_ts"))
     rejects = classified.where("reason IS NOT NULL").select(
         *O.MSG_KEYS, "reason", "consignee_tel", msg_date.alias("msg_date"))
-    replace_partitions(rejects, rejects_path, "msg_date")
+    replace_batch(not_in_other_batches(rejects, rejects_path, "msg_date", list(O.MSG_KEYS), batch), rejects_path,
+                  "msg_date", batch)
     return read_served(spark, orders_path, "order")
 
 

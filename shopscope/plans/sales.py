@@ -18,7 +18,7 @@ from shopscope.functions.time import parse_day
 from shopscope.operators import sales as S
 from shopscope.plans import params
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import replace_partitions
+from shopscope.sinks.files import batch_name, replace_batch, replace_partitions
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -35,8 +35,9 @@ def export_day_job(spark: SparkSession, sales: DataFrame, day: str | _dt.date, s
 
 def export_backfill_job(spark: SparkSession, sales: DataFrame, served_path: str, rejects_path: str) -> DataFrame:
     replace_partitions(S.conform_sales(sales), served_path, "dt", max_records_per_file=EXPORT_ROWS_PER_FILE)
-    # Rejected rows keep their day text as the folder key, so a re-run replaces only them.
-    replace_partitions(S.invalid_day_rows(sales).withColumn("reason", F.lit("bad_day")), rejects_path, "dt")
+    rejects = S.invalid_day_rows(sales)
+    replace_batch(rejects.withColumn("reason", F.lit("bad_day")), rejects_path, "reason",
+                  batch_name(rejects, "user_id", "sku_id", "dt"))
     return read_served(spark, served_path, "sale")
 
 

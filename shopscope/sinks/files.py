@@ -7,9 +7,16 @@ file sinks, whose commit log in the checkpoint makes each micro-batch land exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shopscope.sources.tables import path_exists
+
+#: Partition column that keeps batches of one day apart.
+BATCH = "batch"
+
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str | list[str], fmt: str = "parquet",
                        max_records_per_file: int | None = None, rebalance: bool = True) -> None:
@@ -30,11 +37,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str | list[str],
     writer.save(path)
 
 
-def append_partitions(df: DataFrame, path: str, partition_col: str | list[str], fmt: str = "parquet") -> None:
-    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    df.write.mode("append").partitionBy(*cols).format(fmt).save(path)
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a new (unpartitioned) table; fails when ``path`` already exists, so nothing
     is ever removed.  Tables that re-runs must replace are written with
@@ -42,9 +44,43 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
-def write_text_folders(df: DataFrame, path: str, folder_col: str, value_col: str) -> None:
-    """One text line per row, in one folder per value of ``folder_col`` (replaced per folder)."""
-    replace_partitions(df.select(value_col, folder_col), path, folder_col, fmt="text")
+def batch_name(rows: DataFrame, *keys: str) -> str:
+    """A name for a batch of input that the same keys always get, in any order."""
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))).first()
+    return f"rows-{n}-{int(total or 0) % (1 << 64):016x}"
+
+
+def replace_batch(df: DataFrame, path: str, partition_col: str | list[str], batch: str, fmt: str = "parquet",
+                  rebalance: bool = True) -> None:
+    """Write a batch's rows to a folder of its own inside each partition.
+
+    Repeating the batch replaces its own rows; those of other batches stay, also on the
+    same day.
+    """
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    replace_partitions(df.withColumn(BATCH, F.lit(batch)), path, [*cols, BATCH], fmt=fmt, rebalance=rebalance)
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch: str) -> DataFrame:
+    """What ``replace_batch`` wrote for a batch; other batches' folders are not read."""
+    return spark.read.schema(schema.add(BATCH, "string") if BATCH not in schema.names else schema).parquet(path).where(
+        F.col(BATCH) == batch).drop(BATCH)
+
+
+def not_in_other_batches(df: DataFrame, path: str, day_col: str, keys: list[str], batch: str,
+                         days: DataFrame | None = None) -> DataFrame:
+    """Rows whose keys no other batch has stored in the table at ``path``.
+
+    A record delivered in two batches thus counts once.  Only the keys of the batch's own
+    days are read; ``days`` may give these days from a cheaper source than ``df``.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return df
+    own_days = [row[0] for row in (df if days is None else days).select(day_col).distinct().collect()]
+    schema = T.StructType([df.schema[c] for c in (day_col, *keys)] + [T.StructField(BATCH, T.StringType())])
+    stored = spark.read.schema(schema).parquet(path).where((F.col(BATCH) != batch) & F.col(day_col).isin(own_days))
+    return df.join(stored.drop(BATCH), [day_col, *keys], "left_anti").select(*df.columns)
 
 
 def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_col: str | list[str] | None = None,

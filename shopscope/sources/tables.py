@@ -46,6 +46,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a folder, asked of the path's own file system (local, HDFS,
     object stores)."""
@@ -64,17 +69,14 @@ def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
 
 
-def with_landing_time(stream: DataFrame, arrival_col: str = "received_at") -> DataFrame:
-    """Add ``landed_at``, when each row reached the landing area: the modification time
-    of the file it was read from, and never earlier than its own arrival time (files
-    copied with old or zero timestamps would otherwise look infinitely late).
+def with_landing_time(stream: DataFrame) -> DataFrame:
+    """Add ``landed_at``, the time at which the stream reads a row.
 
-    It orders rows the way they landed, so it can bound state that only has to span
-    redeliveries (seconds to minutes apart) rather than arbitrary lateness.  A Kafka
-    source carries the same thing as its append ``timestamp``.
+    It never runs behind the stream's watermark, so state that is bounded by it drops no
+    row, however old the row or its file is.  It only decides how far apart two copies may
+    land and still count as one.
     """
-    return stream.withColumn(
-        "landed_at", F.greatest(F.col("_metadata.file_modification_time"), F.col(arrival_col)))
+    return stream.withColumn("landed_at", F.current_timestamp())
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:

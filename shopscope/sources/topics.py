@@ -47,3 +47,23 @@ def topic_source(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """Order messages as a stream: one row per (topic_partition, msg_offset), value untouched."""
     return file_topic_stream(spark, folder, max_files_per_trigger, file_glob).select(
         "topic_partition", "msg_offset", "msg_ts", "value")
+
+
+def text_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of a topic folder as the jobs publish them, one JSON text per line.
+
+    Text lines have no broker position: partition and offset are null.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("long").alias("msg_offset"),
+        F.current_timestamp().alias("msg_ts"), "value")
+
+
+def stamped_records(messages: DataFrame) -> DataFrame:
+    """Published log messages as log records again: their stamped ``ts`` is the arrival time."""
+    ts = F.get_json_object("value", "$.ts").cast("long")
+    return messages.select(F.lit(None).cast("long").alias("log_seq"), F.timestamp_millis(ts).alias("received_at"),
+                           F.col("value").alias("body"))

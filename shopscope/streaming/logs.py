@@ -5,10 +5,8 @@ table (a file sink: exactly once across restarts).  Three more queries read the
 table as a stream and write the archive (text, a folder per UTC day), the topic folders
 (text, a folder per topic) and the rejects.  A record delivered twice is kept once,
 also when its copies fall into different micro-batches: de-duplication on ``log_seq``
-is watermarked on the landing time (``landed_at``), so its state spans only the
-redelivery window ``dedup_delay``, however late a line arrives relative to its
-``received_at``.  Without a landing time, ``received_at`` can be used with a delay
-longer than the latest arrival (lines land up to three days late).
+is watermarked on the time of reading (``landed_at``), so its state spans only the
+redelivery window ``dedup_delay`` and no line is ever too late.
 """
 
 from __future__ import annotations

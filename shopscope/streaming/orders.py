@@ -3,7 +3,8 @@
 Cleansing is stateless: each micro-batch of order messages is decoded, validated and
 appended to the order table (partitioned by creation day) or to the rejects, each sink
 exactly once across restarts.  Change capture de-duplicates entries read twice by
-``entry_seq`` (state held for ``dedup_delay`` of statement time) before publishing.
+``entry_seq`` before publishing (copies read within ``dedup_delay`` count once; no entry is
+too late).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopscope.operators import changes as C
 from shopscope.operators import orders as O
 from shopscope.sinks.files import stream_snapshot, stream_to_files
+from shopscope.sources.tables import with_landing_time
 
 ENTRY_DEDUP_DELAY = "1 day"
 
@@ -45,7 +47,7 @@ def kept_insert_entries(changes: DataFrame, database: str, table: str,
     kept = changes.where(
         (F.col("entry_type") == C.ROW_DATA) & (F.col("db_name") == database) & (F.col("table_name") == table)
         & (F.col("event_type") == C.INSERT))
-    return kept.withWatermark("execute_time", dedup_delay).dropDuplicatesWithinWatermark(["entry_seq"])
+    return with_landing_time(kept).withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["entry_seq"])
 
 
 def start_change_capture(changes: DataFrame, messages_path: str, checkpoint: str,

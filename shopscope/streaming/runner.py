@@ -8,11 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for queries started with an availableNow trigger to finish; re-raise failures."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    """Wait until all queries end; raise as soon as any of them fails, also while others
+    run on."""
+    waiting = list(queries)
+    while waiting:
+        for q in list(waiting):
+            if q.awaitTermination(1):
+                waiting.remove(q)
+            if q.exception() is not None:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:

@@ -24,6 +24,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,18 +37,21 @@ _WORDS, _WINDOWS = WordHashes(), WindowHashes()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of neighbouring documents, numbered by task and order."""
+    """Blocks of neighbouring documents, numbered by task and order.  Their texts are
+    compressed together, as they are shuffled twice."""
     block = TaskContext.get().partitionId() << 33
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(lengths, dtype=np.int64) // BLOCK_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
-                documents = pa.StructArray.from_arrays(batch.slice(start, stop - start).columns, ["doc_id", "text"])
+                offsets = pa.array([0, stop - start], pa.int32())
+                texts = b"".join(text or b"" for text in batch.column("text").slice(start, stop - start).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, stop - start], pa.int32()), documents)],
-                    ["block", "documents"])
+                    [pa.array([block]), pa.ListArray.from_arrays(offsets, batch.column("doc_id").slice(start, stop - start)),
+                     pa.ListArray.from_arrays(offsets, pa.array(lengths[start:stop].astype(np.int32))),
+                     pa.array([zstandard.compress(texts)])], ["block", "doc_ids", "lengths", "texts"])
                 block += 1
 
 
@@ -55,10 +59,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
     """Each block's number, document ids, words by document, and the keys joined to it."""
     for batch in batches:
         for i in range(batch.num_rows):
-            documents = batch.column("documents")[i].values
             keys = batch.column("keys")[i].values if "keys" in batch.schema.names else None
-            words = [(text or b"").split() for text in documents.field("text").to_pylist()]
-            yield (batch.column("block")[i].as_py(), documents.field("doc_id"), words,
+            texts = zstandard.decompress(batch.column("texts")[i].as_py())
+            ends = np.cumsum(batch.column("lengths")[i].values.to_numpy(), dtype=np.int64).tolist()
+            words = [texts[start:end].split() for start, end in zip([0, *ends], ends)]
+            yield (batch.column("block")[i].as_py(), batch.column("doc_ids")[i].values, words,
                    np.sort((keys.to_numpy() if keys is not None else np.empty(0, np.int64)).view(np.uint64)))
 
 
@@ -221,7 +226,7 @@ def remove_repeated_phrases(documents: DataFrame, window: int = WINDOW_WORDS) ->
     spark = documents.sparkSession
     ship_package(spark)
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    block_type = f"block long, documents array<struct<doc_id: {doc_type}, text: binary>>"
+    block_type = f"block long, doc_ids array<{doc_type}>, lengths array<int>, texts binary"
     blocks = stored(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
                     .mapInArrow(_pack, block_type), "document-blocks")
     counts = "key long, block long, n long"

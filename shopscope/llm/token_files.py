@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shopscope import runtime
 from shopscope.llm.common import read_documents, ship_package
@@ -37,29 +38,45 @@ BLOCK_IDS = 8192
 SEGMENT_IDS = 1 << 20
 WIDTH_PERCENTILE = 99
 _MAX_CACHED_CHUNKS = 1_000_000
+#: Below it, lower case is a matter of single letters, but for U+0130.
+_FIRST_RARE_LETTER = "\u0250"
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 _HEAD = struct.Struct("<IBHH")
 
 
-class ChunkEncoder:
-    """Token ids of texts for a vocabulary that never joins across white space.
+class ChunkEncoder(dict):
+    """Token ids of texts, put together from those of white-space separated chunks.
 
-    Such a tokenizer gives a text the ids of its white-space separated chunks in turn, so
-    each distinct chunk is encoded once while it stays in the table.
+    For vocabularies of lower-case text that never join across white space, nor letters
+    with the full stop or comma behind them.  Each distinct chunk is encoded once while it
+    stays in the table; plain words go straight to the vocabulary's model.
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        text = chunk.rstrip(b".,").decode()
+        if not text.isalpha() or max(text) >= _FIRST_RARE_LETTER or "\u0130" in text:
+            ids = _as_bytes(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids)
+        elif (word := text.lower().encode()) != chunk:
+            ids = self[word] + self[chunk[len(text.encode()):]]
+        else:
+            ids = _as_bytes([token.id for token in self.model.tokenize(_BYTES.pre_tokenize_str(text)[0][0])])
+        if len(self) >= _MAX_CACHED_CHUNKS:
+            self.clear()
+        self[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of one whole text as little-endian unsigned 32-bit integers."""
-        chunks = text.encode().split()
-        new = list(set(chunks).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > _MAX_CACHED_CHUNKS:
-                self.known, new = {}, list(set(chunks))
-            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            self.known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, chunks))
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
@@ -142,7 +159,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
 
     ``end_id`` closes each document; null and empty texts consist of it alone.  Rows with
     equal ids stand side by side, those without id first; other columns are left out.
-    The tokenizer file must be of a kind that never joins across white space.
+    The tokenizer file must be of the kind that ``ChunkEncoder`` describes.
     """
     ship_package(documents.sparkSession)
     doc_type = documents.schema["doc_id"].dataType.simpleString()

@@ -19,7 +19,7 @@ def direct(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("aB'st \n\t ́ΣσéİßK12.,!<|>"), max_size=40) | st.text(max_size=30))
+@given(st.text(st.sampled_from("aBcdÉßñİŉµ., "), max_size=40) | st.text(st.sampled_from("aB'st \n\t ́ΣσéİßK12.,!<|>"), max_size=40) | st.text(max_size=30))
 def test_chunks_give_the_ids_of_the_whole_text(text):
     assert ENCODER.encode(text) == direct(text).tobytes()
 

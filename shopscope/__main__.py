@@ -49,19 +49,21 @@ def main(argv: list[str] | None = None) -> int:
         optional=("day", "rejects"))
     for name, help_text, opts in [
         ("stream-logs", "continuous log collection", ("landing", "out", "checkpoints")),
-        ("stream-dau", "continuous daily active devices", ("landing", "dau", "checkpoint")),
-        ("stream-orders", "continuous order cleansing (from --landing files, or a Kafka topic with "
-         "--kafka-servers and --topic)", ("orders", "rejects", "checkpoints")),
+        ("stream-dau", "continuous daily active devices (from --landing logs, or the startup topic's folder "
+         "with --topic-folder)", ("dau", "checkpoint")),
+        ("stream-orders", "continuous order cleansing (from --landing files, a published --topic-folder, "
+         "or a Kafka topic with --kafka-servers and --topic)", ("orders", "rejects", "checkpoints")),
         ("stream-changes", "continuous change capture", ("landing", "messages", "checkpoint")),
     ]:
-        extra = ("landing", "kafka-servers", "topic") if name == "stream-orders" else ()
+        extra = {"stream-dau": ("landing", "topic-folder"),
+                 "stream-orders": ("landing", "topic-folder", "kafka-servers", "topic")}.get(name, ())
         cmd(name, help_text, *opts, optional=("every",) + extra)
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     from shopscope.plans import actives, changes, logs, orders, sales
     from shopscope.sources.tables import read_path, stream_table, with_landing_time
-    from shopscope.sources.topics import kafka_topic_stream
+    from shopscope.sources.topics import kafka_topic_stream, stamped_records, text_topic_stream
     from shopscope.streaming import actives as SA
     from shopscope.streaming import logs as SL
     from shopscope.streaming import orders as SO
@@ -104,17 +106,24 @@ def main(argv: list[str] | None = None) -> int:
         queries += SL.start_outputs(spark, paths, args.checkpoints, trigger=_trigger(args))
         await_all(queries)
     elif c == "stream-dau":
-        await_all([SA.start_dau(stream_table(spark, args.landing, "app_logs"), args.dau, args.checkpoint,
-                                trigger=_trigger(args))])
+        if args.topic_folder:
+            records = stamped_records(text_topic_stream(spark, args.topic_folder))
+        elif args.landing:
+            records = stream_table(spark, args.landing, "app_logs")
+        else:
+            parser.error("stream-dau needs --landing or --topic-folder")
+        await_all([SA.start_dau(records, args.dau, args.checkpoint, trigger=_trigger(args))])
     elif c == "stream-orders":
         if args.kafka_servers:
             if not args.topic:
                 parser.error("stream-orders with --kafka-servers needs --topic")
             msgs = kafka_topic_stream(spark, args.kafka_servers, args.topic)
+        elif args.topic_folder:
+            msgs = text_topic_stream(spark, args.topic_folder)
         elif args.landing:
             msgs = stream_table(spark, args.landing, "order_msgs")
         else:
-            parser.error("stream-orders needs --landing or --kafka-servers")
+            parser.error("stream-orders needs --landing, --topic-folder or --kafka-servers")
         await_all(SO.start_order_cleansing(msgs, args.orders, args.rejects, args.checkpoints, trigger=_trigger(args)))
     elif c == "stream-changes":
         await_all([SO.start_change_capture(stream_table(spark, args.landing, "db_changes"), args.messages,

@@ -72,10 +72,12 @@ class WindowHashes:
     """Hashes of every run of n consecutive words, from the words' own hashes.
 
     The hash of a window is a polynomial in an odd base modulo 2**64.  Running sums give
-    all windows of a text in one pass, whatever their length.
+    all windows of a text in one pass, whatever their length.  Another base gives hashes
+    that collide elsewhere.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, base: int = _BASE) -> None:
+        self._base = base
         self._powers = self._inverses = np.ones(1, np.uint64)
 
     def of(self, words: np.ndarray, n: int) -> np.ndarray:
@@ -83,7 +85,7 @@ class WindowHashes:
             return np.empty(0, np.uint64)
         if len(self._powers) < len(words):
             size = 2 * len(words)
-            base, inverse = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))
+            base, inverse = np.uint64(self._base), np.uint64(pow(self._base, -1, 1 << 64))
             self._powers, self._inverses = (
                 np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(size - 1, x)))) for x in (base, inverse))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * self._powers[:len(words)])))

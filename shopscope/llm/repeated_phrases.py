@@ -6,7 +6,8 @@ sequence also starts elsewhere, in the same document or another, is removed.
 1. Documents are packed into blocks of a few MB, written once.
 2. Each window names one of its short phrases, the one with the smallest hash, so equal
    windows name equal phrases.  Only windows whose phrase recurs can recur.
-3. Those windows are counted over all blocks, which confirms the recurring ones.
+3. Those windows are counted over all blocks by 128 bits of hash, which confirms the
+   recurring ones.
 4. For each block, the passages made of the first place of each recurring window there
    are compiled into an automaton, and all documents of the block stream through it to
    locate every occurrence.
@@ -33,7 +34,7 @@ from shopscope.llm.common import WindowHashes, WordHashes, read_documents, ship_
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 4 << 20
-_WORDS, _WINDOWS = WordHashes(), WindowHashes()
+_WORDS, _WINDOWS, _CHECKS = WordHashes(), WindowHashes(), WindowHashes(0xC2B2AE3D27D4EB4F)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,12 +110,18 @@ def _likely_windows(window: int):
     """Windows that name a recurring phrase, with their number of places in the block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, documents, recurring in _blocks(batches):
-            found = []
+            found, checks = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for words in documents:
                 if len(words) >= window:
                     hashes = _WORDS.of(words)
-                    found.append(_WINDOWS.of(hashes, window)[_among(_phrases(hashes, window)[1], recurring)])
-            yield _counts(block, found)
+                    likely = _among(_phrases(hashes, window)[1], recurring)
+                    if likely.any():
+                        found.append(_WINDOWS.of(hashes, window)[likely])
+                        checks.append(_CHECKS.of(hashes, window)[likely])
+            keys, first, n = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(np.concatenate(checks)[first].view(np.int64)),
+                 pa.array(np.full(len(keys), block)), pa.array(n)], ["key", "check", "block", "n"])
     return run
 
 
@@ -208,9 +215,10 @@ def _without_repeats(window: int):
     return run
 
 
-def _recurring(counts: DataFrame) -> DataFrame:
-    """For each block, the keys in it that have two places or more over all blocks."""
-    total = F.sum("n").over(Window.partitionBy("key"))
+def _recurring(counts: DataFrame, *same: str) -> DataFrame:
+    """For each block, the keys in it that have two places or more over all blocks.  Rows
+    count together if they agree in the columns ``same``."""
+    total = F.sum("n").over(Window.partitionBy(*same))
     return (counts.withColumn("total", total).where("total > 1")
             .groupBy("block").agg(F.collect_list("key").alias("keys")))
 
@@ -229,9 +237,9 @@ def remove_repeated_phrases(documents: DataFrame, window: int = WINDOW_WORDS) ->
     block_type = f"block long, doc_ids array<{doc_type}>, lengths array<int>, texts binary"
     blocks = stored(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
                     .mapInArrow(_pack, block_type), "document-blocks")
-    counts = "key long, block long, n long"
-    phrases = _recurring(blocks.mapInArrow(_named_phrases(window), counts))
-    windows = _recurring(blocks.join(phrases, "block").mapInArrow(_likely_windows(window), counts))
+    phrases = _recurring(blocks.mapInArrow(_named_phrases(window), "key long, block long, n long"), "key")
+    windows = _recurring(blocks.join(phrases, "block").mapInArrow(
+        _likely_windows(window), "key long, check long, block long, n long"), "key", "check")
     return (blocks.join(windows, "block", "left")
             .mapInArrow(_without_repeats(window), f"doc_id {doc_type}, text binary, n_words long, n_removed long")
             .withColumn("text", F.col("text").cast("string")))

@@ -156,10 +156,13 @@ class PassageFinder:
     def covered(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
         """For each word, whether it lies in a shared window."""
         out = np.zeros(len(words), bool)
+        found = list(self.automaton.iter(self._text(words)))
+        if not found:
+            return out
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        stops = (np.searchsorted(ends, [end for end, _ in found]) + 1).tolist()
         compared: dict[tuple[int, int], int] = {}  # how far, for a passage at a shift
-        for end, places in self.automaton.iter(self._text(words)):
-            stop = int(np.searchsorted(ends, end)) + 1
+        for stop, (_, places) in zip(stops, found):
             start = stop - self.piece
             for passage, offset in places:
                 shift = start - offset
@@ -180,9 +183,9 @@ class PassageFinder:
 def _first_places(documents: list[np.ndarray], recurring: np.ndarray) -> list[np.ndarray]:
     """For each document's windows, which are the block's first of a recurring kind."""
     everything = np.concatenate([np.empty(0, np.uint64), *documents])
-    values, first = np.unique(everything, return_index=True)
+    places = np.flatnonzero(_among(everything, recurring))
     flags = np.zeros(len(everything), bool)
-    flags[first[_among(values, recurring)]] = True
+    flags[places[np.unique(everything[places], return_index=True)[1]]] = True
     return np.split(flags, np.cumsum([len(x) for x in documents])[:-1]) if documents else []
 
 

@@ -7,6 +7,8 @@ file sinks, whose commit log in the checkpoint makes each micro-batch land exact
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,41 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch: str)
         F.col(BATCH) == batch).drop(BATCH)
 
 
+def _run_folder(spark: SparkSession, path: str, state: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"_runs/{state}")
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _mark_run(spark: SparkSession, path: str, state: str, run: str) -> None:
+    folder, files = _run_folder(spark, path, state)
+    files.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, run), True).close()
+
+
+def _runs(spark: SparkSession, path: str, state: str) -> set[str]:
+    folder, files = _run_folder(spark, path, state)
+    return {status.getPath().getName() for status in files.listStatus(folder)} if files.exists(folder) else set()
+
+
+def start_batch(spark: SparkSession, path: str, batch: str) -> None:
+    """Note beside the table at ``path`` that a run begins to write a batch to it.
+
+    Batches without such a note, from before notes were kept, count as finished.
+    """
+    _mark_run(spark, path, "started", f"{batch}.{uuid.uuid4().hex}")
+
+
+def finish_batch(spark: SparkSession, path: str, batch: str) -> None:
+    """Note that a batch is in the table and in all outputs made from it."""
+    for run in sorted(_runs(spark, path, "started") - _runs(spark, path, "finished")):
+        if run.partition(".")[0] == batch:
+            _mark_run(spark, path, "finished", run)
+
+
+def unfinished_batches(spark: SparkSession, path: str) -> list[str]:
+    """Batches that a run began and none has finished since."""
+    return sorted({run.partition(".")[0] for run in _runs(spark, path, "started") - _runs(spark, path, "finished")})
+
+
 def not_in_other_batches(df: DataFrame, path: str, day_col: str, keys: list[str], batch: str,
                          days: DataFrame | None = None) -> DataFrame:
     """Rows whose keys no other batch has stored in the table at ``path``.

@@ -5,6 +5,7 @@ All bodies, ids and times are made up for the tests, the broken ones on purpose.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators import actives as A
@@ -53,6 +54,38 @@ def test_order_and_change_batches_of_one_day_add_up(spark, scratch):
     assert spark.read.parquet(f"{scratch}/co").count() == 3
 
 
+@pytest.mark.parametrize("fails_at", [1, 2, 3, 4])
+def test_records_of_a_run_that_ended_early_are_published(spark, scratch, monkeypatch, fails_at):
+    def stop_early(module):
+        write, calls = module.replace_batch, []
+
+        def replace_batch(*args, **options):
+            calls.append(1)
+            if len(calls) == fails_at:
+                raise OSError("made up for the test")
+            write(*args, **options)
+        monkeypatch.setattr(module, "replace_batch", replace_batch)
+
+    rows = [(0, "2024-03-01 10:00:00", START % 0), (1, "2024-03-01 11:00:00", "{"), (2, "2024-03-01 12:00:00", START % 2)]
+    paths = PL.LogCollectionPaths.under(f"{scratch}/logs")
+    entries = db_changes(spark, [(i, "ROWDATA", "shopdb", "order_info", "INSERT",
+                                  [([], image(id=str(i), create_time="2024-03-01 10:00:00"))]) for i in range(3)])
+    stop_early(PL)
+    with pytest.raises(OSError):
+        PL.collect_logs_job(spark, app_logs(spark, rows[:2]), paths)
+    if fails_at <= 2:
+        stop_early(PC)
+        with pytest.raises(OSError):
+            PC.change_capture_job(spark, entries.where("entry_seq < 2"), f"{scratch}/m", f"{scratch}/t")
+    monkeypatch.undo()
+    for _ in range(2):
+        PL.collect_logs_job(spark, app_logs(spark, rows), paths)
+        PC.change_capture_job(spark, entries, f"{scratch}/m", f"{scratch}/t")
+    assert PL.read_archive(spark, paths.archive).count() == 2 == PL.read_topic(spark, paths.topics).count()
+    assert [r.log_seq for r in spark.read.parquet(paths.rejects).collect()] == [1]
+    assert spark.read.parquet(f"{scratch}/m").count() == 3 == spark.read.text(f"{scratch}/t").count()
+
+
 def test_incremental_runs_count_a_device_once(spark, scratch):
     seen = spark.createDataFrame([("dau:2024-03-01", "x")], "set_key string, member string")
     logs = [app_logs(spark, [(1, "2024-03-01 10:00:00", START % "a"), (2, "2024-03-01 11:00:00", START % "x")]),

@@ -17,8 +17,8 @@ from shopscope.functions.time import instant_parts
 from shopscope.operators import changes as C
 from shopscope.plans import params
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import (batch_name, finish_batch, not_in_other_batches, read_batch, replace_batch, start_batch,
-                                   unfinished_batches)
+from shopscope.sinks.files import (add_batch, batch_finished, batch_name, finish_batch, not_in_other_batches, read_batch,
+                                   replace_batch, settle_batch, start_batch, unsettled_batches)
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -46,28 +46,28 @@ def change_capture_job(spark: SparkSession, changes: DataFrame, messages_path: s
     """Write the messages, as a keyed table and as the topic's text folder, both by statement
     day; the batch's messages as written.
 
-    Running a batch again changes nothing, and an entry that two batches hold is published once.
+    Running a batch again changes no file, and an entry that two batches hold is published once.
     If a run ends early, the next one first publishes the messages it stored.  Runs over the same
     folders must follow one another.
     """
     batch = batch_name(changes, "entry_seq")
     rows = _entry_rows(changes, database, table)
     messages = rows.select("entry_seq", "row_no", C.image_to_json(F.col("after")).alias("message"), "entry_date")
-    messages = not_in_other_batches(messages, messages_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
-    for other in unfinished_batches(spark, messages_path):
+    for other in unsettled_batches(spark, messages_path):
         if other != batch:
             _publish(read_batch(spark, messages_path, messages.schema, other), topic_path, other)
-            finish_batch(spark, messages_path, other)
-    start_batch(spark, messages_path, batch)
-    replace_batch(messages, messages_path, "entry_date", batch)
-    written = read_batch(spark, messages_path, messages.schema, batch)
-    _publish(written, topic_path, batch)
-    finish_batch(spark, messages_path, batch)
-    return written.select("entry_seq", "row_no", "message")
+            settle_batch(spark, messages_path, other)
+    if not batch_finished(spark, messages_path, batch):
+        run = start_batch(spark, messages_path, batch)
+        new = not_in_other_batches(messages, messages_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
+        add_batch(new, messages_path, "entry_date", batch)
+        _publish(read_batch(spark, messages_path, messages.schema, batch), topic_path, batch)
+        finish_batch(spark, messages_path, run)
+    return read_batch(spark, messages_path, messages.schema, batch).select("entry_seq", "row_no", "message")
 
 
 def _publish(written: DataFrame, topic_path: str, batch: str) -> None:
-    replace_batch(written.select("message", "entry_date"), topic_path, "entry_date", batch, fmt="text", rebalance=False)
+    add_batch(written.select("message", "entry_date"), topic_path, "entry_date", batch, fmt="text", rebalance=False)
 
 
 def changes_to_orders_job(spark: SparkSession, changes: DataFrame, orders_path: str, rejects_path: str,

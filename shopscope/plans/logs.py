@@ -8,10 +8,10 @@ over it) and then writes:
 * the topics: stamped messages in a text folder per topic (and day);
 * the rejects: unreadable bodies with their reason.
 
-Every batch has a folder of its own inside each day.  Running it again replaces only that,
-other batches of the day stay, and a record that two batches deliver is kept once.  If a run
-ends early, the next one first completes the outputs of the records it stored.  Runs over the
-same folders must follow one another.
+Every batch has a folder of its own inside each day.  Running it again changes nothing, not
+even a file, so streams that read the topics get each message once; a record that two batches
+deliver is kept once.  If a run ends early, the next one first completes the outputs of the
+records it stored.  Runs over the same folders must follow one another.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from shopscope.functions.time import instant_parts
 from shopscope.operators import logs as L
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import (batch_name, finish_batch, not_in_other_batches, read_batch, replace_batch, start_batch,
-                                   unfinished_batches, write_table)
+from shopscope.sinks.files import (add_batch, batch_finished, batch_name, finish_batch, not_in_other_batches, read_batch,
+                                   settle_batch, start_batch, unsettled_batches, write_table)
 from shopscope.sources.tables import read_table
 
 
@@ -48,16 +48,17 @@ def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollecti
         "log_seq", "accepted", "topic", "log_date", "ts", "value", "reason",
         F.when(F.col("reason") == L.REASON_MALFORMED, F.col("body")).alias("body"))
     days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
-    classified = not_in_other_batches(classified, paths.records, "log_date", ["log_seq"], batch, days)
-    for other in unfinished_batches(spark, paths.records):
+    for other in unsettled_batches(spark, paths.records):
         if other != batch:
             _publish(read_batch(spark, paths.records, classified.schema, other), paths, other)
-            finish_batch(spark, paths.records, other)
-    start_batch(spark, paths.records, batch)
-    replace_batch(classified, paths.records, "log_date", batch)
+            settle_batch(spark, paths.records, other)
+    if not batch_finished(spark, paths.records, batch):
+        run = start_batch(spark, paths.records, batch)
+        new = not_in_other_batches(classified, paths.records, "log_date", ["log_seq"], batch, days)
+        add_batch(new, paths.records, "log_date", batch)
+        _publish(read_batch(spark, paths.records, classified.schema, batch), paths, batch)
+        finish_batch(spark, paths.records, run)
     written = read_batch(spark, paths.records, classified.schema, batch)
-    _publish(written, paths, batch)
-    finish_batch(spark, paths.records, batch)
     return written.where("accepted").select("log_seq", "topic", "log_date", "ts", "value")
 
 
@@ -65,11 +66,11 @@ def _publish(written: DataFrame, paths: LogCollectionPaths, batch: str) -> None:
     """Archive, topics and rejects of a batch's stored records."""
     accepted = written.where("accepted")
     # The staged table is already laid out by day: archive and topics copy it as is.
-    replace_batch(accepted.select("value", "log_date"), paths.archive, "log_date", batch, fmt="text", rebalance=False)
-    replace_batch(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"], batch,
-                  fmt="text", rebalance=False)
+    add_batch(accepted.select("value", "log_date"), paths.archive, "log_date", batch, fmt="text", rebalance=False)
+    add_batch(accepted.select("value", "topic", "log_date"), paths.topics, ["topic", "log_date"], batch,
+              fmt="text", rebalance=False)
     rejects = written.where(F.col("reason") == L.REASON_MALFORMED).select("log_seq", "reason", "body", "log_date")
-    replace_batch(rejects, paths.rejects, "log_date", batch, rebalance=False)
+    add_batch(rejects, paths.rejects, "log_date", batch, rebalance=False)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -63,45 +63,93 @@ def replace_batch(df: DataFrame, path: str, partition_col: str | list[str], batc
     replace_partitions(df.withColumn(BATCH, F.lit(batch)), path, [*cols, BATCH], fmt=fmt, rebalance=rebalance)
 
 
+def add_batch(df: DataFrame, path: str, partition_col: str | list[str], batch: str, fmt: str = "parquet",
+              rebalance: bool = True) -> None:
+    """Add a batch's rows, in a folder of its own inside each partition; nothing that the table
+    holds is touched.
+
+    The folders are written under a name that readers skip, then each is renamed as a whole.
+    One that an earlier attempt has put in place stays, so a stream that reads the table sees
+    every file once.  The file system must rename folders in one step, as HDFS does.
+    """
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    staged = f"{path}/_adding/{uuid.uuid4().hex}"
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    df.withColumn(BATCH, F.lit(batch)).write.partitionBy(*cols, BATCH).format(fmt).save(staged)
+    new_path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(path).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+
+    def put_in_place(folder: str, depth: int) -> None:
+        for status in files.listStatus(new_path(staged + folder)):
+            inner = f"{folder}/{status.getPath().getName()}"
+            if status.isDirectory() and depth:
+                put_in_place(inner, depth - 1)
+            elif status.isDirectory() and not files.exists(new_path(path + inner)):
+                files.mkdirs(new_path(path + folder))
+                if not files.rename(status.getPath(), new_path(path + inner)):
+                    raise OSError(f"could not move {status.getPath()} to {path}{inner}")
+
+    put_in_place("", len(cols))
+    files.delete(new_path(staged), True)
+
+
 def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch: str) -> DataFrame:
-    """What ``replace_batch`` wrote for a batch; other batches' folders are not read."""
-    return spark.read.schema(schema.add(BATCH, "string") if BATCH not in schema.names else schema).parquet(path).where(
-        F.col(BATCH) == batch).drop(BATCH)
+    """What is stored of a batch; other batches' folders are not read."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    return spark.read.schema(stored).parquet(path).where(F.col(BATCH) == batch).drop(BATCH)
 
 
-def _run_folder(spark: SparkSession, path: str, state: str):
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"_runs/{state}")
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _note(spark: SparkSession, path: str, state: str, name: str = ""):
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_runs/{state}/{name}".rstrip("/"))
+    return note, note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _mark_run(spark: SparkSession, path: str, state: str, run: str) -> None:
-    folder, files = _run_folder(spark, path, state)
-    files.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, run), True).close()
+def _write_note(spark: SparkSession, path: str, state: str, name: str) -> None:
+    note, files = _note(spark, path, state, name)
+    files.create(note, True).close()
 
 
-def _runs(spark: SparkSession, path: str, state: str) -> set[str]:
-    folder, files = _run_folder(spark, path, state)
+def _notes(spark: SparkSession, path: str, state: str) -> set[str]:
+    folder, files = _note(spark, path, state)
     return {status.getPath().getName() for status in files.listStatus(folder)} if files.exists(folder) else set()
 
 
-def start_batch(spark: SparkSession, path: str, batch: str) -> None:
-    """Note beside the table at ``path`` that a run begins to write a batch to it.
+def _open_runs(spark: SparkSession, path: str) -> set[str]:
+    return _notes(spark, path, "started") - _notes(spark, path, "settled")
 
-    Batches without such a note, from before notes were kept, count as finished.
-    """
-    _mark_run(spark, path, "started", f"{batch}.{uuid.uuid4().hex}")
+
+def start_batch(spark: SparkSession, path: str, batch: str) -> str:
+    """Note beside the table at ``path`` that a run begins to write a batch to it; the run's name."""
+    run = f"{batch}.{uuid.uuid4().hex}"
+    _write_note(spark, path, "started", run)
+    return run
+
+
+def finish_batch(spark: SparkSession, path: str, run: str) -> None:
+    """Note that the run has written its whole batch and all outputs made from it."""
+    batch = run.partition(".")[0]
+    _write_note(spark, path, "finished", batch)
+    settle_batch(spark, path, batch, but=run)
+    note, files = _note(spark, path, "started", run)
+    files.delete(note, False)
+
+
+def batch_finished(spark: SparkSession, path: str, batch: str) -> bool:
+    note, files = _note(spark, path, "finished", batch)
+    return files.exists(note)
 
 
-def finish_batch(spark: SparkSession, path: str, batch: str) -> None:
-    """Note that a batch is in the table and in all outputs made from it."""
-    for run in sorted(_runs(spark, path, "started") - _runs(spark, path, "finished")):
+def settle_batch(spark: SparkSession, path: str, batch: str, but: str | None = None) -> None:
+    """Note that what runs which ended early have stored of a batch is in all outputs."""
+    for run in _open_runs(spark, path) - {but}:
         if run.partition(".")[0] == batch:
-            _mark_run(spark, path, "finished", run)
+            _write_note(spark, path, "settled", run)
 
 
-def unfinished_batches(spark: SparkSession, path: str) -> list[str]:
-    """Batches that a run began and none has finished since."""
-    return sorted({run.partition(".")[0] for run in _runs(spark, path, "started") - _runs(spark, path, "finished")})
+def unsettled_batches(spark: SparkSession, path: str) -> list[str]:
+    """Batches of which a run that ended early may have stored rows that its outputs lack."""
+    return sorted({run.partition(".")[0] for run in _open_runs(spark, path)})
 
 
 def not_in_other_batches(df: DataFrame, path: str, day_col: str, keys: list[str], batch: str,

@@ -57,14 +57,14 @@ def test_order_and_change_batches_of_one_day_add_up(spark, scratch):
 @pytest.mark.parametrize("fails_at", [1, 2, 3, 4])
 def test_records_of_a_run_that_ended_early_are_published(spark, scratch, monkeypatch, fails_at):
     def stop_early(module):
-        write, calls = module.replace_batch, []
+        write, calls = module.add_batch, []
 
-        def replace_batch(*args, **options):
+        def add_batch(*args, **options):
             calls.append(1)
             if len(calls) == fails_at:
                 raise OSError("made up for the test")
             write(*args, **options)
-        monkeypatch.setattr(module, "replace_batch", replace_batch)
+        monkeypatch.setattr(module, "add_batch", add_batch)
 
     rows = [(0, "2024-03-01 10:00:00", START % 0), (1, "2024-03-01 11:00:00", "{"), (2, "2024-03-01 12:00:00", START % 2)]
     paths = PL.LogCollectionPaths.under(f"{scratch}/logs")

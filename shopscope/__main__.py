@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         optional=("database", "table"))
     cmd("export-sales", "publish warehouse sale days (one --day, or all)", "sales", "served",
         optional=("day", "rejects"))
+    cmd("realtime-report", "whole flow from new logs and database changes through their topics to the day report",
+        "out", optional=("logs", "changes", "kafka-servers"))
     for name, help_text, opts in [
         ("stream-logs", "continuous log collection", ("landing", "out", "checkpoints")),
         ("stream-dau", "continuous daily active devices (from --landing logs, or the startup topic's folder "
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    from shopscope.plans import actives, changes, logs, orders, sales
+    from shopscope.plans import actives, changes, logs, orders, realtime, sales
     from shopscope.sources.tables import read_path, stream_table, with_landing_time
     from shopscope.sources.topics import kafka_topic_stream, stamped_records, text_topic_stream
     from shopscope.streaming import actives as SA
@@ -96,6 +98,10 @@ def main(argv: list[str] | None = None) -> int:
             if not args.rejects:
                 parser.error("export-sales without --day needs --rejects")
             sales.export_backfill_job(spark, rows, args.served, args.rejects)
+    elif c == "realtime-report":
+        realtime.realtime_flow_job(spark, args.logs and read_path(spark, args.logs, "app_logs"),
+                                   args.changes and read_path(spark, args.changes, "db_changes"), args.out,
+                                   args.kafka_servers).orderBy("day").show(1000, truncate=False)
     elif c == "stream-logs":
         paths = logs.LogCollectionPaths.under(args.out)
         source = with_landing_time(stream_table(spark, args.landing, "app_logs"))

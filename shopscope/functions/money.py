@@ -14,8 +14,13 @@ def is_decimal_text(text: Column) -> Column:
 
 
 def to_money(text: Column) -> Column:
-    """DECIMAL(18,2) of a number's text, rounded half up; null when unreadable."""
-    return F.round(text.try_cast("decimal(38,18)"), 2).try_cast("decimal(18,2)")
+    """DECIMAL(18,2) of a number's text, rounded half up; null when unreadable.
+
+    The third decimal place decides.  Of a long plain fraction only three places are read,
+    as the cast would round the rest up into them.
+    """
+    short = F.when(F.length(text) > 18, F.regexp_replace(text, r"^([+-]?\d*\.\d{3})\d+\z", "$1")).otherwise(text)
+    return F.round(short.try_cast("decimal(38,18)"), 2).try_cast("decimal(18,2)")
 
 
 def money(x: Column) -> Column:

@@ -93,9 +93,10 @@ def first_startup(starts: DataFrame) -> DataFrame:
     Returns log_date, mid, ts, log_seq and the startup's attributes.  ``row_number() == 1``
     is planned as a top-1 per group on both sides of the shuffle (a partial
     WindowGroupLimit keeps one row per device and day in each map task), so a hot device
-    never moves whole; remaining columns break exact ties deterministically.
+    never moves whole.  Archived startups have no log_seq: their remaining columns break
+    exact ties, by code point with nulls first.
     """
-    order = [F.col(c).asc_nulls_last() for c in ("ts", "log_seq", *ATTRIBUTES, "log_type")]
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "log_seq", *ATTRIBUTES, "log_type")]
     first = F.row_number().over(Window.partitionBy("log_date", "mid").orderBy(*order))
     return (starts.withColumn("_first", first).where(F.col("_first") == 1)
             .select("log_date", "mid", "ts", "log_seq", *ATTRIBUTES, "log_type"))

@@ -223,3 +223,14 @@ def served_dau_hourly_vs_yesterday(dau: DataFrame, day: str | _dt.date) -> DataF
         F.count_if(F.col("log_date") == F.lit(y)).alias("yesterday"))
     return hourly.select("hour", F.nullif("today", F.lit(0)).alias("today"),
                          F.nullif("yesterday", F.lit(0)).alias("yesterday"))
+
+
+def realtime_day_report(dau: DataFrame, orders: DataFrame) -> DataFrame:
+    """Devices and turnover of every day that the dau or the order table holds, 0 where one
+    of them has nothing."""
+    devices = dau.groupBy(F.col("log_date").alias("day")).agg(F.count("*").alias("dau"))
+    turnover = orders.groupBy(F.col("create_date").alias("day")).agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("order_amount"))
+    return devices.join(turnover, "day", "full").select(
+        "day", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"), F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("order_amount", F.lit(0)).cast("decimal(28,2)").alias("order_amount"))

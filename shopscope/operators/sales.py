@@ -82,7 +82,9 @@ def facet(matches: DataFrame, field: str, size: int) -> DataFrame:
     top = counted.orderBy(F.col("doc_count").desc(), F.col(field).asc()).limit(size)
     value = F.col(field).cast("string")
     if isinstance(counted.schema[field].dataType, (T.DoubleType, T.FloatType)):
-        value = F.regexp_replace(value, r"\.0$", "")  # whole numbers without a fraction
+        # From 10 million on, and below 0.001, the text has an exponent: written out instead.
+        plain = F.regexp_replace(value.try_cast("decimal(38,17)").cast("string"), r"0+$", "")
+        value = F.regexp_replace(F.when(value.contains("E"), F.coalesce(plain, value)).otherwise(value), r"\.0?$", "")
     return top.select(value.alias("value"), "doc_count")
 
 

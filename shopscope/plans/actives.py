@@ -24,7 +24,8 @@ from shopscope.operators.logs import has_device, is_startup
 from shopscope.plans import params
 from shopscope.plans.logs import LogCollectionPaths, collect_logs_job, read_archive
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import batch_name, not_in_other_batches, replace_batch, replace_partitions, write_table
+from shopscope.sinks.files import (batch_name, finish_batch, not_in_other_batches, read_batch, replace_batch,
+                                   replace_partitions, settle_batch, start_batch, unsettled_batches, write_table)
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -44,7 +45,8 @@ def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame
 
     The new rows are first staged in a folder of this run, so that the stored rows and the
     devices marked seen are the same rows.  Each device has one row a day however often and
-    with whatever dumps the job runs.
+    with whatever dumps the job runs.  If a run ends after storing rows, the next one marks
+    their devices too.
     """
     batch = batch_name(records, "log_seq")
     staged = fresh_dir(spark, "new-devices")
@@ -52,9 +54,16 @@ def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame
     days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
     write_table(not_in_other_batches(fresh, dau_path, "log_date", ["mid"], batch, days), staged)
     rows = spark.read.schema(schemas.DAU).parquet(staged)
+    unmarked = [other for other in unsettled_batches(spark, dau_path) if other != batch]
+    run = start_batch(spark, dau_path, batch)
     replace_batch(rows, dau_path, "log_date", batch)
-    updated = seen.select("set_key", "member").unionByName(A.set_members(rows.select("log_date", "mid")))
+    updated = seen.select("set_key", "member")
+    for stored in (rows, *(read_batch(spark, dau_path, schemas.DAU, other) for other in unmarked)):
+        updated = updated.unionByName(A.set_members(stored.select("log_date", "mid")))
     replace_partitions(updated.dropDuplicates(["set_key", "member"]), seen_out_path, "set_key")
+    for other in unmarked:
+        settle_batch(spark, dau_path, other)
+    finish_batch(spark, dau_path, run)
     return rows
 
 
@@ -182,7 +191,12 @@ DAILY_ACTIVE_DEVICES_SQL = STARTUPS_CTE + """
 SELECT log_date, mid, uid, appid, area, os, ch, log_type, vs, ts, log_hour, log_hour_minute FROM dau
 """
 
-DAU_REBUILD_FROM_ARCHIVE_SQL = DAILY_ACTIVE_DEVICES_SQL
+DAU_REBUILD_FROM_ARCHIVE_SQL = STARTUPS_CTE + """
+SELECT log_date, mid, uid, appid, area, os, ch, log_type, vs, ts, log_hour, log_hour_minute FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, uid NULLS FIRST, appid NULLS FIRST,
+                               area NULLS FIRST, os NULLS FIRST, ch NULLS FIRST, vs NULLS FIRST) AS first FROM st)
+WHERE first = 1
+"""
 
 DECODE_STARTUPS_SQL = STARTUPS_CTE + """
 SELECT log_seq, mid, uid, os, appid, area, ch, log_type, vs, ts FROM st

@@ -6,10 +6,12 @@ offline, to a text folder per topic.  Both take a frame with ``topic`` and ``val
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.sinks.files import stream_to_files
+from shopscope.sources.topics import text_topic_stream
 
 
 def kafka_topic_sink(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
@@ -24,3 +26,15 @@ def kafka_topic_sink(messages: DataFrame, bootstrap_servers: str, checkpoint: st
 def folder_topic_sink(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Offline stand-in: one text folder per topic, one message per line."""
     return stream_to_files(messages.select("value", "topic"), path, checkpoint, "topic", fmt="text", trigger=trigger)
+
+
+def relay_topic_folder(spark: SparkSession, folder: str, topic: str, bootstrap_servers: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Send the messages that jobs have put into a topic's folder on to a Kafka topic.
+
+    The checkpoint keeps track of the files sent, so that every run of the relay continues
+    where the last one stopped.  If the relay itself dies while sending, Kafka may get the
+    messages of that moment twice.
+    """
+    messages = text_topic_stream(spark, folder).select(F.lit(topic).alias("topic"), "value")
+    return kafka_topic_sink(messages, bootstrap_servers, checkpoint, trigger)

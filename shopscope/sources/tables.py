@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a folder, asked of the path's own file system (local, HDFS,
     object stores)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.sources.tables import stream_table
+from shopscope.sources.tables import make_folder, stream_table
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -52,8 +52,10 @@ def topic_source(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def text_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages of a topic folder as the jobs publish them, one JSON text per line.
 
-    Text lines have no broker position: partition and offset are null.
+    Text lines have no broker position: partition and offset are null.  A topic without
+    messages yet may lack its folder, which is then made.
     """
+    make_folder(spark, folder)
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

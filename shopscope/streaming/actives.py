@@ -7,21 +7,29 @@ such closed days are dropped and counted in ``numRowsDroppedByWatermark`` (a bat
 rebuild from the archive recovers them).  New rows are appended to the dau table by a
 file sink; running counts per day (and hour) are complete-mode aggregates over that
 table's stream, kept as small snapshot tables.
+
+``start_dau_table`` keeps no state and drops nothing: it rewrites the days of which it gets
+startups, however late, from the first startups that all its micro-batches have stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscope import schemas
 from shopscope.functions.time import instant_parts
-from shopscope.operators.actives import startups
-from shopscope.sinks.files import stream_snapshot, stream_to_files
+from shopscope.operators.actives import dau_rows, first_startup, startup_rejects, startups
+from shopscope.sinks.files import read_batch, replace_batch, replace_partitions, stream_snapshot, stream_to_files
 
 STATE_DELAY = "2 days"
 
+FIRST_STARTUPS = T.StructType(
+    [T.StructField(f.name, f.dataType) for f in schemas.DAU.fields if f.name not in ("log_hour", "log_hour_minute")]
+    + [T.StructField("log_seq", T.LongType())])
+
 
 def thin_repeats(starts: DataFrame) -> DataFrame:
     """Drop repeated (day, device) startups inside each input batch before the shuffle.
@@ -56,6 +64,27 @@ def start_dau(records: DataFrame, dau_path: str, checkpoint: str, state_delay: s
     return stream_to_files(new_devices(records, state_delay), dau_path, checkpoint, "log_date", trigger=trigger)
 
 
+def start_dau_table(records: DataFrame, dau_path: str, firsts_path: str, rejects_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep the dau table equal to one built from everything the stream has read.
+
+    Each micro-batch stores its own first startup of every (day, device), then rewrites its
+    days from what all micro-batches have stored of them.  Repeating one changes nothing.
+    Startups without a usable device go to the rejects.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        name = f"stream-{batch_id}"
+        replace_batch(first_startup(startups(batch)), firsts_path, "log_date", name)
+        replace_batch(startup_rejects(batch), rejects_path, "log_date", name)
+        spark = batch.sparkSession
+        days = [r.log_date for r in read_batch(spark, firsts_path, FIRST_STARTUPS, name).select("log_date").distinct().collect()]
+        firsts = spark.read.schema(FIRST_STARTUPS).parquet(firsts_path).where(F.col("log_date").isin(days))
+        replace_partitions(dau_rows(first_startup(firsts)), dau_path, "log_date")
+
+    return (records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def start_dau_counts(spark: SparkSession, dau_path: str, snapshot_path: str, checkpoint: str,
                      by_hour: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Keep the count of dau rows per day (or day and hour) current."""

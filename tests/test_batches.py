@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopscope.functions.money import to_money
 from shopscope.operators import actives as A
 from shopscope.operators import changes as C
 from shopscope.operators import logs as L
@@ -96,6 +97,35 @@ def test_incremental_runs_count_a_device_once(spark, scratch):
     assert sorted(r.mid for r in read_served(spark, f"{scratch}/dau", "dau").collect()) == ["a", "b"]
 
 
+def test_devices_of_a_run_that_ended_early_are_marked_seen(spark, scratch, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("made up for the test")
+
+    seen = spark.createDataFrame([("dau:2024-03-01", "x")], "set_key string, member string")
+    rows = [(1, "2024-03-01 10:00:00", START % "a"), (2, "2024-03-01 11:00:00", START % "b")]
+    with monkeypatch.context() as m:
+        m.setattr(PA, "replace_partitions", fail)
+        with pytest.raises(OSError):
+            PA.incremental_dau_job(spark, app_logs(spark, rows[:1]), seen, f"{scratch}/dau", f"{scratch}/seen")
+    PA.incremental_dau_job(spark, app_logs(spark, rows[1:]), seen, f"{scratch}/dau", f"{scratch}/seen")
+    assert sorted(r.mid for r in read_served(spark, f"{scratch}/dau", "dau").collect()) == ["a", "b"]
+    assert sorted(r.member for r in PA.read_seen_dump(spark, f"{scratch}/seen").collect()) == ["a", "b", "x"]
+
+
+def test_archived_startups_of_one_instant_rank_by_their_values(spark, scratch):
+    bodies = ['{"type":"startup","mid":"a","uid":"1"}', '{"type":"startup","mid":"a"}', '{"type":"startup","mid":"a","area":"x"}']
+    paths = PL.LogCollectionPaths.under(f"{scratch}/logs")
+    PL.collect_logs_job(spark, app_logs(spark, [(i, "2024-03-01 10:00:00", b) for i, b in enumerate(bodies)]), paths)
+    [row] = PA.rebuild_dau_from_archive_job(spark, paths.archive, f"{scratch}/dau").collect()
+    assert (row.uid, row.area) == (None, None)
+
+
+def test_amounts_round_on_their_third_place(spark):
+    texts = ["0.00499999999999999999999", "0.005", "-1.0050000000000000000001", "12", "1.5E2", ".12599999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_money(F.col("t")).cast("string")).collect()
+    assert [r[0] for r in rows] == ["0.00", "0.01", "-1.01", "12.00", "150.00", "0.13"]
+
+
 def test_only_one_whole_object_is_accepted(spark):
     good = ['{"a":1}', ' {"a":1}\n', '{"a":1,"a":2}', "{}"]
     bad = ['{"a":1} x', '{"a":1}{"b":1}', '{"a":1}}', '{"a":1},2', '{"a":1}],[2', "[1]", "1", '"x"', "", None, "null"]
@@ -123,8 +153,8 @@ def test_pages_hold_every_tied_row_once(spark):
 
 
 def test_whole_prices_have_no_fraction(spark):
-    rows = sale_rows(spark, [dict(sku_price=25.0), dict(sku_price=2.5)])
-    assert {r.value for r in S.facet(rows, "sku_price", 5).collect()} == {"25", "2.5"}
+    rows = sale_rows(spark, [dict(sku_price=x) for x in (25.0, 2.5, 12345678.9, 3e7, 0.00012)])
+    assert {r.value for r in S.facet(rows, "sku_price", 5).collect()} == {"25", "2.5", "12345678.9", "30000000", "0.00012"}
 
 
 def test_bodies_stay_out_of_the_shuffle(spark):

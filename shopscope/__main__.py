@@ -45,8 +45,10 @@ def main(argv: list[str] | None = None) -> int:
         optional=("database", "table"))
     cmd("changes-to-orders", "inserted order rows straight to the order table", "changes", "orders", "rejects",
         optional=("database", "table"))
-    cmd("export-sales", "publish warehouse sale days (one --day, or all)", "sales", "served",
-        optional=("day", "rejects"))
+    cmd("apply-order-changes", "inserts, updates and deletes to the current order table", "changes", "store", "orders", "rejects")
+    cmd("build-daycount", "units per user and SKU from the order database, as a catalog table", "changes", "table", "path", "rejects")
+    cmd("export-sales", "publish warehouse sale days (one --day, or all), from a folder (--sales) or a catalog table "
+        "(--sales-table)", "served", optional=("sales", "sales-table", "day", "rejects"))
     cmd("realtime-report", "whole flow from new logs and database changes through their topics to the day report",
         "out", optional=("logs", "changes", "kafka-servers"))
     for name, help_text, opts in [
@@ -63,8 +65,8 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    from shopscope.plans import actives, changes, logs, orders, realtime, sales
-    from shopscope.sources.tables import read_path, stream_table, with_landing_time
+    from shopscope.plans import actives, changes, current_orders, logs, orders, purchases, realtime, sales
+    from shopscope.sources.tables import read_catalog_table, read_path, stream_table, with_landing_time
     from shopscope.sources.topics import kafka_topic_stream, stamped_records, text_topic_stream
     from shopscope.streaming import actives as SA
     from shopscope.streaming import logs as SL
@@ -90,8 +92,15 @@ def main(argv: list[str] | None = None) -> int:
             changes.change_capture_job(spark, entries, args.messages, args.topic, **kw)
         else:
             changes.changes_to_orders_job(spark, entries, args.orders, args.rejects, **kw)
+    elif c == "apply-order-changes":
+        current_orders.apply_order_changes_job(spark, read_path(spark, args.changes, "db_changes"), args.store, args.orders, args.rejects)
+    elif c == "build-daycount":
+        purchases.build_daycount_table_job(spark, read_path(spark, args.changes, "db_changes"), args.table, args.path, args.rejects)
     elif c == "export-sales":
-        rows = read_path(spark, args.sales, "sale_daycount")
+        if not (args.sales or args.sales_table):
+            parser.error("export-sales needs --sales or --sales-table")
+        rows = (read_path(spark, args.sales, "sale_daycount") if args.sales
+                else read_catalog_table(spark, args.sales_table, "sale_daycount"))
         if args.day:
             sales.export_day_job(spark, rows, args.day, args.served)
         else:

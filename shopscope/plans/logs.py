@@ -136,7 +136,7 @@ def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------- SQL stating each answer (DuckDB dialect), used in tests
 # Shared start: one row per record, the body kept as JSON only when it parses.
-_RECORDS = """
+RECORDS_CTE = """
 WITH rec AS (SELECT DISTINCT log_seq, received_at, body FROM app_logs),
 p AS (
   SELECT log_seq, received_at, body,
@@ -151,7 +151,7 @@ c AS (
   FROM p)
 """
 
-LOG_COLLECTION_SQL = _RECORDS + """
+LOG_COLLECTION_SQL = RECORDS_CTE + """
 SELECT log_seq, CASE WHEN startup THEN 'startup' ELSE 'event' END AS topic, log_date, ts,
        CAST(json_merge_patch(j, json_object('ts', ts)) AS VARCHAR) AS value
 FROM c WHERE accepted
@@ -161,25 +161,25 @@ RAW_LOG_SOURCE_SQL = """
 SELECT DISTINCT log_seq, received_at, collector, body, epoch_us(received_at) // 1000 AS ts FROM app_logs
 """
 
-STAMP_LOGS_SQL = _RECORDS + """
+STAMP_LOGS_SQL = RECORDS_CTE + """
 SELECT log_seq, CAST(json_merge_patch(j, json_object('ts', ts)) AS VARCHAR) AS stamped FROM c WHERE accepted
 """
 
-ROUTE_LOGS_SQL = _RECORDS + """
+ROUTE_LOGS_SQL = RECORDS_CTE + """
 SELECT log_seq, CASE WHEN startup THEN 'startup' ELSE 'event' END AS topic FROM c WHERE accepted
 """
 
-LOG_ARCHIVE_SQL = _RECORDS + """
+LOG_ARCHIVE_SQL = RECORDS_CTE + """
 SELECT log_seq, log_date, CAST(json_merge_patch(j, json_object('ts', ts)) AS VARCHAR) AS line FROM c WHERE accepted
 """
 
-TOPIC_SINK_SQL = _RECORDS + """
+TOPIC_SINK_SQL = RECORDS_CTE + """
 SELECT log_seq, CASE WHEN startup THEN 'startup' ELSE 'event' END AS topic,
        CAST(json_merge_patch(j, json_object('ts', ts)) AS VARCHAR) AS value
 FROM c WHERE accepted
 """
 
-LOG_REJECTS_SQL = _RECORDS + """
+LOG_REJECTS_SQL = RECORDS_CTE + """
 SELECT log_seq, CASE WHEN NOT accepted THEN 'malformed' ELSE 'no_device' END AS reason, body
 FROM c WHERE NOT accepted OR (startup AND NOT device)
 """

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Scan of a catalog table, named as in SQL, that holds the input table ``name``.  A filter
+    on its partition column reads the folders of the days asked for only."""
+    return spark.table(table).select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  file_glob: str | None = None) -> DataFrame:
     """Streaming scan of a landing folder holding parquet files of one table.

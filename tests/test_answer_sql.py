@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shopscope.plans import actives, changes, logs, orders, reports, sales, streams
+from shopscope.plans import actives, changes, current_orders, engagement, logs, orders, purchases, reports, sales, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -58,6 +58,16 @@ CASES = [
     ("sale_facet", sales.sale_facet, sales.SALE_FACET_SQL),
     ("sale_rank", sales.sale_rank, sales.SALE_RANK_SQL),
     ("sale_page", sales.sale_page, sales.SALE_PAGE_SQL),
+    ("orders_current_state", current_orders.orders_current_state, current_orders.ORDERS_CURRENT_STATE_SQL),
+    ("order_payments", current_orders.order_payments, current_orders.ORDER_PAYMENTS_SQL),
+    ("device_sessions", engagement.device_sessions, engagement.DEVICE_SESSIONS_SQL),
+    ("device_retention", engagement.device_retention, engagement.DEVICE_RETENTION_SQL),
+    ("event_routing_counts", engagement.event_routing_counts, engagement.EVENT_ROUTING_COUNTS_SQL),
+    ("shopping_funnel", engagement.shopping_funnel, engagement.SHOPPING_FUNNEL_SQL),
+    ("channel_turnover", engagement.channel_turnover, engagement.CHANNEL_TURNOVER_SQL),
+    ("user_sku_daycount", purchases.user_sku_daycount, purchases.USER_SKU_DAYCOUNT_SQL),
+    ("brand_repurchase", purchases.brand_repurchase, purchases.BRAND_REPURCHASE_SQL),
+    ("customer_value", purchases.customer_value, purchases.CUSTOMER_VALUE_SQL),
     ("stream_log_collection", streams.stream_log_collection, logs.LOG_COLLECTION_SQL),
     ("stream_order_cleansing", streams.stream_order_cleansing, orders.ORDER_CLEANSING_SQL),
     ("stream_order_amount_by_hour", streams.stream_order_amount_by_hour, reports.ORDER_AMOUNT_BY_DAY_HOUR_SQL),

@@ -2,8 +2,9 @@
 
 The base rules count words, symbols, repeated lines and repeated passages.  Beyond them, a
 document's kinds of characters and its common words are compared, as two histograms, with
-those of its language by Jensen-Shannon distance.  The languages' histograms are medians
-over all documents that pass the base rules.  Short documents have histograms too coarse to
+those of its language by Jensen-Shannon distance.  The languages' histograms are fixed, so a
+verdict never depends on other documents.  A language without any is judged by its characters
+alone, which hardly differ between languages.  Short documents have histograms too coarse to
 judge, so a minimum length guards them.
 """
 
@@ -26,15 +27,23 @@ MIN_JUDGED_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.19
 MAX_WORD_DISTANCE = 0.19
 
-#: Kinds of characters besides small letters: capitals, digits, sentence marks; all others
-#: are one more.
-CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-]")
-#: Frequent function words.
+#: Letters that aren't capitals, of any script, with their marks.
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+#: Other kinds of characters: capitals, digits, sentence marks; all others are one more.
+CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-،؛؟।。、，]")
+#: Usual shares of small letters, capitals, digits and sentence marks in running text.
+CHARACTER_SHARES = {
+    "de": (0.90, 0.06, 0.01, 0.03),
+    "en": (0.93, 0.03, 0.01, 0.03),
+    "es": (0.94, 0.02, 0.01, 0.03),
+    "fr": (0.93, 0.02, 0.01, 0.04),
+}
+#: Frequent function words with their usual shares of all words in running text.
 COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
-    "en": ("the", "of", "and", "to", "a", "in", "is", "that", "for", "was"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se", "del", "las"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "une", "que"),
+    "de": {"der": 0.030, "die": 0.030, "und": 0.025, "in": 0.017, "den": 0.011, "von": 0.009, "zu": 0.009, "das": 0.008, "mit": 0.008, "ist": 0.008},
+    "en": {"the": 0.060, "of": 0.030, "and": 0.027, "to": 0.025, "a": 0.021, "in": 0.019, "is": 0.010, "that": 0.010, "for": 0.009, "was": 0.008},
+    "es": {"de": 0.060, "la": 0.037, "que": 0.029, "el": 0.027, "en": 0.025, "y": 0.024, "los": 0.016, "se": 0.011, "del": 0.011, "las": 0.010},
+    "fr": {"de": 0.045, "la": 0.028, "le": 0.022, "et": 0.022, "les": 0.018, "des": 0.015, "en": 0.013, "un": 0.011, "une": 0.010, "que": 0.010},
 }
 _ALL_WORDS = sorted(set().union(*COMMON_WORDS.values()))
 
@@ -85,7 +94,7 @@ def _counts(documents: DataFrame) -> DataFrame:
     forms = _ALL_WORDS + [x.capitalize() for x in _ALL_WORDS]
     common = F.transform(F.filter("words", lambda x: x.isin(forms)), lambda x: F.lower(x))
     rows = rows.withColumns({"lines": lines, "letters": letters, "common": common})
-    rows = rows.withColumn("others", F.regexp_replace("letters", r"\p{Ll}+", ""))
+    rows = rows.withColumn("others", F.regexp_replace("letters", _SMALL_LETTERS, ""))
     classes = [F.length("letters") - F.length("others"), *(F.regexp_count("others", F.lit(c)) for c in CHARACTER_CLASSES)]
     found = [F.size("common") - F.size(F.array_remove("common", x)) for x in _ALL_WORDS]
     return rows.select(
@@ -110,22 +119,9 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
         F.zip_with(p, q, lambda x, y: (part(x, y) + part(y, x)) / 2), F.lit(0.0), lambda a, x: a + x)))
 
 
-def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Typical character and common-word shares of each known language: medians over the
-    documents that pass the base rules and are long enough to judge, so that junk among
-    them hardly counts.  One small row for each language."""
-    def medians(name: str, total: str, n: int) -> Column:
-        shares = F.array(*(F.percentile_approx(F.get(name, F.lit(i)) / F.col(total), 0.5) for i in range(n)))
-        return _shares(shares, F.lit(1.0))
-    rows = (counts.where(~F.col("base_failed") & (F.col("n_words") >= MIN_JUDGED_WORDS) & F.col("lang").isin(list(COMMON_WORDS)))
-            .groupBy("lang").agg(medians("characters", "word_chars", len(CHARACTER_CLASSES) + 1), medians("common_words", "n_words", len(_ALL_WORDS)))
-            .collect())
-    return {lang: (characters, words) for lang, characters, words in rows}
-
-
 def _distance(shares: Column, references: dict[str, list[float]]) -> Column:
     """To the document's language; if that isn't known, to the nearest one."""
-    to = {lang: jensen_shannon_distance(shares, F.array(*map(F.lit, values))) for lang, values in sorted(references.items())}
+    to = {lang: jensen_shannon_distance(shares, F.array(*map(F.lit, [*own, max(0.0, 1 - sum(own))]))) for lang, own in references.items()}
     nearest = F.array_min(F.array(*to.values()))
     return reduce(lambda other, lang: F.when(F.col("lang") == lang, to[lang]).otherwise(other), to, nearest)
 
@@ -134,20 +130,19 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     """For each document (doc_id, lang, text): the base rules' counts, whether it fails
     them, its two distances, and whether it is kept.
 
-    Null and empty texts have no words and fail.  Distances are null without words, and
-    if no document at all passes the base rules.  Other columns are left out.
+    Null and empty texts have no words and fail; their distances are null.  Repeated rows each
+    get the same verdict.  Other columns are left out.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = stored(_counts(documents).withColumn("base_failed", failed), "text-counts")
-    references = language_references(counts)
-    distances = {"character_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")}
-    if references:
-        for i, (name, parts, total) in enumerate((("character_distance", "characters", "word_chars"), ("word_distance", "common_words", "n_words"))):
-            shares = F.when(F.col(total) > 0, _shares(F.col(parts), F.col(total)))
-            distances[name] = _distance(shares, {lang: x[i] for lang, x in references.items()})
+    words = {lang: [own.get(x, 0.0) for x in _ALL_WORDS] for lang, own in COMMON_WORDS.items()}
+    judged = counts.withColumns({
+        name: _distance(F.when(F.col(total) > 0, _shares(F.col(parts), F.col(total))), references)
+        for name, parts, total, references in (("character_distance", "characters", "word_chars", CHARACTER_SHARES),
+                                               ("word_distance", "common_words", "n_words", words))})
     near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) | (F.col("word_distance") <= MAX_WORD_DISTANCE)
-    kept = ~F.col("base_failed") & ((F.col("n_words") < MIN_JUDGED_WORDS) | F.coalesce(near, F.lit(True)))
-    return counts.withColumns(distances).withColumn("kept", kept).drop("lang", "characters", "common_words")
+    kept = ~F.col("base_failed") & ((F.col("n_words") < MIN_JUDGED_WORDS) | near)
+    return judged.withColumn("kept", kept).drop("lang", "characters", "common_words")
 
 
 def corpus_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

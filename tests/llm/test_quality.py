@@ -1,18 +1,19 @@
 """Quality scores by held-out accuracy, quality rules against direct counts.  All texts are made up."""
 
+import math
 import random
 import re
 from collections import Counter
 
 from shopscope.llm.quality_ranking import held_out, learn_quality, quality_score, without_poor_documents
-from shopscope.llm.quality_rules import COMMON_WORDS, judge_documents
+from shopscope.llm.quality_rules import CHARACTER_SHARES, COMMON_WORDS, corpus_quality_rules, judge_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def sound(rng, lang="en", n=None):
     syllables = ["ra", "ti", "mon", "sel", "der", "ka"]
-    words = [rng.choice(COMMON_WORDS[lang]) if rng.random() < 0.4 else "".join(rng.choices(syllables, k=rng.randrange(1, 4)))
+    words = [rng.choice(list(COMMON_WORDS[lang])) if rng.random() < 0.4 else "".join(rng.choices(syllables, k=rng.randrange(1, 4)))
              for _ in range(n or rng.randrange(60, 200))]
     return ". ".join(" ".join(words[i:i + 9]).capitalize() for i in range(0, len(words), 9))
 
@@ -79,3 +80,43 @@ def test_rules_keep_each_language(spark):
     rows += [(100 + i, text, None) for i, (_, text, _) in enumerate(rows[:8])]  # no language given
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert judge_documents(docs).where("kept").count() == len(rows)
+
+
+#: Letters to make up words of, in scripts that Latin rules know nothing about.
+SCRIPTS = {"ar": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "hi": "कखगघचछजझटठडतथदधनपफबमयरलवशसहािीुूेो", "ko": "가나다라마바사아자차카타파하은는이가을를", "ru": "абвгдежзийклмнопрстуфхцчшщыьэюя"}
+
+
+def test_rules_keep_other_scripts_but_not_their_junk(spark):
+    rng, rows = random.Random(10), []
+    for lang, letters in SCRIPTS.items():
+        for i in range(20):
+            words = ["".join(rng.choices(letters, k=rng.randrange(2, 8))) for _ in range(120)]
+            text = ". ".join(" ".join(words[j:j + 9]) for j in range(0, 120, 9))
+            rows += [(len(rows), text, lang if i % 2 else None, True), (len(rows) + 1, " ".join(w + "###" for w in words), lang, False)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")).collect()
+    assert {r.doc_id: r.kept for r in found} == {i: good for i, _, _, good in rows}
+
+
+def test_distances_equal_a_plain_calculation(spark):
+    def distance(p, q):
+        mean = [(a + b) / 2 for a, b in zip(p, q)]
+        return math.sqrt(sum(x * math.log2(x / m) for side in (p, q) for x, m in zip(side, mean) if x) / 2)
+
+    text = "The cat, of 9 Lives and # the dog; " * 3
+    words = text.split()
+    letters = "".join(words)
+    kinds = [sum(map(str.islower, letters)), sum(map(str.isupper, letters)), sum(map(str.isdigit, letters)), sum(x in ",;" for x in letters)]
+    shares = [n / len(letters) for n in kinds]
+    own = {w: sum(x.lower() == w for x in words) / len(words) for w in COMMON_WORDS["en"]}
+    docs = spark.createDataFrame([(1, text, "en"), (1, text, "en")], "doc_id long, text string, lang string")
+    for r in judge_documents(docs).collect():
+        assert math.isclose(r.character_distance, distance([*shares, 1 - sum(shares)], [*CHARACTER_SHARES["en"], 0.0]), abs_tol=1e-6)
+        assert math.isclose(r.word_distance, distance([*own.values(), 1 - sum(own.values())],
+                                                      [*COMMON_WORDS["en"].values(), 1 - sum(COMMON_WORDS["en"].values())]), abs_tol=1e-6)
+
+
+def test_rules_on_labelled_documents(spark, data_dir):
+    labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
+    rows = corpus_quality_rules(spark, f"{data_dir}/sf0.01").join(labels, "doc_id").where("NOT base_failed").collect()
+    good, bad = ([r.kept for r in rows if r.quality == quality] for quality in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)

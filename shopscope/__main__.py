@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
          "with --topic-folder)", ("dau", "checkpoint")),
         ("stream-orders", "continuous order cleansing (from --landing files, a published --topic-folder, "
          "or a Kafka topic with --kafka-servers and --topic)", ("orders", "rejects", "checkpoints")),
-        ("stream-changes", "continuous change capture", ("landing", "messages", "checkpoint")),
+        ("stream-changes", "continuous change capture", ("landing", "messages", "topic", "checkpoint")),
     ]:
         extra = {"stream-dau": ("landing", "topic-folder"),
                  "stream-orders": ("landing", "topic-folder", "kafka-servers", "topic")}.get(name, ())
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     from shopscope.plans import actives, changes, current_orders, logs, orders, purchases, realtime, sales
-    from shopscope.sources.tables import read_catalog_table, read_path, stream_table, with_landing_time
+    from shopscope.sources.tables import read_catalog_table, read_path, stream_table
     from shopscope.sources.topics import kafka_topic_stream, stamped_records, text_topic_stream
     from shopscope.streaming import actives as SA
     from shopscope.streaming import logs as SL
@@ -113,13 +113,8 @@ def main(argv: list[str] | None = None) -> int:
                                    args.kafka_servers).orderBy("day").show(1000, truncate=False)
     elif c == "stream-logs":
         paths = logs.LogCollectionPaths.under(args.out)
-        source = with_landing_time(stream_table(spark, args.landing, "app_logs"))
-        queries = [SL.start_staging(source, paths, args.checkpoints, trigger=_trigger(args))]
-        if _trigger(args) is None:
-            await_all(queries)
-            queries = []
-        queries += SL.start_outputs(spark, paths, args.checkpoints, trigger=_trigger(args))
-        await_all(queries)
+        await_all([SL.start_log_collection(stream_table(spark, args.landing, "app_logs"), paths, f"{args.checkpoints}/collection",
+                                           trigger=_trigger(args))])
     elif c == "stream-dau":
         if args.topic_folder:
             records = stamped_records(text_topic_stream(spark, args.topic_folder))
@@ -141,7 +136,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("stream-orders needs --landing, --topic-folder or --kafka-servers")
         await_all(SO.start_order_cleansing(msgs, args.orders, args.rejects, args.checkpoints, trigger=_trigger(args)))
     elif c == "stream-changes":
-        await_all([SO.start_change_capture(stream_table(spark, args.landing, "db_changes"), args.messages,
+        await_all([SO.start_change_capture(stream_table(spark, args.landing, "db_changes"), args.messages, args.topic,
                                            args.checkpoint, trigger=_trigger(args))])
     spark.stop()
     return 0

@@ -25,6 +25,9 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 SCORE_DIGITS = 6
 
+#: Rows that a task keeps at most to find a page of the search.
+TOP_ROWS = 10_000
+
 
 def rank_order() -> list[Column]:
     """Relevance order: score descending, then user_id and sku_id ascending."""
@@ -152,11 +155,19 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
             .drop("_part", "_local", "_before"))
 
 
+def _with_row_hash(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("_row_hash", F.xxhash64(*sorted(schemas.SALE.fieldNames())))
+
+
+def _total_order() -> list[Column]:
+    """Relevance order; rows that tie there follow a hash of the whole row, so that every
+    ranking agrees."""
+    return [*rank_order(), F.col("_row_hash")]
+
+
 def _ranked(scored: DataFrame, *keep: str) -> DataFrame:
-    """Rank in relevance order; rows that tie there follow a hash of the whole row, so that
-    every ranking agrees."""
-    hashed = scored.withColumn("_row_hash", F.xxhash64(*sorted(schemas.SALE.fieldNames())))
-    return global_rank(hashed.select(*keep, "_row_hash") if keep else hashed, [*rank_order(), F.col("_row_hash")])
+    hashed = _with_row_hash(scored)
+    return global_rank(hashed.select(*keep, "_row_hash") if keep else hashed, _total_order())
 
 
 def rank(day_rows: DataFrame, keyword: str) -> DataFrame:
@@ -168,14 +179,18 @@ def rank(day_rows: DataFrame, keyword: str) -> DataFrame:
 def page(day_rows: DataFrame, keyword: str, page_no: int, page_size: int) -> DataFrame:
     """Whole typed sale rows of one page of the relevance order, with rank and score.
 
-    Pages are ((page_no - 1) * page_size, page_no * page_size] in rank, all cut from the
-    same distributed ranking of the day's matches.
+    Pages are ((page_no - 1) * page_size, page_no * page_size] in rank.  Each task keeps only its
+    best rows up to the end of the page; pages deeper than ``TOP_ROWS`` are cut from the
+    distributed ranking instead, in the same order.
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page_no and page_size start at 1")
     lo, hi = (page_no - 1) * page_size, page_no * page_size
-    ranked = _ranked(score(day_rows, keyword))
-    ranked = ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
+    if hi <= TOP_ROWS:
+        rows = _with_row_hash(score(day_rows, keyword)).orderBy(*_total_order()).offset(lo).limit(page_size)
+        ranked = rows.withColumn("rank", (F.row_number().over(Window.orderBy(*_total_order())) + lo).cast("long"))
+    else:
+        ranked = _ranked(score(day_rows, keyword)).where((F.col("rank") > lo) & (F.col("rank") <= hi))
     return ranked.select("rank", "score", *[c.alias(n) for c, n in zip(_typed_columns(), schemas.SALE.fieldNames())])
 
 

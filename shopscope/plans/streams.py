@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shopscope import schemas
 from shopscope.plans.changes import CHANGE_ORDER_TABLE
-from shopscope.plans.logs import LogCollectionPaths
+from shopscope.plans.logs import RECORDS_CTE, LogCollectionPaths
 from shopscope.runtime import fresh_dir
 from shopscope.sinks.files import write_table
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import stream_table_file, with_landing_time
+from shopscope.sources.tables import stream_table_file
 from shopscope.streaming import actives as SA
+from shopscope.streaming import alerts as SW
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
 from shopscope.streaming.runner import await_all, rows_dropped_by_watermark
@@ -30,9 +31,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_log_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_log_collection")
     paths = LogCollectionPaths.under(f"{root}/out")
-    records = with_landing_time(_stream(spark, tables_dir, "app_logs"))
-    await_all([SL.start_staging(records, paths, f"{root}/checkpoints")])
-    await_all(SL.start_outputs(spark, paths, f"{root}/checkpoints"))
+    await_all([SL.start_log_collection(_stream(spark, tables_dir, "app_logs"), paths, f"{root}/checkpoint")])
     return SL.read_collected(spark, paths)
 
 
@@ -83,16 +82,16 @@ def stream_order_amount_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_change_capture")
-    await_all([SO.start_change_capture(_stream(spark, tables_dir, "db_changes"), f"{root}/messages",
-                                       f"{root}/checkpoints/messages")])
-    await_all([SO.start_message_topic(spark, f"{root}/messages", f"{root}/topic", f"{root}/checkpoints/topic")])
-    return spark.read.schema("entry_seq long, row_no int, message string").parquet(f"{root}/messages")
+    await_all([SO.start_change_capture(_stream(spark, tables_dir, "db_changes"), f"{root}/messages", f"{root}/topic",
+                                       f"{root}/checkpoint")])
+    return spark.read.schema("entry_seq long, row_no int, message string").parquet(f"{root}/messages").select(
+        "entry_seq", "row_no", "message")
 
 
 def stream_changes_to_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_changes_to_orders")
-    await_all(SO.start_changes_to_orders(_stream(spark, tables_dir, "db_changes"), f"{root}/orders",
-                                         f"{root}/rejects", f"{root}/checkpoints"))
+    await_all([SO.start_changes_to_orders(_stream(spark, tables_dir, "db_changes"), f"{root}/orders", f"{root}/rejects",
+                                          f"{root}/checkpoint")])
     return read_served(spark, f"{root}/orders", "order", CHANGE_ORDER_TABLE)
 
 
@@ -113,3 +112,20 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     o = read_served(spark, f"{root}/orders", "order").groupBy(F.col("create_date").alias("day")).count()
     return (d.select(F.lit("dau").alias("table_name"), "day", F.col("count").alias("rows"))
             .unionByName(o.select(F.lit("order").alias("table_name"), "day", F.col("count").alias("rows"))))
+
+
+def shared_device_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "shared_device_alerts")
+    await_all([SW.start_shared_device_alerts(_stream(spark, tables_dir, "app_logs"), f"{root}/alerts", f"{root}/checkpoint")])
+    return SW.read_alerts(spark, f"{root}/alerts")
+
+
+# ------------------------------------- SQL stating the answer (DuckDB dialect), used in tests
+SHARED_DEVICE_ALERTS_SQL = RECORDS_CTE + """
+, l AS (
+  SELECT json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$.uid') AS uid,
+         unnest(range(0, 5)) AS back, epoch_us(received_at) // 60000000 AS minute
+  FROM c WHERE accepted AND device)
+SELECT mid, to_timestamp((minute - back) * 60) AS window_start, count(DISTINCT uid) AS accounts
+FROM l WHERE uid <> '' GROUP BY ALL HAVING count(DISTINCT uid) >= 3
+"""

@@ -8,6 +8,7 @@ file sinks, whose commit log in the checkpoint makes each micro-batch land exact
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +186,17 @@ def stream_to_files(df: DataFrame, path: str, checkpoint: str, partition_col: st
     return writer.start(path)
 
 
+def stream_to_job(df: DataFrame, job: Callable[[DataFrame], object], checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Run a batch job on each micro-batch of ``df``.  The job must bear repetition: a micro-batch
+    that was interrupted runs again."""
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        job(batch)
+
+    return (df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def stream_snapshot(df: DataFrame, path: str, checkpoint: str, day_col: str, trigger: dict | None = None,
                     name: str | None = None) -> StreamingQuery:
     """Keep a small aggregate current: each micro-batch of a complete-mode aggregation

@@ -81,16 +81,6 @@ def stream_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
 
 
-def with_landing_time(stream: DataFrame) -> DataFrame:
-    """Add ``landed_at``, the time at which the stream reads a row.
-
-    It never runs behind the stream's watermark, so state that is bounded by it drops no
-    row, however old the row or its file is.  It only decides how far apart two copies may
-    land and still count as one.
-    """
-    return stream.withColumn("landed_at", F.current_timestamp())
-
-
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Batch scan of a parquet dataset at ``path`` holding the input table ``name``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

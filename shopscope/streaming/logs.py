@@ -1,75 +1,26 @@
 """Continuous log collection.
 
-One query parses and classifies landed records once and appends them to a staged
-table (a file sink: exactly once across restarts).  Three more queries read the staged
-table as a stream and write the archive (text, a folder per UTC day), the topic folders
-(text, a folder per topic) and the rejects.  A record delivered twice is kept once,
-also when its copies fall into different micro-batches: de-duplication on ``log_seq``
-is watermarked on the time of reading (``landed_at``), so its state spans only the
-redelivery window ``dedup_delay`` and no line is ever too late.
+Each micro-batch goes through the same job as a batch of landed logs.  So a record that is
+delivered twice is kept once, however far apart its copies land, no line is ever too late, and a
+micro-batch that is repeated after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopscope.operators import logs as L
-from shopscope.plans.logs import LogCollectionPaths
-from shopscope.sinks.files import stream_to_files
+from shopscope.plans.logs import LogCollectionPaths, collect_logs_job
+from shopscope.sinks.files import stream_to_job
 
-# Copies of a record land seconds apart; an hour of landing time covers redeliveries.
-DEDUP_DELAY = "1 hour"
-LANDING_TIME = "landed_at"
 
-STAGED = T.StructType([
-    T.StructField("log_seq", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("log_date", T.DateType()),
-])
-
-
-def staged_records(records: DataFrame, dedup_delay: str = DEDUP_DELAY, dedup_time: str = LANDING_TIME) -> DataFrame:
-    """Streaming records, one per log_seq, classified and stamped."""
-    once = records.withWatermark(dedup_time, dedup_delay).dropDuplicatesWithinWatermark(["log_seq"])
-    c = L.classify(once)
-    return c.select(
-        "log_seq", "accepted", "topic", "ts", "value",
-        F.when(F.col("reason") == L.REASON_MALFORMED, F.col("reason")).alias("reason"),
-        F.when(F.col("reason") == L.REASON_MALFORMED, F.col("body")).alias("body"),
-        "log_date")
-
-
-def start_staging(records: DataFrame, paths: LogCollectionPaths, checkpoints: str,
-                  dedup_delay: str = DEDUP_DELAY, dedup_time: str = LANDING_TIME,
-                  trigger: dict | None = None) -> StreamingQuery:
-    return stream_to_files(staged_records(records, dedup_delay, dedup_time), paths.records,
-                           f"{checkpoints}/staging", "log_date", trigger=trigger)
-
-
-def start_outputs(spark: SparkSession, paths: LogCollectionPaths, checkpoints: str,
-                  trigger: dict | None = None) -> list[StreamingQuery]:
-    """Archive, topic and rejects sinks fed from the staged table."""
-    staged = spark.readStream.schema(STAGED).parquet(paths.records)
-    accepted = staged.where("accepted")
-    return [
-        stream_to_files(accepted.select("value", "log_date"), paths.archive, f"{checkpoints}/archive",
-                        "log_date", fmt="text", trigger=trigger),
-        stream_to_files(accepted.select("value", "topic"), paths.topics, f"{checkpoints}/topics",
-                        "topic", fmt="text", trigger=trigger),
-        stream_to_files(staged.where(F.col("reason").isNotNull()).select("log_seq", "reason", "body"),
-                        paths.rejects, f"{checkpoints}/rejects", trigger=trigger),
-    ]
+def start_log_collection(records: DataFrame, paths: LogCollectionPaths, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Stamp, archive, route and reject log records as they land."""
+    return stream_to_job(records, lambda batch: collect_logs_job(batch.sparkSession, batch, paths), checkpoint, trigger)
 
 
 def read_collected(spark: SparkSession, paths: LogCollectionPaths) -> DataFrame:
-    """Accepted records as committed by the staging sink."""
-    staged = spark.read.schema(STAGED).parquet(paths.records)
-    return staged.where("accepted").select("log_seq", "topic", "log_date", "ts", "value")
+    """All accepted records collected so far."""
+    stored = spark.read.schema("log_seq long, topic string, log_date date, ts long, value string, accepted boolean").parquet(paths.records)
+    return stored.where("accepted").select("log_seq", "topic", "log_date", "ts", "value")

@@ -2,23 +2,20 @@
 
 Cleansing is stateless: each micro-batch of order messages is decoded, validated and
 appended to the order table (partitioned by creation day) or to the rejects, each sink
-exactly once across restarts.  Change capture de-duplicates entries read twice by
-``entry_seq`` before publishing (copies read within ``dedup_delay`` count once; no entry is
-too late).
+exactly once across restarts.  Changes go through the batch jobs, which keep an entry once
+however often and far apart it is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscope.operators import changes as C
 from shopscope.operators import orders as O
-from shopscope.sinks.files import stream_snapshot, stream_to_files
-from shopscope.sources.tables import with_landing_time
-
-ENTRY_DEDUP_DELAY = "1 day"
+from shopscope.plans.changes import change_capture_job, changes_to_orders_job
+from shopscope.sinks.files import stream_snapshot, stream_to_files, stream_to_job
 
 
 def start_order_cleansing(msgs: DataFrame, orders_path: str, rejects_path: str, checkpoints: str,
@@ -42,41 +39,20 @@ def start_order_amount_by_hour(msgs: DataFrame, snapshot_path: str, checkpoint:
     return stream_snapshot(sums, snapshot_path, checkpoint, "create_date", trigger=trigger)
 
 
-def kept_insert_entries(changes: DataFrame, database: str, table: str,
-                        dedup_delay: str = ENTRY_DEDUP_DELAY) -> DataFrame:
-    kept = changes.where(
-        (F.col("entry_type") == C.ROW_DATA) & (F.col("db_name") == database) & (F.col("table_name") == table)
-        & (F.col("event_type") == C.INSERT))
-    return with_landing_time(kept).withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["entry_seq"])
-
-
-def start_change_capture(changes: DataFrame, messages_path: str, checkpoint: str,
+def start_change_capture(changes: DataFrame, messages_path: str, topic_path: str, checkpoint: str,
                          database: str = C.DEFAULT_DATABASE, table: str = C.DEFAULT_TABLE,
-                         dedup_delay: str = ENTRY_DEDUP_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    rows = C.explode_rows(kept_insert_entries(changes, database, table, dedup_delay))
-    messages = rows.select("entry_seq", "row_no", C.image_to_json(F.col("after")).alias("message"))
-    return stream_to_files(messages, messages_path, checkpoint, trigger=trigger)
-
-
-def start_message_topic(spark: SparkSession, messages_path: str, topic_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Publish the captured messages, read back from their table as a stream, to the
-    order topic's offline folder (one JSON text line per message)."""
-    messages = spark.readStream.schema("entry_seq long, row_no int, message string").parquet(messages_path)
-    return stream_to_files(messages.select("message"), topic_path, checkpoint, fmt="text", trigger=trigger)
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Publish inserted rows to the order topic's folder as they are read."""
+    return stream_to_job(changes, lambda batch: change_capture_job(batch.sparkSession, batch, messages_path, topic_path, database, table),
+                         checkpoint, trigger)
 
 
-def start_changes_to_orders(changes: DataFrame, orders_path: str, rejects_path: str, checkpoints: str,
+def start_changes_to_orders(changes: DataFrame, orders_path: str, rejects_path: str, checkpoint: str,
                             database: str = C.DEFAULT_DATABASE, table: str = C.DEFAULT_TABLE,
-                            dedup_delay: str = ENTRY_DEDUP_DELAY, trigger: dict | None = None) -> list[StreamingQuery]:
-    rows = C.explode_rows(kept_insert_entries(changes, database, table, dedup_delay))
-    classified = C.classify_change_orders(rows)
-    return [
-        stream_to_files(classified.where(F.col("reason").isNull()).drop("reason"), orders_path,
-                        f"{checkpoints}/orders", "create_date", trigger=trigger),
-        stream_to_files(classified.where(F.col("reason").isNotNull()).select("entry_seq", "row_no", "reason"),
-                        rejects_path, f"{checkpoints}/rejects", trigger=trigger),
-    ]
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Bring inserted order rows straight to the order table as they are read."""
+    return stream_to_job(changes, lambda batch: changes_to_orders_job(batch.sparkSession, batch, orders_path, rejects_path, database, table),
+                         checkpoint, trigger)
 
 
 def start_topic_copy(msgs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -69,6 +69,7 @@ CASES = [
     ("brand_repurchase", purchases.brand_repurchase, purchases.BRAND_REPURCHASE_SQL),
     ("customer_value", purchases.customer_value, purchases.CUSTOMER_VALUE_SQL),
     ("stream_log_collection", streams.stream_log_collection, logs.LOG_COLLECTION_SQL),
+    ("shared_device_alerts", streams.shared_device_alerts, streams.SHARED_DEVICE_ALERTS_SQL),
     ("stream_order_cleansing", streams.stream_order_cleansing, orders.ORDER_CLEANSING_SQL),
     ("stream_order_amount_by_hour", streams.stream_order_amount_by_hour, reports.ORDER_AMOUNT_BY_DAY_HOUR_SQL),
     ("stream_change_capture", streams.stream_change_capture, changes.CHANGE_CAPTURE_SQL),

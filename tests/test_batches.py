@@ -19,7 +19,7 @@ from shopscope.plans import changes as PC
 from shopscope.plans import logs as PL
 from shopscope.plans import orders as PO
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import stream_table, with_landing_time
+from shopscope.sources.tables import stream_table
 from shopscope.sources.topics import stamped_records, text_topic_stream
 from shopscope.streaming import actives as SA
 from shopscope.streaming import logs as SL
@@ -146,7 +146,9 @@ def test_columns_that_get_the_same_key(spark):
     assert [r.json for r in C.change_to_json(rows).collect()] in (['{"userId":"1","area":null}'], ['{"userId":"1"}'])
 
 
-def test_pages_hold_every_tied_row_once(spark):
+@pytest.mark.parametrize("top_rows", [30, S.TOP_ROWS])  # deeper pages are cut from the whole ranking
+def test_pages_hold_every_tied_row_once(spark, monkeypatch, top_rows):
+    monkeypatch.setattr(S, "TOP_ROWS", top_rows)
     rows = sale_rows(spark, [dict(sku_name="same name", order_count=i) for i in range(60)]).repartition(7)
     found = [r.order_count for page in range(1, 8) for r in S.page(rows, "name", page, 9).collect()]
     assert sorted(found) == list(range(60))
@@ -174,7 +176,7 @@ def test_old_and_late_lines_survive_the_log_stream(spark, scratch):
             os.utime(os.path.join(folder, name), (0, 0))  # files dated 1970
     source = spark.readStream.schema(app_logs(spark, []).schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
     paths = PL.LogCollectionPaths.under(f"{scratch}/out")
-    await_all([SL.start_staging(with_landing_time(source), paths, f"{scratch}/ckpt")])
+    await_all([SL.start_log_collection(source, paths, f"{scratch}/ckpt")])
     assert sorted(r.log_seq for r in SL.read_collected(spark, paths).collect()) == [1, 2, 3]
 
 

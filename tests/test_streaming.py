@@ -14,8 +14,9 @@ from shopscope.operators import logs as L
 from shopscope.operators import orders as O
 from shopscope.plans.logs import LogCollectionPaths, read_archive
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import stream_table, with_landing_time
+from shopscope.sources.tables import stream_table
 from shopscope.streaming import actives as SA
+from shopscope.streaming import alerts as SW
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
 from shopscope.streaming.runner import await_all, rows_dropped_by_watermark
@@ -50,13 +51,9 @@ def test_log_collection_survives_restart_and_drops_copies(spark, scratch):
     ckpt = f"{scratch}/ckpt"
     land(chunks[0], landing, 0)
     land(chunks[1], landing, 1)
-    source = with_landing_time(stream_table(spark, landing, "app_logs", max_files_per_trigger=1))
-    await_all([SL.start_staging(source, paths, ckpt)])
-    await_all(SL.start_outputs(spark, paths, ckpt))
+    await_all([SL.start_log_collection(stream_table(spark, landing, "app_logs", max_files_per_trigger=1), paths, ckpt)])
     land(chunks[2], landing, 2)
-    source = with_landing_time(stream_table(spark, landing, "app_logs", max_files_per_trigger=1))
-    await_all([SL.start_staging(source, paths, ckpt)])
-    await_all(SL.start_outputs(spark, paths, ckpt))
+    await_all([SL.start_log_collection(stream_table(spark, landing, "app_logs", max_files_per_trigger=1), paths, ckpt)])
     got = sorted(tuple(r) for r in SL.read_collected(spark, paths).collect())
     want = sorted(tuple(r) for r in L.collect_logs(df).collect())
     assert got == want
@@ -148,12 +145,11 @@ def test_change_capture_stream_entry_read_twice_across_batches(spark, scratch):
     landing = f"{scratch}/landing"
     land(e1, landing, 0)
     land(e2, landing, 1)
-    await_all([SO.start_change_capture(stream_table(spark, landing, "db_changes", 1), f"{scratch}/msgs",
-                                       f"{scratch}/ckpt")])
+    for _ in range(2):
+        await_all([SO.start_change_capture(stream_table(spark, landing, "db_changes", 1), f"{scratch}/msgs", f"{scratch}/topic",
+                                           f"{scratch}/ckpt")])
     got = sorted((r["entry_seq"], r["row_no"]) for r in spark.read.parquet(f"{scratch}/msgs").collect())
     assert got == [(1, 0), (2, 0), (2, 1)]
-    await_all([SO.start_message_topic(spark, f"{scratch}/msgs", f"{scratch}/topic", f"{scratch}/ckpt_topic")])
-    await_all([SO.start_message_topic(spark, f"{scratch}/msgs", f"{scratch}/topic", f"{scratch}/ckpt_topic")])
     lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/topic").collect()]
     assert len(lines) == 3 and all(m["id"] == "1" for m in lines)
     want = C.change_capture(e1.unionByName(e2)).count()
@@ -206,3 +202,21 @@ def test_archive_rebuild_recovers_what_the_stream_dropped(spark, scratch):
     PL.collect_logs_job(spark, everything, paths)
     rebuilt = PA.rebuild_dau_from_archive_job(spark, paths.archive, f"{scratch}/batch_dau", ["2024-03-01"])
     assert {(str(r["log_date"]), r["mid"]) for r in rebuilt.collect()} == {("2024-03-01", "a"), ("2024-03-01", "d")}
+
+
+def test_alerts_follow_the_accounts_of_a_device(spark, scratch):
+    line = '{"mid":"%s","uid":%s}'
+    first = app_logs(spark, [(1, "2024-03-01 10:00:30", line % ("a", 1)), (2, "2024-03-01 10:04:00", line % ("a", '"2"')),
+                             (3, "2024-03-01 10:04:59", line % ("a", '"3"')), (3, "2024-03-01 10:04:59", line % ("a", '"3"')),
+                             (4, "2024-03-01 10:04:00", line % ("b", 1)), (5, "2024-03-01 10:04:00", line % ("b", '""'))])
+    later = app_logs(spark, [(6, "2024-03-01 10:01:00", line % ("a", '"4"')), (7, "2024-03-01 10:05:00", line % ("b", '"2"')),
+                             (8, "2024-03-01 10:10:00", line % ("b", '"3"'))])
+
+    def alerts():
+        await_all([SW.start_shared_device_alerts(stream_table(spark, f"{scratch}/landing", "app_logs", 1), f"{scratch}/alerts", f"{scratch}/ckpt")])
+        return sorted((r.mid, f"{r.window_start:%H:%M}", r.accounts) for r in SW.read_alerts(spark, f"{scratch}/alerts").collect())
+
+    land(first, f"{scratch}/landing", 0)
+    assert alerts() == [("a", "10:00", 3)]
+    land(later, f"{scratch}/landing", 1)
+    assert alerts() == alerts() == [("a", "10:00", 4), ("a", "10:01", 3)]

@@ -175,5 +175,6 @@ def benchmark_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_benchmark_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no window of any benchmark item."""
-    return find_benchmark_overlap(documents, benchmark).where("overlap.n_hit = 0").select(*documents.columns)
+    """The documents that hold no window of any benchmark item, with all their columns."""
+    rows = documents.select("text", F.struct("*").alias("row"))
+    return find_benchmark_overlap(rows, benchmark).where("overlap.n_hit = 0").select("row.*")

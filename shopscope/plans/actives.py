@@ -27,7 +27,7 @@ from shopscope.runtime import fresh_dir
 from shopscope.sinks.files import (batch_name, finish_batch, not_in_other_batches, read_batch, replace_batch,
                                    replace_partitions, settle_batch, start_batch, unsettled_batches, write_table)
 from shopscope.sources.served import read_served
-from shopscope.sources.tables import read_table
+from shopscope.sources.tables import path_exists, read_table
 
 
 def build_dau_job(spark: SparkSession, records: DataFrame, dau_path: str, rejects_path: str) -> DataFrame:
@@ -40,8 +40,8 @@ def build_dau_job(spark: SparkSession, records: DataFrame, dau_path: str, reject
 
 def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame, dau_path: str,
                         seen_out_path: str) -> DataFrame:
-    """Add devices counted neither in ``seen`` nor in the dau table, then write the extended
-    set dump, one folder per set key; returns the added rows.
+    """Add devices counted neither in ``seen`` nor in the dau table, then extend the set dump at
+    ``seen_out_path`` by all members that it lacks; returns the added rows.
 
     The new rows are first staged in a folder of this run, so that the stored rows and the
     devices marked seen are the same rows.  Each device has one row a day however often and
@@ -60,7 +60,10 @@ def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame
     updated = seen.select("set_key", "member")
     for stored in (rows, *(read_batch(spark, dau_path, schemas.DAU, other) for other in unmarked)):
         updated = updated.unionByName(A.set_members(stored.select("log_date", "mid")))
-    replace_partitions(updated.dropDuplicates(["set_key", "member"]), seen_out_path, "set_key")
+    updated = updated.dropDuplicates(["set_key", "member"])
+    if path_exists(spark, seen_out_path):
+        updated = updated.join(read_seen_dump(spark, seen_out_path), ["set_key", "member"], "left_anti")
+    replace_batch(updated, seen_out_path, "set_key", batch)
     for other in unmarked:
         settle_batch(spark, dau_path, other)
     finish_batch(spark, dau_path, run)

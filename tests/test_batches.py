@@ -95,6 +95,7 @@ def test_incremental_runs_count_a_device_once(spark, scratch):
     for batch, dump in ((0, "one"), (0, "one"), (1, "two"), (0, "two"), (1, "one"), (2, "one")):
         PA.incremental_dau_job(spark, logs[batch], seen, f"{scratch}/dau", f"{scratch}/{dump}")
     assert sorted(r.mid for r in read_served(spark, f"{scratch}/dau", "dau").collect()) == ["a", "b"]
+    assert sorted(r.member for r in PA.read_seen_dump(spark, f"{scratch}/one").collect()) == ["a", "b", "x"]
 
 
 def test_devices_of_a_run_that_ended_early_are_marked_seen(spark, scratch, monkeypatch):
@@ -104,7 +105,7 @@ def test_devices_of_a_run_that_ended_early_are_marked_seen(spark, scratch, monke
     seen = spark.createDataFrame([("dau:2024-03-01", "x")], "set_key string, member string")
     rows = [(1, "2024-03-01 10:00:00", START % "a"), (2, "2024-03-01 11:00:00", START % "b")]
     with monkeypatch.context() as m:
-        m.setattr(PA, "replace_partitions", fail)
+        m.setattr(PA.A, "set_members", fail)
         with pytest.raises(OSError):
             PA.incremental_dau_job(spark, app_logs(spark, rows[:1]), seen, f"{scratch}/dau", f"{scratch}/seen")
     PA.incremental_dau_job(spark, app_logs(spark, rows[1:]), seen, f"{scratch}/dau", f"{scratch}/seen")

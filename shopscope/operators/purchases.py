@@ -50,10 +50,11 @@ def brand_repurchase(sales: DataFrame) -> DataFrame:
 def _fifth(customers: DataFrame, measure: str, customer_count: int) -> Column:
     """Score of a measure: 1 and one more for each fifth of the customers that lies below it.
 
-    The borders between the fifths are single customers of the distributed ranking.
+    The borders between the fifths are single customers of the distributed ranking, in which
+    those with equal measures are spread out by their id.
     """
     places = [-(-step * customer_count // SCORE_STEPS) for step in range(1, SCORE_STEPS)]
-    ranked = global_rank(customers.select(measure), [F.col(measure)])
+    ranked = global_rank(customers.select(measure, "user_id"), [F.col(measure), F.col("user_id")])
     border = {r["rank"]: r[measure] for r in ranked.where(F.col("rank").isin(places)).collect()}
     return sum((F.when(F.col(measure) > F.lit(border[place]), 1).otherwise(0) for place in places if place in border), F.lit(1)).cast("int")
 

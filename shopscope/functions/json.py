@@ -51,11 +51,30 @@ def is_number(v: Column, key: str) -> Column:
     )
 
 
-def with_key(obj: Column, key: str, value: Column) -> Column:
+def with_key(obj: Column, key: str, value: Column, source: Column) -> Column:
     """JSON text of the object map with ``key`` set to ``value``; other keys keep their
-    values and JSON types."""
+    values and JSON types.
+
+    ``source`` is the text that the object was parsed from.  A VARIANT holds integers of up to
+    38 digits, so objects with longer ones take the values other than strings from this text.
+    """
     kept = F.map_filter(obj, lambda k, _: k != F.lit(key))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant"))))
+    new = F.create_map(F.lit(key), value.cast("variant"))
+    sent = F.map_entries(F.from_json(source, "map<string,string>"))
+
+    def member(k: Column, v: Column) -> Column:
+        as_sent = F.element_at(F.filter(sent, lambda entry: entry["key"] == k), -1)["value"]
+        is_text = F.schema_of_variant(v) == "STRING"
+        pair = F.to_json(F.create_map(k, v))
+        # {"key":value} with the value replaced; a null in its place fixes where it starts
+        head = F.to_json(F.create_map(k, F.lit(None).cast("string")), {"ignoreNullFields": "false"})
+        return F.when(is_text | as_sent.isNull(), F.substr(pair, F.lit(2), F.length(pair) - 2)).otherwise(
+            F.concat(F.substr(head, F.lit(2), F.length(head) - 6), as_sent))
+
+    members = F.transform(F.map_entries(F.map_concat(kept, new)), lambda e: F.when(
+        e["key"] == F.lit(key), F.concat(F.lit(f'"{key}":'), value.cast("string"))).otherwise(member(e["key"], e["value"])))
+    return F.when(source.rlike(r"\d{39}"), F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))).otherwise(
+        F.to_json(F.map_concat(kept, new)))
 
 
 def parse_fields(df: DataFrame, text_col: str, keep: list[str], fields: Callable[[Column], list[Column]]) -> DataFrame:

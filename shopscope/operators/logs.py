@@ -67,7 +67,7 @@ def classify(records: DataFrame) -> DataFrame:
         "log_seq", "received_at", "ts", "log_date",
         accepted.alias("accepted"),
         F.when(accepted, F.when(F.col("startup"), F.lit(STARTUP_TOPIC)).otherwise(F.lit(EVENT_TOPIC))).alias("topic"),
-        F.when(accepted, J.with_key(F.col("obj"), "ts", F.col("ts"))).alias("value"),
+        F.when(accepted, J.with_key(F.col("obj"), "ts", F.col("ts"), F.col("body"))).alias("value"),
         F.when(~accepted, F.lit(REASON_MALFORMED))
         .when(F.col("startup") & ~F.col("device"), F.lit(REASON_NO_DEVICE)).alias("reason"),
         "body",

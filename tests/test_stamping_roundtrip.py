@@ -16,7 +16,7 @@ def _value(rng: random.Random, depth: int):
     if kind == 1:
         return rng.choice([True, False])
     if kind == 2:
-        return rng.choice([0, -1, 7, 2**53 + 1, 12345678901234567890123])
+        return rng.choice([0, -1, 7, 2**53 + 1, 12345678901234567890123, -(10**38 + 7), 3**200])
     if kind == 3:
         return rng.choice([1.5, -0.25, 1e-7, 3.14159, 1e300])
     if kind == 4:

@@ -19,7 +19,7 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_orders(read_table(spark, tables_dir, "order_msgs"))
+    return cleanse_orders(read_table(spark, tables_dir, "order_msgs"), fields=["id", "user_id", "create_time", "total_amount"])
 
 
 def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def brand_repurchase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    orders = classify_orders(read_table(spark, tables_dir, "order_msgs"), keep=("msg_ts",)).where(F.col("reason").isNull())
+    msgs = read_table(spark, tables_dir, "order_msgs")
+    orders = classify_orders(msgs, keep=("msg_ts",), fields=["id", "user_id", "total_amount"]).where(F.col("reason").isNull())
     return P.customer_value(orders)
 
 

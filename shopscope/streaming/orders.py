@@ -33,7 +33,7 @@ def start_order_amount_by_hour(msgs: DataFrame, snapshot_path: str, checkpoint:
                                trigger: dict | None = None) -> StreamingQuery:
     """Keep the amount per creation day and hour current (orders arriving days late still
     count in their own hour: the aggregate keeps every (day, hour) group)."""
-    orders = O.cleanse_orders(msgs)
+    orders = O.cleanse_orders(msgs, fields=["total_amount"])
     sums = orders.groupBy("create_date", "create_hour").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("order_amount"))
     return stream_snapshot(sums, snapshot_path, checkpoint, "create_date", trigger=trigger)

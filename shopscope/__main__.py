@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
 
     cmd("collect-logs", "stamp, archive, route and reject landed logs", "logs", "out")
     cmd("build-dau", "write the dau table from landed logs", "logs", "dau", "rejects")
-    cmd("incremental-dau", "append unseen devices and extend the seen sets", "logs", "seen", "dau", "seen-out")
+    cmd("incremental-dau", "append unseen devices and extend the seen sets (those of --seen, or of earlier runs)",
+        "logs", "dau", "seen-out", optional=("seen",))
     cmd("rebuild-dau", "rebuild dau days from the log archive", "archive", "dau", optional=("days",))
     cmd("cleanse-orders", "order topic messages to the order table", "msgs", "orders", "rejects")
     cmd("capture-changes", "inserted order rows to order messages", "changes", "messages", "topic",
@@ -80,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         actives.build_dau_job(spark, read_path(spark, args.logs, "app_logs"), args.dau, args.rejects)
     elif c == "incremental-dau":
         actives.incremental_dau_job(spark, read_path(spark, args.logs, "app_logs"),
-                                    read_path(spark, args.seen, "seen_devices"), args.dau, args.seen_out)
+                                    args.seen and read_path(spark, args.seen, "seen_devices"), args.dau, args.seen_out)
     elif c == "rebuild-dau":
         actives.rebuild_dau_from_archive_job(spark, args.archive, args.dau, _days(args.days))
     elif c == "cleanse-orders":

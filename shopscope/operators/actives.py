@@ -34,33 +34,34 @@ def _may_be_startup(body: F.Column) -> F.Column:
     return body.contains(STARTUP_TOPIC) | body.contains("\\u")
 
 
-def startup_messages(records: DataFrame) -> DataFrame:
+def startup_messages(records: DataFrame, attributes: Iterable[str] = ATTRIBUTES) -> DataFrame:
     """Every startup message, usable or not.
 
-    Columns: log_seq, received_at, ts, has_mid, mid, uid, appid, area, os, ch, vs, log_type.
+    Columns: log_seq, received_at, ts, has_mid, mid, the attributes asked for, log_type.
+    Only these are decoded.
     """
     candidates = records.where(_may_be_startup(F.col("body")))
     fields = J.parse_fields(candidates, "body", ["log_seq", "received_at"], lambda v: [
         is_startup(v).alias("is_startup"),
         has_device(v).alias("has_mid"),
         J.text(v, "mid").alias("mid"),
-        *[J.text(v, a).alias(a) for a in ATTRIBUTES],
+        *[J.text(v, a).alias(a) for a in attributes],
         J.text(v, "type").alias("log_type"),
     ])
     return fields.where("is_startup").select(
         "log_seq", "received_at", epoch_millis(F.col("received_at")).alias("ts"), "has_mid", "mid",
-        *ATTRIBUTES, "log_type")
+        *attributes, "log_type")
 
 
-def startups(records: DataFrame, zone: str = "UTC") -> DataFrame:
+def startups(records: DataFrame, zone: str = "UTC", attributes: Iterable[str] = ATTRIBUTES) -> DataFrame:
     """Usable startups (non-empty string ``mid``) with their day in ``zone``.
 
-    Columns: log_seq, ts, log_date, mid, uid, appid, area, os, ch, vs, log_type.
+    Columns: log_seq, ts, log_date, mid, the attributes asked for, log_type.
     Copies of a record are not removed here.
     """
     day, _, _ = instant_parts(F.col("received_at"), zone)
-    return startup_messages(records).where("has_mid").select(
-        "log_seq", "ts", day.alias("log_date"), "mid", *ATTRIBUTES, "log_type")
+    return startup_messages(records, attributes).where("has_mid").select(
+        "log_seq", "ts", day.alias("log_date"), "mid", *attributes, "log_type")
 
 
 def decode_startups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,14 +77,14 @@ def decode_startups(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def startup_rejects(records: DataFrame) -> DataFrame:
     """Startup messages without a usable device id: log_seq, reason, log_date (UTC)."""
     day, _, _ = instant_parts(F.col("received_at"))
-    return one_per_record(startup_messages(records).where(~F.col("has_mid")).select(
+    return one_per_record(startup_messages(records, ()).where(~F.col("has_mid")).select(
         "log_seq", F.lit(REASON_NO_DEVICE).alias("reason"), day.alias("log_date")))
 
 
 def startup_time_parts(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Day, 'HH' and 'HH:mm' of each startup record's arrival time in ``zone``."""
     day, hour, minute = instant_parts(F.col("received_at"), zone)
-    return one_per_record(startup_messages(records).select(
+    return one_per_record(startup_messages(records, ()).select(
         "log_seq", "ts", day.alias("log_date"), hour.alias("log_hour"), minute.alias("log_hour_minute")))
 
 
@@ -136,20 +137,27 @@ def unseen(rows: DataFrame, seen_pairs: DataFrame) -> DataFrame:
 
 def unseen_startups(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Startup records of devices not yet in their own day's seen set, repeats kept."""
-    starts = one_per_record(startups(records).select("log_seq", "log_date", "mid", "ts"))
+    starts = one_per_record(startups(records, attributes=()).select("log_seq", "log_date", "mid", "ts"))
     return unseen(starts, seen_devices_load(seen)).select("log_seq", "log_date", "mid", "ts")
 
 
+def _set_key() -> F.Column:
+    return F.concat(F.lit(SEEN_KEY_PREFIX), F.date_format("log_date", "yyyy-MM-dd")).alias("set_key")
+
+
+def set_keys(days: DataFrame) -> DataFrame:
+    """The names of the days' sets in the dump: 'dau:<day>'."""
+    return days.select(_set_key())
+
+
 def set_members(pairs: DataFrame) -> DataFrame:
-    """(log_date, mid) pairs as rows of the set dump: set_key 'dau:<day>', member."""
-    return pairs.select(
-        F.concat(F.lit(SEEN_KEY_PREFIX), F.date_format("log_date", "yyyy-MM-dd")).alias("set_key"),
-        F.col("mid").alias("member"))
+    """(log_date, mid) pairs as rows of the set dump: set_key, member."""
+    return pairs.select(_set_key(), F.col("mid").alias("member"))
 
 
 def seen_devices_update(seen: DataFrame, records: DataFrame) -> DataFrame:
     """The set dump extended with every device that had a startup on a day."""
-    pairs = startups(records).select("log_date", "mid")
+    pairs = startups(records, attributes=()).select("log_date", "mid")
     return seen.select("set_key", "member").unionByName(set_members(pairs)).dropDuplicates(["set_key", "member"])
 
 

@@ -86,7 +86,7 @@ def channel_turnover(records: DataFrame, orders: DataFrame, zone: str = SHOP_ZON
     minute, and beyond that only the last startup of each minute counts.  Users without id match
     nothing and are never put in order.
     """
-    found = one_per_record(startups(records).where("ch IS NOT NULL AND uid <> ''").select("log_seq", "ts", "uid", "ch"))
+    found = one_per_record(startups(records, attributes=("uid", "ch")).where("ch IS NOT NULL AND uid <> ''").select("log_seq", "ts", "uid", "ch"))
     minute = F.col("ts") - F.pmod("ts", F.lit(60_000))
     starts = found.select(F.col("uid").alias("user"), minute.alias("minute"), "ts", F.struct("ts", "log_seq", "ch").alias("start"))
     moment = F.unix_millis(F.to_timestamp(F.concat(F.substring("create_time", 1, 19), F.lit(zone)), "yyyy-MM-dd HH:mm:ssXXX"))

@@ -32,7 +32,7 @@ def _days(records: DataFrame, first: _dt.date, last: _dt.date | None = None) ->
 
 def _first_ts_per_device(records: DataFrame) -> DataFrame:
     """(log_date, mid, ts) of each device's earliest startup per UTC day."""
-    return startups(records).groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+    return startups(records, attributes=()).groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
 
 
 def _hour(ts_col: str = "ts"):
@@ -43,7 +43,7 @@ def _hour(ts_col: str = "ts"):
 def dau_total(records: DataFrame, day: str | _dt.date) -> DataFrame:
     """One row: the day and its number of distinct devices with a startup (0 if none)."""
     d = parse_day(day)
-    starts = startups(_days(records, d)).where(F.col("log_date") == F.lit(d))
+    starts = startups(_days(records, d), attributes=()).where(F.col("log_date") == F.lit(d))
     counted = starts.agg(F.count_distinct("mid").alias("dau"))
     return counted.select(F.lit(d).alias("day"), F.col("dau").cast("long").alias("dau"))
 
@@ -70,7 +70,7 @@ def dau_hourly_vs_yesterday(records: DataFrame, day: str | _dt.date) -> DataFram
 
 def dau_daily_series(records: DataFrame) -> DataFrame:
     """Distinct devices per UTC day with startups."""
-    return startups(records).groupBy("log_date").agg(F.count_distinct("mid").cast("long").alias("dau"))
+    return startups(records, attributes=()).groupBy("log_date").agg(F.count_distinct("mid").cast("long").alias("dau"))
 
 
 def dau_by_dimension(records: DataFrame, dimension: str) -> DataFrame:
@@ -90,7 +90,7 @@ def device_sketches(starts: DataFrame, *keys: str, lg_k: int = APPROX_LG_K) -> D
 
 def approx_dau_by_day(records: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
     """Estimated distinct devices per day."""
-    return device_sketches(startups(records), "log_date", lg_k=lg_k).select(
+    return device_sketches(startups(records, attributes=()), "log_date", lg_k=lg_k).select(
         "log_date", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"))
 
 
@@ -99,7 +99,7 @@ def approx_dau_by_dimension(records: DataFrame, dimension: str, lg_k: int = APPR
     every value its startups carried that day)."""
     if dimension not in DIMENSIONS:
         raise ValueError(f"dimension must be one of {DIMENSIONS}, got {dimension!r}")
-    rows = startups(records).withColumn("value", F.col(dimension))
+    rows = startups(records, attributes=[dimension]).withColumn("value", F.col(dimension))
     return device_sketches(rows, "log_date", "value", lg_k=lg_k).select(
         "log_date", "value", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"))
 

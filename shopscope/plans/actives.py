@@ -38,38 +38,49 @@ def build_dau_job(spark: SparkSession, records: DataFrame, dau_path: str, reject
     return read_served(spark, dau_path, "dau")
 
 
-def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame, dau_path: str,
+def incremental_dau_job(spark: SparkSession, records: DataFrame, seen: DataFrame | None, dau_path: str,
                         seen_out_path: str) -> DataFrame:
     """Add devices counted neither in ``seen`` nor in the dau table, then extend the set dump at
     ``seen_out_path`` by all members that it lacks; returns the added rows.
 
-    The new rows are first staged in a folder of this run, so that the stored rows and the
+    Without ``seen`` the job goes on from the dump at ``seen_out_path``, if there is one, and
+    reads only the sets of the days that have new logs.  The new rows are first staged in a folder of this run, so that the stored rows and the
     devices marked seen are the same rows.  Each device has one row a day however often and
     with whatever dumps the job runs.  If a run ends after storing rows, the next one marks
     their devices too.
     """
     batch = batch_name(records, "log_seq")
     staged = fresh_dir(spark, "new-devices")
-    fresh = A.dau_incremental(records, seen)
-    days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
+    days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date")).distinct()
+    dump = (read_seen_dump(spark, seen_out_path) if path_exists(spark, seen_out_path)
+            else spark.createDataFrame([], schemas.SEEN_DEVICES))
+    fresh = A.dau_incremental(records, _same_sets(dump, A.set_keys(days)) if seen is None else seen)
     write_table(not_in_other_batches(fresh, dau_path, "log_date", ["mid"], batch, days), staged)
     rows = spark.read.schema(schemas.DAU).parquet(staged)
     unmarked = [other for other in unsettled_batches(spark, dau_path) if other != batch]
     run = start_batch(spark, dau_path, batch)
     replace_batch(rows, dau_path, "log_date", batch)
-    updated = seen.select("set_key", "member")
-    for stored in (rows, *(read_batch(spark, dau_path, schemas.DAU, other) for other in unmarked)):
-        updated = updated.unionByName(A.set_members(stored.select("log_date", "mid")))
-    updated = updated.dropDuplicates(["set_key", "member"])
-    if path_exists(spark, seen_out_path):
-        updated = updated.join(read_seen_dump(spark, seen_out_path), ["set_key", "member"], "left_anti")
-    replace_batch(updated, seen_out_path, "set_key", batch)
+    members = A.set_members(rows)
+    for other in unmarked:
+        members = members.unionByName(A.set_members(read_batch(spark, dau_path, schemas.DAU, other)))
+    if seen is None:
+        dump = _same_sets(dump, members)
+    else:
+        members = members.unionByName(seen.select("set_key", "member"))
+    missing = members.dropDuplicates(["set_key", "member"]).join(dump, ["set_key", "member"], "left_anti")
+    # Named for the run: a repeated batch must not replace members that it marked before.
+    replace_batch(missing, seen_out_path, "set_key", run)
     for other in unmarked:
         settle_batch(spark, dau_path, other)
     finish_batch(spark, dau_path, run)
     return rows
 
 
+def _same_sets(dump: DataFrame, sets: DataFrame) -> DataFrame:
+    """The part of a dump that holds the same sets (one a day); other folders are not read."""
+    return dump.where(F.col("set_key").isin([row[0] for row in sets.select("set_key").distinct().collect()]))
+
+
 def read_seen_dump(spark: SparkSession, path: str) -> DataFrame:
     """A set dump written by ``incremental_dau_job`` (one folder per set key)."""
     return spark.read.schema(schemas.SEEN_DEVICES).parquet(path).select("set_key", "member")

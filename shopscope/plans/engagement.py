@@ -27,7 +27,7 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.device_retention(startups(_logs(spark, tables_dir)))
+    return E.device_retention(startups(_logs(spark, tables_dir), attributes=()))
 
 
 def event_routing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

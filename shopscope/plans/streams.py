@@ -21,7 +21,7 @@ from shopscope.streaming import actives as SA
 from shopscope.streaming import alerts as SW
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
-from shopscope.streaming.runner import await_all, rows_dropped_by_watermark
+from shopscope.streaming.runner import LateRows, await_all
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,9 +38,14 @@ def stream_log_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_stream_dau(spark: SparkSession, tables_dir: str, root: str) -> str:
     """Run the dau stream; beside the table, record how many startups it dropped as too late."""
     dau = f"{root}/dau"
-    query = SA.start_dau(_stream(spark, tables_dir, "app_logs"), dau, f"{root}/checkpoints/dau")
-    await_all([query])
-    late = spark.createDataFrame([(rows_dropped_by_watermark(query),)], "rows_dropped_by_watermark long")
+    late_rows = LateRows()
+    spark.streams.addListener(late_rows)
+    try:
+        query = SA.start_dau(_stream(spark, tables_dir, "app_logs"), dau, f"{root}/checkpoints/dau")
+        await_all([query])
+        late = spark.createDataFrame([(late_rows.of_ended(query),)], "rows_dropped_by_watermark long")
+    finally:
+        spark.streams.removeListener(late_rows)
     write_table(late, f"{root}/late_rows")
     return dau
 

@@ -113,6 +113,29 @@ def test_devices_of_a_run_that_ended_early_are_marked_seen(spark, scratch, monke
     assert sorted(r.member for r in PA.read_seen_dump(spark, f"{scratch}/seen").collect()) == ["a", "b", "x"]
 
 
+def test_incremental_runs_go_on_from_their_own_dump(spark, scratch, monkeypatch):
+    seen = spark.createDataFrame([("dau:2024-03-01", "x"), ("dau:2024-02-01", "old")], "set_key string, member string")
+    dau, dump = f"{scratch}/dau", f"{scratch}/seen"
+    first = app_logs(spark, [(1, "2024-03-01 10:00:00", START % "a")])
+    second = app_logs(spark, [(2, "2024-03-01 11:00:00", START % "x"), (3, "2024-03-01 12:00:00", START % "c")])
+    third = app_logs(spark, [(4, "2024-03-02 10:00:00", START % "a"), (5, "2024-03-01 13:00:00", START % "c")])
+    PA.incremental_dau_job(spark, first, seen, dau, dump)
+    with monkeypatch.context() as m:
+        m.setattr(PA.A, "set_members", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):  # rows stored, devices not marked
+            PA.incremental_dau_job(spark, second, None, dau, dump)
+    # The first batch runs again and marks the second's device; its own device stays marked.
+    PA.incremental_dau_job(spark, first, None, dau, dump)
+    marked = [("dau:2024-02-01", "old"), *(("dau:2024-03-01", m) for m in "acx")]
+    assert sorted(map(tuple, PA.read_seen_dump(spark, dump).collect())) == marked
+    assert [(str(r.log_date), r.mid) for r in PA.incremental_dau_job(spark, third, None, dau, dump).collect()] == [("2024-03-02", "a")]
+    assert sorted(map(tuple, PA.read_seen_dump(spark, dump).collect())) == [*marked, ("dau:2024-03-02", "a")]
+    found = sorted((str(r.log_date), r.mid) for r in read_served(spark, dau, "dau").collect())
+    assert found == [("2024-03-01", "a"), ("2024-03-01", "c"), ("2024-03-02", "a")]
+    PA.incremental_dau_job(spark, first, None, f"{scratch}/other_dau", f"{scratch}/new_dump")
+    assert [r.member for r in PA.read_seen_dump(spark, f"{scratch}/new_dump").collect()] == ["a"]
+
+
 def test_archived_startups_of_one_instant_rank_by_their_values(spark, scratch):
     bodies = ['{"type":"startup","mid":"a","uid":"1"}', '{"type":"startup","mid":"a"}', '{"type":"startup","mid":"a","area":"x"}']
     paths = PL.LogCollectionPaths.under(f"{scratch}/logs")

@@ -19,7 +19,7 @@ from shopscope.streaming import actives as SA
 from shopscope.streaming import alerts as SW
 from shopscope.streaming import logs as SL
 from shopscope.streaming import orders as SO
-from shopscope.streaming.runner import await_all, rows_dropped_by_watermark
+from shopscope.streaming.runner import LateRows, await_all
 from tests.rows import app_logs, db_changes, image, order_msgs
 
 
@@ -73,6 +73,8 @@ def test_stream_dau_bounded_state_and_restart(spark, scratch):
     await_all([SA.start_dau(stream_table(spark, landing, "app_logs", 1), dau, ckpt)])
     for i, df in enumerate([later, after, much_later], start=1):
         land(df, landing, i)
+    late_rows = LateRows()
+    spark.streams.addListener(late_rows)
     q = SA.start_dau(stream_table(spark, landing, "app_logs", 1), dau, ckpt)
     await_all([q])
     got = [(str(r["log_date"]), r["mid"]) for r in read_served(spark, dau, "dau").collect()]
@@ -85,7 +87,9 @@ def test_stream_dau_bounded_state_and_restart(spark, scratch):
             ("2024-03-02", "c"), ("2024-03-03", "a")} <= set(got)
     # Day 03-01 is closed by the time the last file is read: its new device is dropped and reported.
     assert ("2024-03-01", "d") not in got
-    assert rows_dropped_by_watermark(q) >= 1
+    assert late_rows.of_ended(q) >= 1
+    assert late_rows.of_ended(q) == sum(op.numRowsDroppedByWatermark for p in q.recentProgress for op in p.stateOperators)
+    spark.streams.removeListener(late_rows)
     snapshot = f"{scratch}/counts"
     await_all([SA.start_dau_counts(spark, dau, snapshot, f"{scratch}/ckpt_counts")])
     await_all([SA.start_dau_counts(spark, dau, snapshot, f"{scratch}/ckpt_counts")])

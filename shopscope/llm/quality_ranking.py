@@ -2,14 +2,16 @@
 
 A Bradley-Terry model gives each document a strength, a weighted sum of its features, such
 that the better document of a pair is likelier to have the greater one.  Fitting it is a
-logistic regression on the pairs' feature differences.  The pairs come from a bounded
-sample of labelled documents.  The strength at the quantile that parts good labels from
+logistic regression on the feature differences of all pairs of a good and a bad document.
+Each step of the fit sums up the labelled documents by range of strength, so that two ranges
+stand for all pairs between them.  The strength at the quantile that parts good labels from
 bad becomes a score of 0.5.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -18,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm.common import read_documents, ship_package
+from shopscope.llm.common import read_documents, ship_package, stored
 
-#: Labelled documents that a model is fitted on, at most about; and pairs for each of them.
-SAMPLE_ROWS = 20_000
-PAIRS_PER_ROW = 8
+#: Ranges of strength by which the documents of each label are summed up.
+_RANGES = 128
+#: Standardised features are rounded to this part of 1, so that sums of their products are
+#: exact and don't depend on the order of tasks.
+_GRAIN = 1024
 _SYMBOLS, _CAPITALS, _DIGITS = b"#*$%&|<>{}[]=_~^\\@+/", bytes(range(65, 91)), b"0123456789"
 _MARKS, _SPACES = b"!?", b" \t\n\x0b\f\r"
 
@@ -59,26 +63,80 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights - self.threshold, -500, 500)))
 
 
-def fit_pairs(rows: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> QualityModel:
-    """Fit the ranking.  Without both kinds of label every document scores 0.5."""
-    better, worse = rows[good], rows[~good]
-    if not len(better) or not len(worse):
-        return QualityModel(np.zeros(rows.shape[1] if rows.ndim == 2 else len(features(b""))), 0.0)
-    rng, n = np.random.default_rng(0), PAIRS_PER_ROW * len(rows)
-    scale = rows.std(axis=0) + 1e-9
-    differences = (better[rng.integers(0, len(better), n)] - worse[rng.integers(0, len(worse), n)]) / scale
-    weights = np.zeros(rows.shape[1])
+def _moments(examples: DataFrame, weights: np.ndarray, centre: np.ndarray, scale: np.ndarray, reach: float) -> np.ndarray:
+    """By label (bad, good) and range of strength, the sum of each example's outer product with
+    itself: a one and its standardised features.  The ranges lie between -reach and reach."""
+    size = len(weights) + 1
+    shape = (2 * _RANGES, size, size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            rows = batch.column("features").flatten().to_numpy().reshape(-1, size - 1)
+            rows = np.rint((rows - centre) / scale * _GRAIN) / _GRAIN
+            part = np.clip((rows @ weights / reach + 1) * (_RANGES / 2), 0, _RANGES - 1).astype(int)
+            part += _RANGES * batch.column("good").to_numpy(zero_copy_only=False)
+            rows = np.column_stack((np.ones(len(rows)), rows))
+            for i in np.unique(part):
+                own = rows[part == i]
+                sums[i] += own.T @ own
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+
+    parts = examples.mapInArrow(run, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
+    return parts.treeAggregate(np.zeros(shape), np.add, np.add).reshape(2, _RANGES, size, size)
+
+
+def _newton_step(moments: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Step towards the least mean logistic loss over all pairs of a good and a bad example."""
+    (n_bad, bad, bad_squares), (n_good, good, good_squares) = (
+        (own[:, 0, 0], own[:, 0, 1:], own[:, 1:, 1:]) for own in (m[m[:, 0, 0] > 0] for m in moments))
+    lead = (good @ weights / n_good)[:, None] - bad @ weights / n_bad
+    wrong = 1 / (1 + np.exp(np.clip(lead, -500, 500)))
+    unsure, pairs = wrong * (1 - wrong), n_good.sum() * n_bad.sum()
+    slope = penalty * weights - ((wrong @ n_bad) @ good - (n_good @ wrong) @ bad) / pairs
+    across = good.T @ unsure @ bad
+    curve = np.tensordot(unsure @ n_bad, good_squares, 1) + np.tensordot(n_good @ unsure, bad_squares, 1) - across - across.T
+    return -np.linalg.solve(curve / pairs + penalty * np.eye(len(weights)), slope)
+
+
+def _parting_strength(strengths: DataFrame, below: int) -> float:
+    """The middle between the ``below``-th smallest strength and the next."""
+    low, high = strengths.agg(F.min("strength"), F.max("strength")).first()
+    while low < high:
+        part = F.least(F.floor((F.col("strength") - low) / (high - low) * 1000), F.lit(999))
+        parts = sorted(strengths.where(F.col("strength").between(low, high)).groupBy(part.alias("part"))
+                       .agg(F.count("*").alias("n"), F.min("strength").alias("low"), F.max("strength").alias("high")).collect())
+        upto = np.cumsum([x.n for x in parts])
+        at = int(np.searchsorted(upto, below))
+        if upto[at] == below and at + 1 < len(parts):
+            return (parts[at].high + parts[at + 1].low) / 2
+        below -= int(upto[at]) - parts[at].n
+        low, high = parts[at].low, parts[at].high
+    return low
+
+
+def fit_pairs(examples: DataFrame, penalty: float = 1e-3) -> QualityModel:
+    """Fit the ranking to all ``examples`` (good, features).  Without both kinds of label every
+    document scores 0.5."""
+    size = len(features(b""))
+    own = [F.get("features", F.lit(i)) for i in range(size)]
+    n, n_good, *measures = examples.agg(F.count("*"), F.count_if("good"), *map(F.avg, own), *map(F.stddev_pop, own)).first()
+    weights, reach = np.zeros(size), 1.0
+    if not 0 < n_good < n:
+        return QualityModel(weights, 0.0)
+    centre, scale = np.array([float(f"{x:.6g}") for x in measures]).reshape(2, size)
+    scale += 1e-9
     for _ in range(30):  # Newton's method on the mean logistic loss
-        wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        slope = penalty * weights - differences.T @ wrong / n
-        curve = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / n + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        moments = _moments(examples, weights, centre, scale, reach)
+        step = _newton_step(moments, weights, penalty)
+        weights = weights + step
+        spread = weights @ moments.sum(axis=(0, 1))[1:, 1:] @ weights / n
+        reach = max(1e-6, 6 * math.sqrt(max(0.0, spread)))
+        if np.abs(step).max() < 2e-3:  # the next would be far smaller, were it not for the ranges' width
             break
-    weights /= scale
-    strengths, bad = np.sort(rows @ weights), len(worse)
-    return QualityModel(weights, float(strengths[bad - 1:bad + 1].mean()))
+    weights = weights / scale
+    strength = F.aggregate(F.zip_with("features", F.lit(weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x)
+    return QualityModel(weights, _parting_strength(examples.select(strength.alias("strength")), n - n_good))
 
 
 def held_out() -> Column:
@@ -86,24 +144,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit a model to ``labels`` (doc_id, quality 0 or 1) of documents (doc_id, text).
+def _features(texts: pa.Array) -> pa.Array:
+    return pa.array([features(x) for x in texts.to_pylist()], pa.list_(pa.float64()))
 
-    About ``sample_rows`` labels are drawn by hash of the id.  Only they and their
-    documents' features reach the driver and the executors' join.
-    """
-    ship_package(documents.sparkSession)
-    known = labels.where(~held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-    chosen = int(min(1.0, sample_rows / max(1, known.count())) * 1_000_000)
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chosen)
-
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([features(x) for x in texts.to_pylist()], pa.list_(pa.float64()))
 
-    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("doc_id", "quality", F.arrow_udf(run, "array<double>")(F.col("text").cast("binary")).alias("features")).collect())
-    found.sort(key=lambda row: (row.doc_id, row.quality, row.features))
-    return fit_pairs(np.array([r.features for r in found]), np.array([r.quality == 1 for r in found], bool))
+def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit a model to all ``labels`` (doc_id, quality 0 or 1) of documents (doc_id, text)
+    that aren't held out."""
+    ship_package(documents.sparkSession)
+    known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("good"))
+    # Features are taken before the join, which then moves only them and no texts.
+    described = documents.where(~held_out()).select("doc_id", F.arrow_udf(_features, "array<double>")(F.col("text").cast("binary")).alias("features"))
+    return fit_pairs(stored(described.join(known, "doc_id").select("good", "features"), "quality-examples"))
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from shopscope.llm.quality_ranking import held_out, learn_quality, quality_score, without_poor_documents
+import numpy as np
+
+from shopscope.llm.quality_ranking import features, held_out, learn_quality, quality_score, without_poor_documents
 from shopscope.llm.quality_rules import CHARACTER_SHARES, COMMON_WORDS, corpus_quality_rules, judge_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +42,25 @@ def test_scores_tell_unseen_junk_from_text(spark):
     assert kept.columns == docs.columns and abs(kept.where("doc_id < 600").count() - 500) < 8
 
 
+def test_the_model_comes_from_all_pairs_of_labelled_documents(spark):
+    rng = random.Random(12)
+    rows = [(i, junk(rng) if rng.random() < (0.6 if i % 4 == 0 else 0.3) else sound(rng), int(i % 4 > 0)) for i in range(300)]
+    docs, labels = (spark.createDataFrame([(r[0], r[k]) for r in rows], f"doc_id long, {name}").repartition(3) for k, name in ((1, "text string"), (2, "quality int")))
+    learned = {r.doc_id for r in labels.where(~held_out()).collect()}
+    x, good = np.array([features(t.encode()) for i, t, _ in rows if i in learned]), np.array([q == 1 for i, _, q in rows if i in learned])
+    scale = x.std(axis=0) + 1e-9
+    differences = ((x[good][:, None] - x[~good]) / scale).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(20):
+        wrong = 1 / (1 + np.exp(differences @ weights))
+        curve = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / len(differences) + 1e-3 * np.eye(len(weights))
+        weights -= np.linalg.solve(curve, 1e-3 * weights - differences.T @ wrong / len(differences))
+    model = learn_quality(docs, labels)
+    assert np.abs(model.weights * scale - weights).max() < 0.01 * np.abs(weights).max()
+    strengths, bad = np.sort(x @ model.weights), int((~good).sum())
+    assert math.isclose(model.threshold, strengths[bad - 1:bad + 1].mean(), rel_tol=1e-9)
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

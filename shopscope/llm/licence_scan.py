@@ -274,3 +274,20 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's own licence; without a directory it can't inherit any."""
     documents = read_documents(spark, tables_dir)
     return scan_licences(documents.select("doc_id", F.lit(None).cast("string").alias("path"), "text"))
+
+
+def page_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page's licence: its own, or that of the nearest licence file above it on its site.
+
+    The path of a page is the host and path of its URL.
+    """
+    host_and_path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^?#]+)", 1)
+    path = F.nullif(F.regexp_replace(host_and_path, "^[^/]+$", "$0/"), F.lit(""))
+    pages = read_documents(spark, tables_dir, "pages")
+    files = pages.select(F.col("page_id").alias("doc_id"), path.alias("path"), F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
+    return scan_licences(files).withColumnRenamed("doc_id", "page_id")
+
+
+def corpus_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences of all documents (doc_id) and all web pages (page_id)."""
+    return document_licences(spark, tables_dir).unionByName(page_licences(spark, tables_dir), allowMissingColumns=True)

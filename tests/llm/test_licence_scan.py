@@ -3,7 +3,7 @@
 from pathlib import Path
 
 from shopscope.llm import licence_scan
-from shopscope.llm.licence_scan import document_licences, scan_licences
+from shopscope.llm.licence_scan import corpus_licences, document_licences, scan_licences
 
 MIT, GPL, APACHE = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3.", \
     "Licensed under the Apache License, Version 2.0"
@@ -58,3 +58,16 @@ def test_a_document_has_only_its_own_licence(spark, scratch):
     spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{scratch}/documents.parquet")
     found = {r.doc_id: r.licence for r in document_licences(spark, scratch).collect()}
     assert found == {i: "MIT" if i % 2 else None for i in range(400)}
+
+
+def test_pages_follow_the_licence_files_of_their_site(spark, scratch):
+    site = "https://code.example.org"  # made up, as are all pages here
+    pages = [
+        (1, f"{site}/license.html?x=/a", f"<html><p>{APACHE.replace('Apache', '<b>Apache</b>')}</p></html>", "Apache-2.0", None),
+        (2, site, "<p>home", "Apache-2.0", "code.example.org"), (3, f"{site}/lib/a/#top", None, "GPL-3.0", "code.example.org/lib"),
+        (4, f"http{site[5:]}/lib/LICENSE", GPL, "GPL-3.0", None), (5, f"{site}/lib/a/b?c=d", "", "GPL-3.0", "code.example.org/lib"),
+        (6, "https://other.example.org/lib/a", "<p>words", None, None), (7, None, f"<i>{MIT}</i>", "MIT", None), (8, f"{site}/lib/c", MIT, "MIT", None)]
+    spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([(1, MIT), (2, "words")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {(r.doc_id, r.page_id): (r.licence, r.inherited_from) for r in corpus_licences(spark, scratch).collect()}
+    assert found == {(1, None): ("MIT", None), (2, None): (None, None)} | {(None, p[0]): p[3:] for p in pages}

@@ -7,7 +7,8 @@ quicksort parts them word by word into smaller, equal and larger ones.  The size
 is a phrase's count, and parts that are too small for any frequent phrase are dropped at once.
 
 Only phrases at the two ends of a range can continue in another; their counts are added up.  Equal
-suffixes are counted before they are sent, and sent in compressed blocks.
+suffixes are counted before they are sent, and sent in compressed blocks.  Each block has its own
+list of words, and its suffixes are rows of places in that list.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,77 +33,103 @@ NO_LANGUAGE = "und"
 #: Suffixes that a task sorts at a time, and from how many one is drawn to set the ranges.
 _RANGE_SUFFIXES = 1 << 20
 _DRAWN = 1 << 14
-#: Distinct suffixes that a task counts before it sends them on.
-_HELD_SUFFIXES = 1 << 20
-#: Lower-cases A-Z, turns tabs into spaces and . , ; : ! ? and line breaks into newlines.
-_PIECES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\f\r" else c for c in range(256))
+#: Suffixes that a task counts before it sends them on.
+_HELD_SUFFIXES = 1 << 21
+#: Lower-cases A-Z and turns all that parts pieces into full stops.
+_PIECES = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
+_STOP = b"."
 
 
-def pieces_of(text: bytes | None) -> list[list[bytes]]:
-    """The words of each stretch of text between punctuation marks."""
-    return [piece.split(b" ") if b"  " not in piece and piece[:1] != b" " != piece[-1:] else list(filter(None, piece.split(b" ")))
-            for piece in (text or b"").translate(_PIECES).split(b"\n") if piece and not piece.isspace()]
-
-
-def suffixes_of(words: list[bytes]) -> list[bytes]:
-    """What follows each position of a piece, each word with a space behind it; single words are left out."""
-    text = b" ".join(words) + b" "
-    starts = list(accumulate((len(w) + 1 for w in words), initial=0))
-    ends = starts[MAX_WORDS:] + [len(text)] * (MAX_WORDS - 2)
-    return [text[a:b] for a, b in zip(starts[:-2], ends)]
+def words_and_stops(text: bytes | None) -> list[bytes]:
+    """The words of a text, and a full stop for each mark that parts pieces and at the end."""
+    return [*(text or b"").translate(_PIECES).replace(_STOP, b" . ").split(), _STOP]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their counts, and a few suffixes, evenly drawn, with the count 0."""
     def rows() -> pa.RecordBatch:
-        found = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
+        found = [(lang, word, n) for lang, words in counts.items() for word, n in words.items() if word != _STOP]
         counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.binary(), pa.int64()))], ["lang", "phrase", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found) if found else [()] * 3, (pa.string(), pa.binary(), pa.int64()))],
+                                          ["lang", "phrase", "n"])
 
     counts, place = defaultdict(Counter), _DRAWN // 2
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            for words in pieces_of(text):
-                counts[lang].update(words)
-                place += len(words)
-                if place >= _DRAWN:
-                    place -= _DRAWN
-                    counts[lang][b" ".join(words[-1 - place % len(words):][:MAX_WORDS]) + b" "] += 0
+            words = words_and_stops(text)
+            counts[lang].update(words)
+            for i in range(place, len(words), _DRAWN):
+                suffix = words[i:i + MAX_WORDS]
+                if suffix[0] != _STOP:
+                    # The space behind it tells it from a word.
+                    counts[lang][b" ".join(suffix[:suffix.index(_STOP)] if _STOP in suffix else suffix) + b" "] += 0
+            place = (place - len(words)) % _DRAWN if place < len(words) else place - len(words)
         if sum(map(len, counts.values())) > _HELD_SUFFIXES:
             yield rows()
     if counts:
         yield rows()
 
 
+def _suffixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct suffixes of two words or more in order, and how often each occurs.
+
+    ``codes`` are those of words in a row, 0 where a piece ends; shorter suffixes are filled up
+    with 0.
+    """
+    padded = np.concatenate((codes, np.zeros(MAX_WORDS, codes.dtype)))
+    starts = np.flatnonzero((codes > 0) & (padded[1:len(codes) + 1] > 0))
+    rows = np.empty((MAX_WORDS, len(starts)), codes.dtype)
+    for i in range(MAX_WORDS):
+        rows[i] = padded[starts + i]
+        if i > 1:
+            rows[i][rows[i - 1] == 0] = 0
+    rows = rows[:, np.lexsort([*(rows[i].astype(np.int64) << 32 | rows[i + 1] for i in range(MAX_WORDS - 2, -1, -2)), *rows[:MAX_WORDS % 2]])]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(starts)), bool), (rows[:, 1:] != rows[:, :-1]).any(axis=0))))
+    return rows[:, first].T, np.diff(first, append=len(starts))
+
+
 def _blocks(shared):
     """A task's suffixes in sorted blocks, one per language and range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders, counts = shared.value, defaultdict(Counter)
-        pack = zstandard.ZstdCompressor(3).compress
+        borders, held = shared.value, defaultdict(lambda: (defaultdict(count().__next__), []))
+        pack, size = zstandard.ZstdCompressor(3).compress, 0
 
         def rows() -> pa.RecordBatch:
             found = []
-            for lang, held in counts.items():
-                suffixes = sorted(held)
-                first = bisect_left(borders, (lang, b""))
-                own = [suffix for of, suffix in borders[first:bisect_left(borders, (lang + "\0", b""))]]
-                cuts = [0, *(bisect_left(suffixes, border) for border in own), len(suffixes)]
+            for lang, (places, texts) in held.items():
+                names = [_STOP, *sorted(places.keys() - {_STOP})]
+                codes = np.empty(len(names), np.int32)
+                codes[[places[name] for name in names]] = np.arange(len(names))
+                suffixes, numbers = _suffixes(codes[np.concatenate(texts)])
+
+                def words_of(row: np.ndarray) -> tuple[bytes, ...]:
+                    return tuple(names[c] for c in row if c)
+
+                first = bisect_left(borders, (lang, ()))
+                own = [suffix for of, suffix in borders[first:bisect_left(borders, (lang + "\0", ()))]]
+                cuts = [0, *(bisect_left(suffixes, border, key=words_of) for border in own), len(suffixes)]
                 for route, (a, b) in enumerate(zip(cuts, cuts[1:]), first):
                     if a < b:
-                        numbers = np.fromiter(map(held.__getitem__, suffixes[a:b]), np.int64, b - a)
-                        found.append((route, lang, pack(b"\n ".join(suffixes[a:b])), pack(numbers.tobytes())))
-            counts.clear()
+                        used = np.zeros(len(names), bool)
+                        used[suffixes[a:b]] = used[0] = True
+                        words = b" ".join(names[c] for c in np.flatnonzero(used))
+                        own_codes = (np.cumsum(used, dtype=np.int32) - 1)[suffixes[a:b]]
+                        found.append((route, lang, pack(words), pack(own_codes.T.tobytes()), pack(numbers[a:b].tobytes())))
+            held.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*found), (pa.int32(), pa.string(), pa.binary(), pa.binary()))], ["route", "lang", "suffixes", "numbers"])
+                [pa.array(x, t) for x, t in zip(zip(*found) if found else [()] * 5, (pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary()))],
+                ["route", "lang", "words", "suffixes", "numbers"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for words in pieces_of(text):
-                    if len(words) > 1:
-                        counts[lang].update(suffixes_of(words))
-                if sum(map(len, counts.values())) > _HELD_SUFFIXES:
+                words = words_and_stops(text)
+                places, texts = held[lang]
+                texts.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
+                size += len(words)
+                if size > _HELD_SUFFIXES:
                     yield rows()
-        if any(counts.values()):
+                    size = 0
+        if held:
             yield rows()
     return run
 
@@ -112,7 +139,7 @@ def equal_parts(words: np.ndarray, numbers: np.ndarray, least: int) -> Iterator[
 
     Gives (row, length, sum of numbers) for each run of first words that ``least`` rows share.
     """
-    parts = [(np.arange(len(words)), 0)]
+    parts = [(np.arange(len(words)), 0)] if len(words) else []
     while parts:
         rows, depth = parts.pop()
         keys = words[rows, depth]
@@ -128,32 +155,44 @@ def equal_parts(words: np.ndarray, numbers: np.ndarray, least: int) -> Iterator[
                 parts.append((part, depth))
 
 
+def without_rare_words(words: np.ndarray, numbers: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each row at the first word that fewer than ``least`` have at that place, as no phrase
+    that many share goes on there, and leave out rows of less than two words."""
+    columns = np.asfortranarray(words)
+    for i in range(columns.shape[1]):
+        column = columns[:, i]
+        kept = (np.bincount(column, numbers) >= least)[column] & (column > 0)
+        if i < 2:
+            columns, numbers = np.asfortranarray(columns[kept]), numbers[kept]
+        else:
+            columns[~kept, i:] = 0
+    return columns, numbers
+
+
 def _frequent(least: int):
     def run(table: pa.Table) -> pa.Table:
         """Phrases of one range, and those at its ends however rare."""
         unpack, found = zstandard.ZstdDecompressor().decompress, []
         by_lang = defaultdict(list)
-        for lang, suffixes, numbers in zip(*(table.column(c).to_pylist() for c in ("lang", "suffixes", "numbers"))):
-            by_lang[lang].append((unpack(suffixes), np.frombuffer(unpack(numbers), np.int64)))
+        for lang, *block in zip(*(table.column(c).to_pylist() for c in ("lang", "words", "suffixes", "numbers"))):
+            by_lang[lang].append(map(unpack, block))
         for lang, blocks in by_lang.items():
             codes = defaultdict(count().__next__, {})
-            codes[b"\n"]
-            arrays = []
-            for text, _ in blocks:
-                tokens = (text + b"\n").split(b" ")
-                flat = np.fromiter(map(codes.__getitem__, tokens), np.int32, len(tokens))
-                ends = np.flatnonzero(flat == 0)
-                lengths = np.diff(ends, prepend=-1) - 1
-                rows = np.zeros((len(ends), MAX_WORDS), np.int32)
-                rows[np.arange(MAX_WORDS) < lengths[:, None]] = flat[flat > 0]
-                arrays.append(rows)
-            words, numbers = np.concatenate(arrays), np.concatenate([n for _, n in blocks])
+            codes[_STOP]
+            arrays, totals, outer = [], [], []
+            for words, suffixes, numbers in blocks:
+                own = words.split(b" ")
+                rows = np.frombuffer(suffixes, np.int32).reshape(MAX_WORDS, -1).T
+                outer += [tuple(own[c] for c in rows[i] if c) for i in (0, -1)]
+                arrays.append(np.array([codes[word] for word in own], np.int32)[rows])
+                totals.append(np.frombuffer(numbers, np.int64))
+            words, numbers = np.concatenate(arrays), np.concatenate(totals)
             names = list(codes)
-            ends = {tuple(suffix.split()[:k]) for suffix in (min(t.partition(b"\n")[0] for t, _ in blocks), max(t.rpartition(b"\n ")[2] for t, _ in blocks))
-                    for k in range(2, MAX_WORDS + 1) if len(suffix.split()) >= k}
+            ends = {suffix[:k] for suffix in (min(outer), max(outer)) for k in range(2, len(suffix) + 1)}
             for phrase in ends:
                 same = (words[:, :len(phrase)] == [codes[w] for w in phrase]).all(axis=1)
                 found.append((lang, b" ".join(phrase), len(phrase), int(numbers[same].sum())))
+            words, numbers = without_rare_words(words, numbers, least)
             for row, length, total in equal_parts(words, numbers, least):
                 phrase = tuple(names[c] for c in words[row, :length])
                 if length > 1 and phrase not in ends:
@@ -173,9 +212,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[
     sizes = counted.groupBy("lang").agg(F.sum("n").alias("n"))
     total = counted.agg(F.sum("n")).first()[0] or 0
     ranges = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _RANGE_SUFFIXES))
-    drawn = sorted((lang, bytes(phrase)) for lang, phrase in counted.where("n = 0").select("lang", "phrase").collect())
+    drawn = sorted((lang, tuple(phrase.split())) for lang, phrase in counted.where("n = 0").select("lang", "phrase").collect())
     borders = sorted({drawn[i * len(drawn) // ranges] for i in range(1, ranges)}) if drawn else []
-    blocks = texts.mapInArrow(_blocks(spark.sparkContext.broadcast(borders)), "route int, lang string, suffixes binary, numbers binary")
+    blocks = texts.mapInArrow(_blocks(spark.sparkContext.broadcast(borders)), "route int, lang string, words binary, suffixes binary, numbers binary")
     longer = (blocks.groupBy("route").applyInArrow(_frequent(min_count), "lang string, phrase binary, words int, n long")
               .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
     phrases = counted.select("lang", "phrase", F.lit(1).alias("words"), "n").union(longer.select("lang", "phrase", "words", "n")).where(F.col("n") >= min_count)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shopscope.llm import collocations as C
@@ -53,3 +54,9 @@ def test_equals_a_plain_count(spark, monkeypatch, seed):
 
 def test_no_documents(spark):
     assert C.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_rare_words_end_suffixes_before_they_are_sorted():
+    rows = np.array([[1, 2, 3, 1, 0], [1, 2, 4, 1, 2], [1, 2, 3, 5, 2], [6, 2, 3, 1, 2], [1, 7, 3, 0, 0]], np.int32)
+    words, numbers = C.without_rare_words(rows, np.array([1, 1, 2, 1, 1]), 2)
+    assert words.tolist() == [[1, 2, 3, 0, 0], [1, 2, 0, 0, 0], [1, 2, 3, 5, 2]] and numbers.tolist() == [1, 1, 2]

@@ -68,6 +68,29 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+_IS_LETTER = np.array([chr(c) not in SPACES for c in range(256)])
+_LETTERS = np.where(_IS_LETTER, np.arange(1, 257), 0).astype(np.uint64)
+
+
+def hashes_of_words(text: bytes) -> np.ndarray:
+    """64-bit hashes of all words of a text at once: polynomials of their bytes, mixed."""
+    data = np.frombuffer(text, np.uint8)
+    letter = _IS_LETTER[data]
+    starts = np.flatnonzero(letter & ~np.concatenate(([False], letter))[:-1])
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    lengths = np.diff(starts, append=len(data))
+    powers = np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(lengths.max() - 1, _BASE, np.uint64))))
+    places = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    return _mixed(np.add.reduceat(_LETTERS[data[starts[0]:]] * powers[places], starts - starts[0]))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 class WindowHashes:
     """Hashes of every run of n consecutive words, from the words' own hashes.
 
@@ -89,10 +112,7 @@ class WindowHashes:
             self._powers, self._inverses = (
                 np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(size - 1, x)))) for x in (base, inverse))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * self._powers[:len(words)])))
-        hashes = (sums[n:] - sums[:-n]) * self._inverses[:len(words) - n + 1]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        return hashes ^ (hashes >> np.uint64(32))
+        return _mixed((sums[n:] - sums[:-n]) * self._inverses[:len(words) - n + 1])
 
 
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

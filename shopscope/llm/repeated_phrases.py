@@ -30,11 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopscope.llm.common import WindowHashes, WordHashes, read_documents, ship_package, sliding, stored
+from shopscope.llm.common import WindowHashes, hashes_of_words, read_documents, ship_package, sliding, stored
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 4 << 20
-_WORDS, _WINDOWS, _CHECKS = WordHashes(), WindowHashes(), WindowHashes(0xC2B2AE3D27D4EB4F)
+_WINDOWS, _CHECKS = WindowHashes(), WindowHashes(0xC2B2AE3D27D4EB4F)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,15 +56,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block += 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, list[list[bytes]], np.ndarray]]:
-    """Each block's number, document ids, words by document, and the keys joined to it."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, list[bytes], np.ndarray]]:
+    """Each block's number, document ids, texts, and the keys joined to it."""
     for batch in batches:
         for i in range(batch.num_rows):
             keys = batch.column("keys")[i].values if "keys" in batch.schema.names else None
             texts = zstandard.decompress(batch.column("texts")[i].as_py())
             ends = np.cumsum(batch.column("lengths")[i].values.to_numpy(), dtype=np.int64).tolist()
-            words = [texts[start:end].split() for start, end in zip([0, *ends], ends)]
-            yield (batch.column("block")[i].as_py(), batch.column("doc_ids")[i].values, words,
+            yield (batch.column("block")[i].as_py(), batch.column("doc_ids")[i].values, [texts[start:end] for start, end in zip([0, *ends], ends)],
                    np.sort((keys.to_numpy() if keys is not None else np.empty(0, np.int64)).view(np.uint64)))
 
 
@@ -96,9 +95,10 @@ def _named_phrases(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, documents, _ in _blocks(batches):
             found = []
-            for words in documents:
-                if len(words) >= window:
-                    phrases, named = _phrases(_WORDS.of(words), window)
+            for text in documents:
+                hashes = hashes_of_words(text)
+                if len(hashes) >= window:
+                    phrases, named = _phrases(hashes, window)
                     margin = np.zeros(len(phrases) - len(named), np.uint64)
                     nearby = sliding(np.maximum, np.concatenate((margin, named, margin)), len(margin) + 1)
                     found.append(phrases[nearby == phrases])
@@ -111,10 +111,13 @@ def _likely_windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, documents, recurring in _blocks(batches):
             found, checks = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-            for words in documents:
-                if len(words) >= window:
-                    hashes = _WORDS.of(words)
-                    likely = _among(_phrases(hashes, window)[1], recurring)
+            for text in documents:
+                hashes = hashes_of_words(text)
+                if len(hashes) >= window:
+                    named = _phrases(hashes, window)[1]
+                    # Neighbouring windows mostly name the same phrase, which is looked up once.
+                    starts = np.flatnonzero(np.concatenate(([True], named[1:] != named[:-1])))
+                    likely = np.repeat(_among(named[starts], recurring), np.diff(starts, append=len(named)))
                     if likely.any():
                         found.append(_WINDOWS.of(hashes, window)[likely])
                         checks.append(_CHECKS.of(hashes, window)[likely])
@@ -151,15 +154,16 @@ class PassageFinder:
 
     @staticmethod
     def _text(words: list[bytes]) -> str:
-        return (b" " + b" ".join(words) + b" ").decode("latin-1")
+        return b" ".join((b"", *words, b"")).decode("latin-1")
 
     def covered(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
         """For each word, whether it lies in a shared window."""
         out = np.zeros(len(words), bool)
-        found = list(self.automaton.iter(self._text(words)))
+        text = self._text(words)
+        found = list(self.automaton.iter(text))
         if not found:
             return out
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        ends = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == ord(" "))[1:]
         stops = (np.searchsorted(ends, [end for end, _ in found]) + 1).tolist()
         compared: dict[tuple[int, int], int] = {}  # how far, for a passage at a shift
         for stop, (_, places) in zip(stops, found):
@@ -170,10 +174,10 @@ class PassageFinder:
                     continue
                 other = self.passages[passage]
                 low, high = max(0, shift), min(len(words), shift + len(other))
-                differ = np.flatnonzero(hashes[low:high] != other[low - shift:high - shift]) + low
-                at = int(np.searchsorted(differ, start))
-                left = int(differ[at - 1]) + 1 if at else low
-                right = int(differ[at]) if at < len(differ) else high
+                differ = (hashes[low:high] != other[low - shift:high - shift]).nonzero()[0]
+                at = int(differ.searchsorted(start - low))
+                left = low + int(differ[at - 1]) + 1 if at else low
+                right = low + int(differ[at]) if at < len(differ) else high
                 compared[passage, shift] = right
                 if right - left >= self.window:
                     out[left:right] = True
@@ -192,11 +196,11 @@ def _first_places(documents: list[np.ndarray], recurring: np.ndarray) -> list[np
 def _without_repeats(window: int):
     """Each document's text without the words that the block's automaton locates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, doc_ids, documents, recurring in _blocks(batches):
-            finder = None
+        for _, doc_ids, block_texts, recurring in _blocks(batches):
+            documents, finder = [text.split() for text in block_texts], None
             if len(recurring):
                 finder = PassageFinder(window)
-                hashes = [_WORDS.of(words) for words in documents]
+                hashes = list(map(hashes_of_words, block_texts))
                 firsts = _first_places([_WINDOWS.of(x, window) for x in hashes], recurring)
                 for words, own, first in zip(documents, hashes, firsts):
                     edges = np.flatnonzero(np.diff(np.concatenate(([0], first.astype(np.int8), [0]))))

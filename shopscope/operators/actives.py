Rebuilding the dau table parses only lines that can be startups

Symptom: dau_rebuild_from_archive parsed the JSON of every archived line, though only startups count.
Evidence: the stage that reads the archive took 20 s of task time over 1,317,783 lines, of which about a fifth are startups.
Fix: lines that lack the word "startup" are dropped by the same text test that the landed logs go through, before they are parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 1052 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 39 -> 58 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5028 -> 3411 s, shuffle 12.31 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 25.77 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1081 -> 834 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -28,9 +28,9 @@ DIMENSIONS = ("area", "os", "ch", "vs", "appid")
 SEEN_KEY_PREFIX = "dau:"
 
 
-def _may_be_startup(body: F.Column) -> F.Column:
-    # Cheap text test run before JSON parsing: a body whose type is the string
-    # "startup" contains that word, unless the word is written with \u escapes.
+def may_be_startup(body: F.Column) -> F.Column:
+    """Cheap text test run before JSON parsing: a body whose type is the string "startup"
+    contains that word, unless the word is written with \\u escapes."""
     return body.contains(STARTUP_TOPIC) | body.contains("\\u")
 
 
@@ -40,7 +40,7 @@ def startup_messages(records: DataFrame, attributes: Iterable[str] = ATTRIBUTES)
     Columns: log_seq, received_at, ts, has_mid, mid, the attributes asked for, log_type.
     Only these are decoded.
     """
-    candidates = records.where(_may_be_startup(F.col("body")))
+    candidates = records.where(may_be_startup(F.col("body")))
     fields = J.parse_fields(candidates, "body", ["log_seq", "received_at"], lambda v: [
         is_startup(v).alias("is_startup"),
         has_device(v).alias("has_mid"),

@@ -88,7 +88,8 @@ def read_seen_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def archived_startups(lines: DataFrame) -> DataFrame:
     """Startups from archived stamped lines (log_date, value): ts is the stamped ts."""
-    fields = J.parse_fields(lines, "value", ["log_date"], lambda v: [
+    candidates = lines.where(A.may_be_startup(F.col("value")))
+    fields = J.parse_fields(candidates, "value", ["log_date"], lambda v: [
         (is_startup(v) & has_device(v)).alias("usable"),
         J.text(v, "ts").cast("long").alias("ts"),
         J.text(v, "mid").alias("mid"),

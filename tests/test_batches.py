@@ -144,6 +144,15 @@ def test_archived_startups_of_one_instant_rank_by_their_values(spark, scratch):
     assert (row.uid, row.area) == (None, None)
 
 
+def test_only_archived_lines_that_may_be_startups_are_parsed(spark):
+    values = [START % "a", r'{"type":"st\u0061rtup","mid":"b"}', '{"type":"event","mid":"startup"}', '{"type":"event","mid":"c"}',
+              '{"type":"startup","mid":""}', "startup", "", None]
+    starts = PA.archived_startups(spark.createDataFrame([(v,) for v in values], "value string").selectExpr("DATE '2024-03-01' AS log_date", "value"))
+    assert sorted(r.mid for r in starts.collect()) == ["a", "b"]
+    plan = starts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(value" in plan[plan.index("Generate"):]  # tested before the parse
+
+
 def test_amounts_round_on_their_third_place(spark):
     texts = ["0.00499999999999999999999", "0.005", "-1.0050000000000000000001", "12", "1.5E2", ".12599999999999999999999"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_money(F.col("t")).cast("string")).collect()

@@ -8,6 +8,8 @@ published once: entries are de-duplicated by ``entry_seq`` after the table filte
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,8 @@ from shopscope.functions.time import instant_parts
 from shopscope.operators import changes as C
 from shopscope.plans import params
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import (add_batch, batch_finished, batch_name, finish_batch, not_in_other_batches, read_batch,
-                                   replace_batch, settle_batch, start_batch, unsettled_batches)
+from shopscope.sinks.files import (add_batch, batch_finished, batch_name_and_days, finish_batch, not_in_other_batches,
+                                   read_batch, replace_batch, settle_batch, start_batch, unsettled_batches)
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import read_table
 
@@ -30,8 +32,9 @@ CHANGE_ORDER_TABLE = T.StructType(
 ENTRY_KEYS = ["entry_seq", "row_no"]
 
 
-def _entry_days(changes: DataFrame) -> DataFrame:
-    return changes.select(instant_parts(F.col("execute_time"))[0].alias("entry_date"))
+def _batch(changes: DataFrame) -> tuple[str, list[_dt.date | None]]:
+    """The name of a batch of entries and the UTC days their statements ran."""
+    return batch_name_and_days(changes, instant_parts(F.col("execute_time"))[0], "entry_seq")
 
 
 def _entry_rows(changes: DataFrame, database: str, table: str) -> DataFrame:
@@ -50,7 +53,7 @@ def change_capture_job(spark: SparkSession, changes: DataFrame, messages_path: s
     If a run ends early, the next one first publishes the messages it stored.  Runs over the same
     folders must follow one another.
     """
-    batch = batch_name(changes, "entry_seq")
+    batch, days = _batch(changes)
     rows = _entry_rows(changes, database, table)
     messages = rows.select("entry_seq", "row_no", C.image_to_json(F.col("after")).alias("message"), "entry_date")
     for other in unsettled_batches(spark, messages_path):
@@ -59,7 +62,7 @@ def change_capture_job(spark: SparkSession, changes: DataFrame, messages_path: s
             settle_batch(spark, messages_path, other)
     if not batch_finished(spark, messages_path, batch):
         run = start_batch(spark, messages_path, batch)
-        new = not_in_other_batches(messages, messages_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
+        new = not_in_other_batches(messages, messages_path, "entry_date", ENTRY_KEYS, batch, days)
         add_batch(new, messages_path, "entry_date", batch)
         _publish(read_batch(spark, messages_path, messages.schema, batch), topic_path, batch)
         finish_batch(spark, messages_path, run)
@@ -74,12 +77,12 @@ def changes_to_orders_job(spark: SparkSession, changes: DataFrame, orders_path:
                           database: str = params.DATABASE, table: str = params.TABLE) -> DataFrame:
     """Write inserted order rows to the order table and unusable ones to the rejects, each
     entry once, whatever batches hold it."""
-    batch = batch_name(changes, "entry_seq")
+    batch, days = _batch(changes)
     classified = C.classify_change_orders(_entry_rows(changes, database, table), keep=("entry_date",))
     orders = classified.where("reason IS NULL").drop("reason", "entry_date")
     replace_batch(not_in_other_batches(orders, orders_path, "create_date", ENTRY_KEYS, batch), orders_path, "create_date", batch)
     rejects = classified.where("reason IS NOT NULL").select("entry_seq", "row_no", "reason", "entry_date")
-    rejects = not_in_other_batches(rejects, rejects_path, "entry_date", ENTRY_KEYS, batch, _entry_days(changes))
+    rejects = not_in_other_batches(rejects, rejects_path, "entry_date", ENTRY_KEYS, batch, days)
     replace_batch(rejects, rejects_path, "entry_date", batch)
     return read_served(spark, orders_path, "order", CHANGE_ORDER_TABLE)
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from shopscope.functions.time import instant_parts
 from shopscope.operators import logs as L
 from shopscope.runtime import fresh_dir
-from shopscope.sinks.files import (add_batch, batch_finished, batch_name, finish_batch, not_in_other_batches, read_batch,
-                                   settle_batch, start_batch, unsettled_batches, write_table)
+from shopscope.sinks.files import (add_batch, batch_finished, batch_name_and_days, finish_batch, not_in_other_batches,
+                                   read_batch, settle_batch, start_batch, unsettled_batches, write_table)
 from shopscope.sources.tables import read_table
 
 
@@ -43,11 +43,10 @@ class LogCollectionPaths:
 
 def collect_logs_job(spark: SparkSession, records: DataFrame, paths: LogCollectionPaths) -> DataFrame:
     """Stamp, archive, route and reject; returns the batch's accepted records as written."""
-    batch = batch_name(records, "log_seq")
+    batch, days = batch_name_and_days(records, instant_parts(F.col("received_at"))[0], "log_seq")
     classified = L.classify(L.one_per_record(records)).select(
         "log_seq", "accepted", "topic", "log_date", "ts", "value", "reason",
         F.when(F.col("reason") == L.REASON_MALFORMED, F.col("body")).alias("body"))
-    days = records.select(instant_parts(F.col("received_at"))[0].alias("log_date"))
     for other in unsettled_batches(spark, paths.records):
         if other != batch:
             _publish(read_batch(spark, paths.records, classified.schema, other), paths, other)

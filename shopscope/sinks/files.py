@@ -7,10 +7,11 @@ file sinks, whose commit log in the checkpoint makes each micro-batch land exact
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -49,8 +50,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def batch_name(rows: DataFrame, *keys: str) -> str:
     """A name for a batch of input that the same keys always get, in any order."""
-    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))).first()
-    return f"rows-{n}-{int(total or 0) % (1 << 64):016x}"
+    return _name_from_sums([rows.agg(*_sums_of_keys(keys)).first()])
+
+
+def batch_name_and_days(rows: DataFrame, day: Column, *keys: str) -> tuple[str, list[_dt.date | None]]:
+    """The batch's ``batch_name`` and the days it has rows of, from one pass over the input."""
+    by_day = rows.groupBy(day.alias("day")).agg(*_sums_of_keys(keys)).collect()
+    return _name_from_sums(by_day), [row.day for row in by_day]
+
+
+def _sums_of_keys(keys: tuple[str, ...]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*keys).cast("decimal(38,0)")).alias("total")]
+
+
+def _name_from_sums(sums: list[Row]) -> str:
+    n, total = sum(row.n for row in sums), sum(int(row.total or 0) for row in sums)
+    return f"rows-{n}-{total % (1 << 64):016x}"
 
 
 def replace_batch(df: DataFrame, path: str, partition_col: str | list[str], batch: str, fmt: str = "parquet",
@@ -154,16 +169,17 @@ def unsettled_batches(spark: SparkSession, path: str) -> list[str]:
 
 
 def not_in_other_batches(df: DataFrame, path: str, day_col: str, keys: list[str], batch: str,
-                         days: DataFrame | None = None) -> DataFrame:
+                         days: DataFrame | list[_dt.date | None] | None = None) -> DataFrame:
     """Rows whose keys no other batch has stored in the table at ``path``.
 
     A record delivered in two batches thus counts once.  Only the keys of the batch's own
-    days are read; ``days`` may give these days from a cheaper source than ``df``.
+    days are read; ``days`` may give these days, or a cheaper source of them than ``df``.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
         return df
-    own_days = [row[0] for row in (df if days is None else days).select(day_col).distinct().collect()]
+    own_days = days if isinstance(days, list) else [
+        row[0] for row in (df if days is None else days).select(day_col).distinct().collect()]
     schema = T.StructType([df.schema[c] for c in (day_col, *keys)] + [T.StructField(BATCH, T.StringType())])
     stored = spark.read.schema(schema).parquet(path).where((F.col(BATCH) != batch) & F.col(day_col).isin(own_days))
     return df.join(stored.drop(BATCH), [day_col, *keys], "left_anti").select(*df.columns)

@@ -18,6 +18,7 @@ from shopscope.plans import actives as PA
 from shopscope.plans import changes as PC
 from shopscope.plans import logs as PL
 from shopscope.plans import orders as PO
+from shopscope.sinks.files import batch_name, batch_name_and_days
 from shopscope.sources.served import read_served
 from shopscope.sources.tables import stream_table
 from shopscope.sources.topics import stamped_records, text_topic_stream
@@ -55,6 +56,33 @@ def test_order_and_change_batches_of_one_day_add_up(spark, scratch):
     assert spark.read.parquet(f"{scratch}/co").count() == 3
 
 
+def test_batches_are_read_once_for_their_name_and_days_and_once_for_their_rows(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def passed(row):
+            reads.add(1)
+            return row
+        return spark.createDataFrame(df.rdd.map(passed), df.schema)
+
+    paths = PL.LogCollectionPaths.under(f"{scratch}/logs")
+    for i in (0, 2):  # the second batch meets the first one's rows
+        PL.collect_logs_job(spark, counted(app_logs(spark, [(i, "2024-03-01 10:00:00", START % i), (i + 1, "2024-03-02 10:00:00", "{")])), paths)
+        entries = db_changes(spark, [(i, "ROWDATA", "shopdb", "order_info", "INSERT", [([], image(id="1"))])])
+        PC.change_capture_job(spark, counted(entries), f"{scratch}/m", f"{scratch}/t")
+        assert reads.value == 6 * (i // 2 + 1)
+
+
+def test_a_batch_has_the_same_name_with_and_without_its_days(spark):
+    rows = [(None, "2024-03-01"), (1, "2024-03-01"), (1, "2024-03-01"), (-5, None), (7, "2024-03-02")]
+    for some in (rows, rows[:1], []):
+        df = spark.createDataFrame(some, "seq long, day string")
+        name, days = batch_name_and_days(df, F.col("day"), "seq")
+        assert name == batch_name(df, "seq") and set(days) == {day for _, day in some} and len(days) == len(set(days))
+        if some is rows:
+            assert name == "rows-5-cceb5bd6cf5285db"  # tables in use have folders of such names
+
+
 @pytest.mark.parametrize("fails_at", [1, 2, 3, 4])
 def test_records_of_a_run_that_ended_early_are_published(spark, scratch, monkeypatch, fails_at):
     def stop_early(module):
